@@ -67,7 +67,8 @@ def line_parse(lines: DataFrame) -> DataFrame:
     )
 
 
-def _titled(records: DataFrame) -> DataFrame:
+def comments_titled(records: DataFrame) -> DataFrame:
+    """Records that count under a title: at least two fields and a non-empty trimmed title."""
     return records.where((F.col("field_count") >= TITLE_FIELDS) & (F.col("title") != ""))
 
 
@@ -87,7 +88,7 @@ def line_rejects(lines: DataFrame) -> DataFrame:
 
 
 def comments_per_title(records: DataFrame) -> DataFrame:
-    return _titled(records).groupBy(F.col("title").alias("video_title")).agg(F.count(F.lit(1)).alias("comment_count"))
+    return comments_titled(records).groupBy(F.col("title").alias("video_title")).agg(F.count(F.lit(1)).alias("comment_count"))
 
 
 def most_commented_title(per_title: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def comments_per_video(records: DataFrame) -> DataFrame:
 
 
 def valid_ratings(records: DataFrame) -> DataFrame:
-    return _titled(records).where(F.col("rating").isNotNull()).select(
+    return comments_titled(records).where(F.col("rating").isNotNull()).select(
         "line_id", F.col("title").alias("video_title"), F.col("rating").cast("int").alias("rating")
     )
 
@@ -126,7 +127,7 @@ def sentiment_per_title(ratings: DataFrame) -> DataFrame:
 
 def title_engagement(records: DataFrame) -> DataFrame:
     """Per title in one aggregation: all comments, comments with a valid rating, and their mean."""
-    agg = _titled(records).groupBy(F.col("title").alias("video_title")).agg(
+    agg = comments_titled(records).groupBy(F.col("title").alias("video_title")).agg(
         F.count(F.lit(1)).alias("comment_count"),
         F.count("rating").alias("rated_count"),
         F.sum("rating").alias("s"),

@@ -4,7 +4,9 @@ returns a DataFrame; nothing is collected."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newsmill.operators import approx as A
 from newsmill.operators import comments as C
 from newsmill.sources.tables import comment_lines
 
@@ -79,3 +81,20 @@ def top_keywords_per_title(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
 def keyword_counts_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     return C.keyword_counts_by_rating(C.comment_words(_records(spark, folder)))
+
+
+def approx_top_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    words = C.comment_words(_records(spark, folder))
+    return A.approx_top(words, "word", k, "word_count")
+
+
+def approx_top_titles(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    titled = C.comments_titled(_records(spark, folder)).select(F.col("title").alias("video_title"))
+    return A.approx_top(titled, "video_title", k, "comment_count")
+
+
+def approx_distinct_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    words = C.comment_words(_records(spark, folder)).select(
+        F.when(F.col("title") != "", F.col("title")).alias("video_title"), "word"
+    )
+    return A.approx_distinct_by(words, "video_title", "word", "distinct_words")
