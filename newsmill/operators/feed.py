@@ -90,6 +90,69 @@ def latest_per_poll(selected: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     return top_k_per_group(timed, ["poll_id"], k, page_order()).drop("published_ts")
 
 
+def _page_compare(left: Column, right: Column) -> Column:
+    """Comparator of the page order: published time descending with missing times last, then
+    url ascending with nulls last, then position."""
+
+    def nulls_last(a: Column, b: Column, descending: bool) -> Column:
+        before, after = (F.lit(-1), F.lit(1))
+        gt, lt = (before, after) if descending else (after, before)
+        return (
+            F.when(a.isNull() & b.isNull(), F.lit(0))
+            .when(a.isNull(), F.lit(1))
+            .when(b.isNull(), F.lit(-1))
+            .when(a > b, gt)
+            .when(a < b, lt)
+            .otherwise(F.lit(0))
+        )
+
+    by_time = nulls_last(left["published_ts"], right["published_ts"], True)
+    by_url = nulls_last(left["url"], right["url"], False)
+    by_pos = nulls_last(left["position"], right["position"], False)
+    return F.when(by_time != 0, by_time).when(by_url != 0, by_url).otherwise(by_pos)
+
+
+def paged_rows(responses: DataFrame, keyword: str = KEYWORD, language: str = LANGUAGE, k: int = PAGE_SIZE) -> DataFrame:
+    """The ``k`` latest matching articles of every response, ranked, computed inside each
+    response's own article array (filter, sort, slice): no shuffle and no window, so the same
+    code pages a stream of responses."""
+    kw = keyword.lower()
+
+    def tag(a: Column, i: Column) -> Column:
+        return F.struct(
+            i.cast("int").alias("position"),
+            a["url"].alias("url"),
+            a["title"].alias("title"),
+            a["description"].alias("description"),
+            a["source"]["name"].alias("source_name"),
+            a["publishedAt"].alias("published_at"),
+            a["language"].alias("language"),
+            utc_time(a["publishedAt"]).alias("published_ts"),
+        )
+
+    def keep(a: Column) -> Column:
+        hit = F.coalesce(F.lower(a["title"]).contains(kw), F.lit(False)) | F.coalesce(
+            F.lower(a["description"]).contains(kw), F.lit(False)
+        )
+        return hit & F.coalesce(a["language"] == language, F.lit(False))
+
+    selected = F.filter(F.transform(F.col("articles"), tag), keep)
+    page = F.slice(F.array_sort(selected, _page_compare), 1, k)
+    rows = responses.select("poll_id", "fetched_at", F.posexplode(page).alias("i", "a"))
+    return rows.select(
+        "poll_id",
+        F.col("a.position").alias("position"),
+        (F.col("i") + 1).cast("int").alias("rank"),
+        "fetched_at",
+        "a.url",
+        "a.title",
+        "a.description",
+        "a.source_name",
+        "a.published_at",
+        "a.language",
+    )
+
+
 def arrival_key(url: Column) -> Column:
     """The deduplication key: the exact URL, with null treated as ''."""
     return F.coalesce(url, F.lit(""))
@@ -132,7 +195,7 @@ def to_raw_articles(first: DataFrame) -> DataFrame:
 
 
 def paged_articles(responses: DataFrame, keyword: str = KEYWORD, language: str = LANGUAGE, k: int = PAGE_SIZE) -> DataFrame:
-    return latest_per_poll(select_articles(flatten_articles(ok_responses(responses)), keyword, language), k)
+    return paged_rows(ok_responses(responses), keyword, language, k)
 
 
 def ingest(responses: DataFrame, keyword: str = KEYWORD, language: str = LANGUAGE, k: int = PAGE_SIZE) -> DataFrame:
@@ -160,7 +223,7 @@ def poll_yield(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
     ok = polls.where(F.col("status").eqNullSafe("ok"))
     flat = flatten_articles(ok)
     selected = select_articles(flat, keyword, language)
-    paged = latest_per_poll(selected, k)
+    paged = paged_rows(ok, keyword, language, k)
     first = first_arrivals(paged, ["title"])
     per_poll = [
         selected.groupBy("poll_id").agg(F.count(F.lit(1)).alias("matched")),

@@ -24,7 +24,7 @@ def feed_keyword_select(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_per_poll(spark: SparkSession, folder: str) -> DataFrame:
-    ranked = FD.latest_per_poll(feed_keyword_select(spark, folder))
+    ranked = FD.paged_rows(FD.ok_responses(feed_responses(spark, folder)))
     return ranked.select("poll_id", "position", "rank", "fetched_at", "url", "title", "source_name", "published_at")
 
 
