@@ -4,7 +4,6 @@ keyword reports over the raw article topic."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsmill.operators import messages as M
 from newsmill.operators import scoring as SC
@@ -73,17 +72,3 @@ def trending_headline_keywords(spark: SparkSession, folder: str, k: int = 10) ->
 def scored_topic_export_values(spark: SparkSession, folder: str) -> DataFrame:
     """The scored topic's messages, one JSON object per raw message (not written)."""
     return SC.scored_messages(score_headlines(spark, folder))
-
-
-def latest_version_per_id(scored: DataFrame) -> DataFrame:
-    """Per non-empty id, the message with the greatest (broker timestamp, partition, offset).
-
-    ``max`` over a struct is a hash aggregation with map-side partial results, so an id sent
-    many times costs one partial row per task rather than a hot partition."""
-    cols = ["title", "text", "source", "timestamp", "sentiment", "sentiment_score"]
-    best = (
-        scored.where(F.col("id").isNotNull() & (F.col("id") != ""))
-        .groupBy("id")
-        .agg(F.max(F.struct(F.col("broker_time"), "partition", "offset", *cols)).alias("v"))
-    )
-    return best.select("id", *[F.col(f"v.{c}").alias(c) for c in cols], "v.partition", "v.offset")
