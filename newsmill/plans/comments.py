@@ -3,11 +3,16 @@ returns a DataFrame; nothing is collected."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators import approx as A
 from newsmill.operators import comments as C
+from newsmill.operators import export as X
+from newsmill.operators import multiline as ML
+from newsmill.session import run_folder
 from newsmill.sources.tables import comment_lines
 
 
@@ -98,3 +103,19 @@ def approx_distinct_keywords(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("title") != "", F.col("title")).alias("video_title"), "word"
     )
     return A.approx_distinct_by(words, "video_title", "word", "distinct_words")
+
+
+def comments_per_title_multiline(spark: SparkSession, folder: str) -> DataFrame:
+    return ML.comments_per_title(comment_lines(spark, folder))
+
+
+def comment_result_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The three comment jobs' key/value records (not written)."""
+    return X.records(most_commented_title(spark, folder), sentiment_per_trailer(spark, folder), trending_keywords(spark, folder))
+
+
+def comment_result_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the comment jobs' records, one text folder per job, and return them as written."""
+    out = os.path.join(run_folder(spark, "comment_result_export"), "records")
+    X.write_records(comment_result_records(spark, folder), out)
+    return X.read_records(spark, out)
