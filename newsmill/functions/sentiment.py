@@ -51,11 +51,28 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def tokens_sql(title: str) -> str:
+    """SQL for the tokens of a title column: split on white space, strip outer ASCII
+    punctuation, drop empty tokens (case kept)."""
+    strip = sql_string(f"^[{_PUNCT}]+|[{_PUNCT}]+$")
+    split = f"split({_ident(title)}, {sql_string(f'[{WS_CLASS}]+')})"
+    return f"filter(transform({split}, t -> regexp_replace(t, {strip}, '')), t -> t != '')"
+
+
 def tokens(title: Column | str) -> Column:
-    """Split on white space, strip outer ASCII punctuation, drop empty tokens (case kept)."""
-    parts = F.split(_col(title), f"[{WS_CLASS}]+")
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, f"^[{_PUNCT}]+|[{_PUNCT}]+$", ""))
-    return F.filter(stripped, lambda t: t != F.lit(""))
+    """Column of the tokens of a title column (see ``tokens_sql``)."""
+    if not isinstance(title, str):
+        raise TypeError("tokens() takes a column name")
+    return F.expr(tokens_sql(title))
 
 
 @dataclass(frozen=True)
@@ -68,34 +85,30 @@ class Lexicon:
 
     @staticmethod
     def from_table(lexicon: DataFrame, max_terms: int = MAX_LITERAL_TERMS) -> Lexicon:
-        """Collect a lexicon table after proving it holds at most ``max_terms`` rows."""
-        n = lexicon.limit(max_terms + 1).count()
-        if n > max_terms:
-            raise LexiconTooLarge(n, max_terms)
-        buckets = 1 << max(6, math.ceil(math.log2(max(n, 1))))
+        """Collect a lexicon table, at most ``max_terms`` rows: the read stops after one row more
+        than the bound, so an oversized table is refused without being collected."""
         rows = (
-            lexicon.select(
-                F.col("term"),
-                F.col("kind"),
-                F.col("weight").cast("double").alias("weight"),
-                F.pmod(F.xxhash64("term"), F.lit(buckets)).alias("bucket"),
-            )
-            .where(F.col("term").isNotNull())
+            lexicon.where(F.col("term").isNotNull())
+            .select("term", "kind", F.col("weight").cast("double").alias("weight"), F.xxhash64("term").alias("h"))
+            .limit(max_terms + 1)
             .collect()
         )
+        if len(rows) > max_terms:
+            raise LexiconTooLarge(len(rows), max_terms)
+        buckets = 1 << max(6, math.ceil(math.log2(max(len(rows), 1))))
         table: list[dict] = [{} for _ in range(buckets)]
         for r in rows:
-            table[r["bucket"]][r["term"]] = {"kind": r["kind"], "weight": r["weight"]}
+            table[r["h"] % buckets][r["term"]] = {"kind": r["kind"], "weight": r["weight"]}
         return Lexicon(json.dumps(table), buckets, len(rows))
 
-    def literal(self) -> Column:
+    def literal_sql(self) -> str:
         """The bucket array; ``from_json`` of a literal is constant-folded once at planning."""
-        return F.from_json(F.lit(self.bucket_json), f"array<map<string,{LEXICON_ENTRY}>>")
+        return f"from_json({sql_string(self.bucket_json)}, 'array<map<string,{LEXICON_ENTRY}>>')"
 
-    def lookup(self, term: Column) -> Column:
-        """``struct<kind, weight>`` of a lower-cased token, or null when absent."""
-        index = (F.pmod(F.xxhash64(term), F.lit(self.buckets)) + F.lit(1)).cast("int")
-        return F.try_element_at(F.try_element_at(self.literal(), index), term)
+    def lookup_sql(self, term: str) -> str:
+        """SQL for ``struct<kind, weight>`` of a lower-cased token, or null when absent."""
+        index = f"cast(pmod(xxhash64({term}), {self.buckets}) + 1 as int)"
+        return f"try_element_at(try_element_at({self.literal_sql()}, {index}), {term})"
 
 
 class LexiconTooLarge(ValueError):
@@ -105,87 +118,87 @@ class LexiconTooLarge(ValueError):
         self.limit = limit
 
 
-def tag_tokens(title: Column | str, lexicon: Lexicon) -> Column:
-    """``array<struct<raw, term, kind, weight>>`` for a title, using the literal lexicon."""
+def tag_tokens(title: str, lexicon: Lexicon) -> Column:
+    """``array<struct<raw, term, e: struct<kind, weight>>>`` for a title column, looked up in
+    the literal lexicon."""
+    lookup = lexicon.lookup_sql("lower(t)")
+    return F.expr(f"transform({tokens_sql(title)}, t -> named_struct('raw', t, 'term', lower(t), 'e', {lookup}))")
 
-    def tag(t: Column) -> Column:
-        term = F.lower(t)
-        entry = lexicon.lookup(term)
-        return F.struct(
-            t.alias("raw"),
-            term.alias("term"),
-            entry.getField("kind").alias("kind"),
-            entry.getField("weight").alias("weight"),
-        )
 
-    return F.transform(tokens(title), tag)
+_LETTER = sql_string(r"\p{L}")
 
 
-def _is_caps(raw: Column) -> Column:
+def _is_caps_sql(raw: str) -> str:
     # Python's str.isupper(): at least one cased character and no lower-case one.
-    return (F.upper(raw) == raw) & (F.lower(raw) != raw)
+    return f"(upper({raw}) = {raw} AND lower({raw}) != {raw})"
 
 
-def with_score(df: DataFrame, tagged_col: str, title_col: str, out_col: str = "sentiment_score") -> DataFrame:
+def _token_value_sql(tagged: str) -> str:
+    """SQL lambda ``(x, i) -> value`` of token ``i``: its valence with the capitals, booster,
+    negation and contrast rules applied (0 for tokens without valence)."""
+    boost = " + ".join(
+        f"CASE WHEN get({tagged}, i - {d}).e.kind = 'booster' THEN get({tagged}, i - {d}).e.weight * {decay}D ELSE 0D END"
+        for d, decay in enumerate(BOOSTER_DECAY, start=1)
+    )
+    negations = " + ".join(
+        f"CASE WHEN get({tagged}, i - {d}).e.kind = 'negator' THEN 1 ELSE 0 END" for d in range(1, len(BOOSTER_DECAY) + 1)
+    )
+    w = "x.e.weight"
+    caps = f"CASE WHEN {_is_caps_sql('x.raw')} AND _cap_diff THEN signum({w}) * {CAPS_INCREMENT}D ELSE 0D END"
+    contrast = (
+        f"CASE WHEN _but_at > 0 AND i + 1 < _but_at THEN {BUT_BEFORE}D "
+        f"WHEN _but_at > 0 AND i + 1 > _but_at THEN {BUT_AFTER}D ELSE 1D END"
+    )
+    value = f"(({w} + {caps}) + signum({w}) * (0D + {boost})) * power({NEGATION_SCALAR}D, {negations}) * {contrast}"
+    return f"(x, i) -> CASE WHEN x.e.kind = 'valence' AND {w} != 0 THEN {value} ELSE 0D END"
+
+
+def with_score(
+    df: DataFrame, tagged_col: str, title_col: str, out_col: str = "sentiment_score", label_col: str | None = None
+) -> DataFrame:
     """Add ``out_col``: the compound score in [-1, 1], rounded to four decimals, from a column of
-    tagged tokens (``array<struct<raw, term, kind, weight>>``) and the raw title. A null or empty
-    title scores 0.0.
-
-    The work is staged over separate projections so the tagged array is an attribute wherever it
-    is referenced: Catalyst does not collapse projections that would duplicate an expensive
-    expression, so tokenizing and lookups run once per row."""
-    tagged = F.col(tagged_col)
-    title = F.col(title_col)
-    df = df.withColumns(
-        {
-            "_cap_diff": F.exists(tagged, lambda x: x["raw"].rlike(r"\p{L}") & ~_is_caps(x["raw"])),
-            "_but_at": F.array_position(F.transform(tagged, lambda x: x["term"]), "but"),
-        }
+    tagged tokens (``array<struct<raw, term, e: struct<kind, weight>>>``) and the raw title
+    (0.0 for a null or empty title), and optionally ``label_col`` with the three-way label.
+
+    The work is staged over three projections so the tagged array is an attribute wherever it is
+    referenced: Catalyst does not collapse projections that would duplicate an expensive
+    expression, so tokenizing and lookups run once per row. Expressions are Spark SQL text, so
+    building the plan costs one parse per stage."""
+    keep = [c for c in df.columns if c != tagged_col]
+    tagged = _ident(tagged_col)
+    title = _ident(title_col)
+    flags = df.select(
+        *keep,
+        tagged_col,
+        F.expr(f"exists({tagged}, x -> x.raw rlike {_LETTER} AND NOT {_is_caps_sql('x.raw')})").alias("_cap_diff"),
+        F.expr(f"array_position(transform({tagged}, x -> x.term), 'but')").alias("_but_at"),
     )
-    cap_diff = F.col("_cap_diff")
-    but_at = F.col("_but_at")
-
-    def token_value(x: Column, i: Column) -> Column:
-        v0 = F.when(x["kind"] == "valence", x["weight"]).otherwise(F.lit(0.0))
-        sign = F.signum(v0)
-        v1 = F.when(_is_caps(x["raw"]) & cap_diff, v0 + sign * F.lit(CAPS_INCREMENT)).otherwise(v0)
-        boost = F.lit(0.0)
-        negations = F.lit(0)
-        for d, decay in enumerate(BOOSTER_DECAY, start=1):
-            prev = F.get(tagged, i - F.lit(d))
-            boost = boost + F.when(prev["kind"] == "booster", prev["weight"] * F.lit(decay)).otherwise(F.lit(0.0))
-            negations = negations + F.when(prev["kind"] == "negator", F.lit(1)).otherwise(F.lit(0))
-        v2 = v1 + sign * boost
-        v3 = v2 * F.pow(F.lit(NEGATION_SCALAR), negations)
-        pos = i + F.lit(1)
-        v4 = (
-            F.when((but_at > 0) & (pos < but_at), v3 * F.lit(BUT_BEFORE))
-            .when((but_at > 0) & (pos > but_at), v3 * F.lit(BUT_AFTER))
-            .otherwise(v3)
-        )
-        return F.when(v0 != 0, v4).otherwise(F.lit(0.0))
-
-    df = df.withColumn("_sum", F.aggregate(F.transform(tagged, token_value), F.lit(0.0), lambda acc, v: acc + v))
-    s = F.col("_sum")
-    bangs = F.length(title) - F.length(F.replace(title, F.lit("!"), F.lit("")))
-    questions = F.length(title) - F.length(F.replace(title, F.lit("?"), F.lit("")))
-    amp = F.least(bangs, F.lit(EXCLAMATION_MAX_COUNT)) * F.lit(EXCLAMATION_INCREMENT) + (
-        F.when(questions > 3, F.lit(QUESTION_MAX))
-        .when(questions > 1, questions * F.lit(QUESTION_INCREMENT))
-        .otherwise(F.lit(0.0))
+    summed = flags.select(
+        *keep, F.expr(f"aggregate(transform({tagged}, {_token_value_sql(tagged)}), 0D, (acc, v) -> acc + v)").alias("_sum")
+    )
+    questions = f"(length({title}) - length(replace({title}, '?', '')))"
+    amp = (
+        f"(least(length({title}) - length(replace({title}, '!', '')), {EXCLAMATION_MAX_COUNT}) * {EXCLAMATION_INCREMENT}D"
+        f" + CASE WHEN {questions} > 3 THEN {QUESTION_MAX}D WHEN {questions} > 1 THEN {questions} * {QUESTION_INCREMENT}D"
+        " ELSE 0D END)"
+    )
+    s2 = f"(CASE WHEN _sum > 0 THEN _sum + {amp} WHEN _sum < 0 THEN _sum - {amp} ELSE 0D END)"
+    score = (
+        f"CASE WHEN {title} IS NULL OR {title} = '' THEN 0D "
+        f"ELSE round({s2} / sqrt({s2} * {s2} + {NORMALIZATION_ALPHA}D), 4) END"
     )
-    s2 = F.when(s > 0, s + amp).when(s < 0, s - amp).otherwise(F.lit(0.0))
-    df = df.withColumn("_s2", s2)
-    s2 = F.col("_s2")
-    score = F.round(s2 / F.sqrt(s2 * s2 + F.lit(NORMALIZATION_ALPHA)), 4)
-    df = df.withColumn(out_col, F.when(title.isNull() | (title == ""), F.lit(0.0)).otherwise(score))
-    return df.drop("_cap_diff", "_but_at", "_sum", "_s2")
-
-
-def with_sentiment_score(df: DataFrame, title_col: str, lexicon: Lexicon, out_col: str = "sentiment_score") -> DataFrame:
-    """Tokenize and tag ``title_col`` with a literal lexicon, then add the score column."""
-    df = df.withColumn("_tagged", tag_tokens(F.col(title_col), lexicon))
-    return with_score(df, "_tagged", title_col, out_col).drop("_tagged")
+    out = [*keep, F.expr(score).alias(out_col)]
+    if label_col:
+        out.append(sentiment_label(F.expr(score)).alias(label_col))
+    return summed.select(*out)
+
+
+def with_sentiment_score(
+    df: DataFrame, title_col: str, lexicon: Lexicon, out_col: str = "sentiment_score", label_col: str | None = None
+) -> DataFrame:
+    """Tokenize and tag ``title_col`` with a literal lexicon, then add the score (and label)."""
+    tagged = df.select("*", tag_tokens(title_col, lexicon).alias("_tagged"))
+    return with_score(tagged, "_tagged", title_col, out_col, label_col)
 
 
 def sentiment_label(score: Column | str) -> Column:

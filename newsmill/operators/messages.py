@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsmill.functions.text import utf8_text
 from newsmill.operators.common import broadcast_if_small
@@ -12,14 +13,7 @@ from newsmill.sources.schemas import RAW_ARTICLE
 ARTICLE_FIELDS = [f.name for f in RAW_ARTICLE.fields]
 
 
-def _is_json_object(text) -> F.Column:
-    # A single JSON object: parses, has object keys, and nothing but white space after the
-    # closing brace (the JSON readers accept trailing text, so the end is checked here).
-    return (
-        F.json_object_keys(text).isNotNull()
-        & text.rlike(r"^[ \t\n\r]*\{")
-        & text.rlike(r"\}[ \t\n\r]*$")
-    )
+CORRUPT = "_corrupt"
 
 
 def decode_messages(
@@ -28,15 +22,23 @@ def decode_messages(
     """One row per message: the ``keep`` columns, ``broker_time`` (the message's own timestamp,
     when asked), ``raw`` (value as UTF-8, invalid bytes as U+FFFD), ``is_object`` and the five
     article fields. A value that is not a single JSON object yields five nulls but keeps its row.
-    Field names match exactly; extra fields are ignored; \\u escapes are decoded."""
+    Field names match exactly; extra fields are ignored; \\u escapes are decoded.
+
+    Each value is parsed once: the parsed struct is its own projection, and a value that is
+    malformed or not an object lands in the corrupt-record field instead. The JSON reader
+    accepts text after a complete object, so the closing brace must end the value."""
     raw = utf8_text("value")
     if broker_time:
         keep = (*keep, "broker_time")
         messages = messages.withColumnRenamed("timestamp", "broker_time")
-    decoded = messages.select(*keep, raw.alias("raw"))
-    decoded = decoded.withColumn("is_object", F.coalesce(_is_json_object(F.col("raw")), F.lit(False)))
-    parsed = F.from_json(F.col("raw"), RAW_ARTICLE)
-    fields = [F.when(F.col("is_object"), parsed.getField(n)).alias(n) for n in ARTICLE_FIELDS]
+    schema = T.StructType(RAW_ARTICLE.fields + [T.StructField(CORRUPT, T.StringType())])
+    decoded = messages.select(*keep, raw.alias("raw")).withColumn(
+        "_json", F.from_json(F.col("raw"), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    )
+    j = F.col("_json")
+    is_object = j.isNotNull() & j.getField(CORRUPT).isNull() & F.col("raw").rlike(r"\}[ \t\n\r]*$")
+    decoded = decoded.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    fields = [F.when(F.col("is_object"), j.getField(n)).alias(n) for n in ARTICLE_FIELDS]
     return decoded.select(*keep, "raw", "is_object", *fields)
 
 

@@ -43,28 +43,22 @@ def score(
     ship as a literal and the join tagging is used."""
     lit_lex = lexicon if isinstance(lexicon, S.Lexicon) else load_lexicon(lexicon, max_literal_terms)
     if lit_lex is not None:
-        scored = S.with_sentiment_score(df, title_col, lit_lex)
-    else:
-        if df.isStreaming:
-            raise ValueError("a lexicon above the literal bound can only score batch input")
-        if not key_cols:
-            raise ValueError("key_cols are required to score with a large lexicon")
-        scored = _score_by_join(df, lexicon, title_col, list(key_cols))
-    return scored.withColumn("sentiment", S.sentiment_label("sentiment_score"))
+        return S.with_sentiment_score(df, title_col, lit_lex, label_col="sentiment")
+    if df.isStreaming:
+        raise ValueError("a lexicon above the literal bound can only score batch input")
+    if not key_cols:
+        raise ValueError("key_cols are required to score with a large lexicon")
+    return _score_by_join(df, lexicon, title_col, list(key_cols))
 
 
 def _score_by_join(df: DataFrame, lexicon: DataFrame, title_col: str, keys: list[str]) -> DataFrame:
-    toks = df.select(*keys, F.posexplode(S.tokens(F.col(title_col))).alias("pos", "raw")).withColumn(
-        "term", F.lower("raw")
-    )
-    lex = lexicon.select("term", "kind", F.col("weight").cast("double").alias("weight"))
+    toks = df.select(*keys, F.posexplode(S.tokens(title_col)).alias("pos", "raw")).withColumn("term", F.lower("raw"))
+    lex = lexicon.select("term", F.struct("kind", F.col("weight").cast("double").alias("weight")).alias("e"))
     tagged = toks.join(lex, "term", "left")
-    per_row = tagged.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("pos", "raw", "term", "kind", "weight"))).alias("_tagged")
-    )
-    empty = F.array().cast("array<struct<pos:int,raw:string,term:string,kind:string,weight:double>>")
+    per_row = tagged.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", "raw", "term", "e"))).alias("_tagged"))
+    empty = F.array().cast(f"array<struct<pos:int,raw:string,term:string,e:{S.LEXICON_ENTRY}>>")
     out = df.join(per_row, keys, "left").withColumn("_tagged", F.coalesce("_tagged", empty))
-    return S.with_score(out, "_tagged", title_col).drop("_tagged")
+    return S.with_score(out, "_tagged", title_col, label_col="sentiment")
 
 
 def to_scored_table(scored: DataFrame) -> DataFrame:

@@ -23,6 +23,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than the default
+    parallelism (a table held in one large row group is one split), so per-row parsing and
+    scoring use every core. A large input already has at least that many splits and is returned
+    unchanged, without a shuffle."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream read of a named table: every Parquet file that lands under the table's path is
     one more piece of input. A single-file table is addressed through a one-file glob, since a
@@ -39,15 +50,15 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def comment_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "comment_lines")
+    return spread(read_table(spark, folder, "comment_lines"))
 
 
 def news_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "news_raw")
+    return spread(read_table(spark, folder, "news_raw"))
 
 
 def feed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_responses")
+    return spread(read_table(spark, folder, "feed_responses"))
 
 
 def sentiment_lexicon(spark: SparkSession, folder: str) -> DataFrame:
