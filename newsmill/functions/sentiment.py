@@ -187,9 +187,10 @@ def with_score(
         f"CASE WHEN {title} IS NULL OR {title} = '' THEN 0D "
         f"ELSE round({s2} / sqrt({s2} * {s2} + {NORMALIZATION_ALPHA}D), 4) END"
     )
-    out = [*keep, F.expr(score).alias(out_col)]
+    out = [*keep]
     if label_col:
         out.append(sentiment_label(F.expr(score)).alias(label_col))
+    out.append(F.expr(score).alias(out_col))
     return summed.select(*out)
 
 
