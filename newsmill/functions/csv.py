@@ -37,17 +37,28 @@ def without_cr(line: Column | str) -> Column:
     return F.regexp_replace(_col(line), "\r", "")
 
 
+# The first field of a line, without the separating comma.
+FIRST_FIELD_PATTERN = "^" + FIELD_PATTERN[1:]
+
+
+def unquote(raw: Column) -> Column:
+    """The value of one raw field: a quoted field loses its quotes, ``""`` reads as ``"``, and the
+    text after the closing quote is appended; other fields are returned as they are."""
+    body = F.regexp_extract(raw, QUOTED_PATTERN, 1)
+    tail = F.regexp_extract(raw, QUOTED_PATTERN, 2)
+    return F.when(raw.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(raw)
+
+
 def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its fields (``array<string>``); an empty line gives one empty
     field, like a line holding only ``""``. Callers treat the empty line separately."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(FIELD_PATTERN), 1)
+    return F.transform(raw, unquote)
 
-    def unquote(f: Column) -> Column:
-        body = F.regexp_extract(f, QUOTED_PATTERN, 1)
-        tail = F.regexp_extract(f, QUOTED_PATTERN, 2)
-        return F.when(f.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(f)
 
-    return F.transform(raw, unquote)
+def first_field(line: Column | str) -> Column:
+    """Field 0 alone, without splitting the rest of the line: cheap enough for filters."""
+    return unquote(F.regexp_extract(_col(line), FIRST_FIELD_PATTERN, 1))
 
 
 def field(fields: Column | str, index: int) -> Column:

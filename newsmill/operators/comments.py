@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.csv import csv_fields, field, last_field, rating_of, title_of, without_cr
+from newsmill.functions.csv import csv_fields, field, first_field, last_field, rating_of, title_of, without_cr
 from newsmill.functions.text import keywords
 from newsmill.operators.common import half_even_ratio, top_k, top_k_per_group
 
@@ -27,16 +27,21 @@ RATING_FIELDS = 6
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every input line with its parse: ``text`` (CRs deleted), ``is_blank``, ``fields``,
-    ``field_count`` and ``is_header``."""
+    """Every input line with its parse: ``text`` (CRs deleted), ``is_blank``, ``is_header``,
+    ``fields`` and ``field_count``.
+
+    Blank and header lines are recognised from the text and its first field only, so filters on
+    them stay cheap wherever the optimizer places them; the full split runs once per line."""
     text = without_cr("line")
-    return (
-        lines.select("line_id", "file_name", "line_no", "line", text.alias("text"))
-        .withColumn("is_blank", F.col("text") == "")
-        .withColumn("fields", F.when(~F.col("is_blank"), csv_fields("text")))
-        .withColumn("field_count", F.coalesce(F.size("fields"), F.lit(0)))
-        .withColumn("is_header", ~F.col("is_blank") & (field("fields", 0) == HEADER_FIRST_FIELD))
+    c = lines.select("line_id", "file_name", "line_no", "line", text.alias("text"))
+    c = c.withColumns(
+        {
+            "is_blank": F.col("text") == "",
+            "is_header": (F.col("text") != "") & (first_field("text") == HEADER_FIRST_FIELD),
+        }
     )
+    c = c.withColumn("fields", F.when(~F.col("is_blank"), csv_fields("text")))
+    return c.withColumn("field_count", F.coalesce(F.size("fields"), F.lit(0)))
 
 
 def comment_records(lines: DataFrame) -> DataFrame:

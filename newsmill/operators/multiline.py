@@ -25,20 +25,27 @@ from newsmill.operators.scan import Running, running
 _UNCLOSED = r'^"[^"]*+(?:""[^"]*+)*+$'
 
 
-def _ends_inside(text: Column) -> Column:
-    """Whether parsing ``text`` from a field start leaves the reader inside a quoted field."""
+def _shape(text: Column) -> tuple[Column, Column]:
+    """(ends inside a quoted field, number of field separators) of ``text`` parsed from a field
+    start, from one pass of the field pattern."""
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
     last = F.try_element_at(raw, F.lit(-1))
-    return F.coalesce(last.rlike(_UNCLOSED), F.lit(False))
+    return F.coalesce(last.rlike(_UNCLOSED), F.lit(False)), (F.size(raw) - 1).cast("long")
 
 
 def record_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     """Every line with ``inside`` (starts inside a quoted field), ``record_line`` (line_no of
-    its record's first line) and ``seps_before`` (field separators of its record before it)."""
-    t = lines.select("file_name", "line_no", "line_id", without_cr("line").alias("text"))
-    from_out = _ends_inside(F.col("text"))
-    from_in = _ends_inside(F.concat(F.lit('"'), F.col("text")))
-    t = t.withColumns({"_out": from_out, "_in": from_in})
+    its record's first line) and ``seps_before`` (field separators of its record before it).
+
+    Each line is parsed once for each possible start state; the scans and joins that follow
+    move only a few numbers per line, never the line's text."""
+    text = without_cr("line")
+    out_end, out_seps = _shape(text)
+    in_end, in_seps = _shape(F.concat(F.lit('"'), text))
+    t = lines.select(
+        "file_name", "line_no", "line_id",
+        out_end.alias("_out"), in_end.alias("_in"), out_seps.alias("_seps_out"), in_seps.alias("_seps_in"),
+    )
     # Transition kinds: keep (out->out, in->in), flip (out->in, in->out), or forced to a state.
     flip = F.col("_out") & ~F.col("_in")
     forced = F.col("_out") == F.col("_in")
@@ -63,20 +70,17 @@ def record_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     )
     # The state entering a line: the last forced state (or 'outside' at the file start), toggled
     # once per flip since then.
-    t = t.withColumn("_forced_line", F.col("last_forced"))
     forced_rows = t.where(F.col("_forced_at").isNotNull()).select(
         "file_name",
-        F.col("line_no").alias("_forced_line"),
+        F.col("line_no").alias("last_forced"),
         F.col("_forced_in").alias("_forced_state"),
         F.col("flips_through").alias("_flips_at_forced"),
     )
-    t = t.join(forced_rows, ["file_name", "_forced_line"], "left")
+    t = t.join(forced_rows, ["file_name", "last_forced"], "left")
     flips_since = F.col("flips_before") - F.coalesce(F.col("_flips_at_forced"), F.lit(0))
     base_state = F.coalesce(F.col("_forced_state"), F.lit(False))
-    inside = base_state != ((flips_since % 2) == 1)
-    t = t.withColumn("inside", inside)
-    parse_text = F.when(F.col("inside"), F.concat(F.lit('"'), F.col("text"))).otherwise(F.col("text"))
-    t = t.withColumn("_seps", (F.size(csv_fields(parse_text)) - 1).cast("long"))
+    t = t.withColumn("inside", base_state != ((flips_since % 2) == 1))
+    t = t.withColumn("_seps", F.when(F.col("inside"), F.col("_seps_in")).otherwise(F.col("_seps_out")))
     t = running(
         t,
         ["file_name"],
@@ -93,13 +97,15 @@ def record_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     )
     t = t.join(starts, ["file_name", "record_line"], "left")
     t = t.withColumn("seps_before", F.col("seps_before_file") - F.col("_seps_at_start"))
-    return t.select("file_name", "line_no", "line_id", "text", "inside", "record_line", "seps_before")
+    return t.select("file_name", "line_no", "line_id", "inside", "record_line", "seps_before")
 
 
 def records(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     """One row per CSV record with its fields 0 and 1 (``video_id``, ``video_title``), the
     record's field count capped at the first two, and whether it is empty."""
-    tagged = record_lines(lines, block).where(F.col("record_line").isNotNull() & (F.col("seps_before") <= 1))
+    head = record_lines(lines, block).where(F.col("record_line").isNotNull() & (F.col("seps_before") <= 1))
+    texts = lines.select("line_id", without_cr("line").alias("text"))
+    tagged = head.select("line_id", "file_name", "line_no", "record_line").join(texts, "line_id")
     grouped = tagged.groupBy("file_name", "record_line").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line_id", "text"))).alias("parts")
     )
