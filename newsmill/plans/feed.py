@@ -61,3 +61,80 @@ def ingested_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return ST.story_clusters(feed_articles_flat(spark, folder))
+
+
+# Reference SQL (DuckDB) for the feed queries, over a view ``feed_responses``. Identical response
+# copies share a poll_id, so one row per poll is kept.
+_WS = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _clean_sql(x: str) -> str:
+    inner = f"regexp_replace(coalesce({x}, ''), 'http[^{_WS[1:-1]}]+', '', 'g')"
+    return f"trim(regexp_replace({inner}, '[^A-Za-z0-9 .,!?]+', '', 'g'), ' ')"
+
+
+_TIME = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?'"
+_FEED_CTE = f"""
+WITH responses AS (
+  SELECT * FROM feed_responses QUALIFY row_number() OVER (PARTITION BY poll_id) = 1
+), flat AS (
+  SELECT poll_id, CAST(i - 1 AS INTEGER) AS position, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+         a.url AS url, a.title AS title, a.description AS description, a.source.name AS source_name,
+         a.publishedAt AS published_at, a.language AS language
+  FROM (SELECT poll_id, fetched_at, unnest(articles) AS a, generate_subscripts(articles, 1) AS i
+        FROM responses WHERE status = 'ok')
+), selected AS (
+  SELECT * FROM flat
+  WHERE (coalesce(contains(lower(title), 'technology'), false) OR coalesce(contains(lower(description), 'technology'), false))
+    AND coalesce(language = 'en', false)
+), paged AS (
+  SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (
+             PARTITION BY poll_id
+             ORDER BY CASE WHEN regexp_full_match(published_at, {_TIME})
+                           THEN try_cast(replace(rtrim(published_at, 'Z'), 'T', ' ') AS TIMESTAMP) END DESC NULLS LAST,
+                      url ASC NULLS LAST, position) AS INTEGER) AS rank
+    FROM selected) WHERE rank <= 20
+), first_paged AS (
+  SELECT * FROM paged
+  QUALIFY row_number() OVER (PARTITION BY coalesce(url, '') ORDER BY fetched_at, poll_id, position) = 1
+), ingested AS (
+  SELECT coalesce(url, '') AS id, {_clean_sql('title')} AS title, {_clean_sql('description')} AS text,
+         coalesce(source_name, 'unknown') AS source, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS timestamp, poll_id
+  FROM first_paged
+)
+"""
+
+FEED_ARTICLES_FLAT_SQL = _FEED_CTE + "SELECT * FROM flat"
+
+FEED_ERROR_REPORT_SQL = _FEED_CTE + """
+SELECT poll_id, CAST(fetched_at AS TIMESTAMP) AS fetched_at, status, message,
+       CAST(coalesce(len(articles), 0) AS INTEGER) AS article_count
+FROM responses WHERE status IS DISTINCT FROM 'ok'"""
+
+FEED_KEYWORD_SELECT_SQL = _FEED_CTE + "SELECT * FROM selected"
+
+LATEST_PER_POLL_SQL = _FEED_CTE + """
+SELECT poll_id, position, rank, fetched_at, url, title, source_name, published_at FROM paged"""
+
+FIRST_SEEN_ARTICLES_SQL = _FEED_CTE + """
+SELECT coalesce(url, '') AS url, poll_id, position, fetched_at, title, description, source_name,
+       count(*) OVER (PARTITION BY coalesce(url, '')) AS times_seen
+FROM flat
+QUALIFY row_number() OVER (PARTITION BY coalesce(url, '') ORDER BY fetched_at, poll_id, position) = 1"""
+
+CLEAN_FEED_ARTICLES_SQL = _FEED_CTE + f"""
+SELECT poll_id, position, {_clean_sql('title')} AS title, {_clean_sql('description')} AS text FROM flat"""
+
+FEED_INGEST_ARTICLES_SQL = _FEED_CTE + """
+SELECT id, title, text, source, timestamp FROM ingested WHERE title <> ''"""
+
+FEED_POLL_YIELD_SQL = _FEED_CTE + """
+SELECT r.poll_id, CAST(r.fetched_at AS TIMESTAMP) AS fetched_at, r.status,
+       CAST(CASE WHEN r.status = 'ok' THEN coalesce(len(r.articles), 0) ELSE 0 END AS BIGINT) AS returned,
+       coalesce(m.n, 0) AS matched, coalesce(p.n, 0) AS paged, coalesce(f.n, 0) AS new, coalesce(i.n, 0) AS published
+FROM responses r
+LEFT JOIN (SELECT poll_id, count(*) AS n FROM selected GROUP BY poll_id) m USING (poll_id)
+LEFT JOIN (SELECT poll_id, count(*) AS n FROM paged GROUP BY poll_id) p USING (poll_id)
+LEFT JOIN (SELECT poll_id, count(*) AS n FROM first_paged GROUP BY poll_id) f USING (poll_id)
+LEFT JOIN (SELECT poll_id, count(*) AS n FROM ingested WHERE title <> '' GROUP BY poll_id) i USING (poll_id)"""

@@ -33,7 +33,7 @@ REFERENCE = {
     "comment_file_summary": (PC.comment_file_summary, PC.COMMENT_FILE_SUMMARY_SQL),
 }
 for _name in dir(PF):
-    if _name.endswith("_SQL"):
+    if _name.endswith("_SQL") and not _name.startswith("_"):
         _q = _name[:-4].lower()
         REFERENCE[_q] = (getattr(PF, _q), getattr(PF, _name))
 
