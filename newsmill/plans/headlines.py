@@ -72,3 +72,128 @@ def trending_headline_keywords(spark: SparkSession, folder: str, k: int = 10) ->
 def scored_topic_export_values(spark: SparkSession, folder: str) -> DataFrame:
     """The scored topic's messages, one JSON object per raw message (not written)."""
     return SC.scored_messages(score_headlines(spark, folder))
+
+
+# Reference SQL (DuckDB) for the headline queries, over views ``news_raw`` and
+# ``sentiment_lexicon``. It is an independent formulation: tokens are unnested with their
+# position, tagged by a join with the lexicon and given their context with ``lag``. Values that
+# are not valid UTF-8 are treated as undecodable here.
+_WS = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_P = r"[!-/:-@\[-`{-~]"
+_TIME = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?'"
+_CAPS = "(upper(raw) = raw AND lower(raw) <> raw)"
+_HEADLINES_CTE = f"""
+WITH msgs AS (
+  SELECT "partition", "offset", try(decode(value)) AS raw FROM news_raw
+), objs AS (
+  SELECT *, coalesce(CASE WHEN json_valid(raw) THEN json_type(raw) END = 'OBJECT', false) AS is_object FROM msgs
+), decoded AS (
+  SELECT "partition", "offset",
+         CASE WHEN is_object THEN json_extract_string(raw, '$.id') END AS id,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.title') END AS title,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.text') END AS text,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.source') END AS source,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.timestamp') END AS "timestamp"
+  FROM objs
+), token_lists AS (
+  SELECT "partition", "offset",
+         list_filter(list_transform(regexp_split_to_array(title, '{_WS}+'),
+                                    lambda t: regexp_replace(t, '^{_P}+|{_P}+$', '', 'g')), lambda t: t <> '') AS tl
+  FROM decoded
+), tokens AS (
+  SELECT "partition", "offset", unnest(tl) AS raw, generate_subscripts(tl, 1) AS pos FROM token_lists
+), tagged AS (
+  SELECT t.*, lower(t.raw) AS term, l.kind, l.weight FROM tokens t LEFT JOIN sentiment_lexicon l ON l.term = lower(t.raw)
+), context AS (
+  SELECT *,
+         bool_or(regexp_matches(raw, '\\pL') AND NOT {_CAPS}) OVER m AS cap_diff,
+         min(CASE WHEN term = 'but' THEN pos END) OVER m AS but_pos,
+         lag(kind, 1) OVER o AS k1, lag(weight, 1) OVER o AS w1,
+         lag(kind, 2) OVER o AS k2, lag(weight, 2) OVER o AS w2,
+         lag(kind, 3) OVER o AS k3, lag(weight, 3) OVER o AS w3
+  FROM tagged
+  WINDOW m AS (PARTITION BY "partition", "offset"), o AS (PARTITION BY "partition", "offset" ORDER BY pos)
+), sums AS (
+  SELECT "partition", "offset", sum(
+    CASE WHEN kind = 'valence' AND weight <> 0 THEN
+      ((weight + CASE WHEN {_CAPS} AND cap_diff THEN sign(weight) * 0.733 ELSE 0 END)
+       + sign(weight) * (CASE WHEN k1 = 'booster' THEN w1 * 1.0 ELSE 0 END + CASE WHEN k2 = 'booster' THEN w2 * 0.95 ELSE 0 END
+                         + CASE WHEN k3 = 'booster' THEN w3 * 0.9 ELSE 0 END))
+      * pow(-0.74, (CASE WHEN k1 = 'negator' THEN 1 ELSE 0 END) + (CASE WHEN k2 = 'negator' THEN 1 ELSE 0 END)
+                   + (CASE WHEN k3 = 'negator' THEN 1 ELSE 0 END))
+      * CASE WHEN pos < but_pos THEN 0.5 WHEN pos > but_pos THEN 1.5 ELSE 1 END
+    ELSE 0 END) AS s
+  FROM context GROUP BY "partition", "offset"
+), amplified AS (
+  SELECT d.*, coalesce(v.s, 0) AS s,
+         least(length(title) - length(replace(title, '!', '')), 4) * 0.292
+         + CASE WHEN length(title) - length(replace(title, '?', '')) > 3 THEN 0.96
+                WHEN length(title) - length(replace(title, '?', '')) > 1 THEN (length(title) - length(replace(title, '?', ''))) * 0.18
+                ELSE 0 END AS amp
+  FROM decoded d LEFT JOIN sums v USING ("partition", "offset")
+), scored AS (
+  SELECT "partition", "offset", id, title, text, source, "timestamp",
+         CASE WHEN title IS NULL OR title = '' THEN 0.0
+              ELSE round(s2 / sqrt(s2 * s2 + 15), 4) END AS sentiment_score
+  FROM (SELECT *, CASE WHEN s > 0 THEN s + amp WHEN s < 0 THEN s - amp ELSE 0 END AS s2 FROM amplified)
+), labelled AS (
+  SELECT "partition", "offset", id, title, text, source, "timestamp",
+         CASE WHEN sentiment_score >= 0.05 THEN 'positive' WHEN sentiment_score <= -0.05 THEN 'negative' ELSE 'neutral' END
+           AS sentiment, CAST(sentiment_score AS DOUBLE) AS sentiment_score
+  FROM scored
+), timed AS (
+  SELECT *, CASE WHEN regexp_full_match("timestamp", {_TIME})
+                 THEN try_cast(replace(rtrim("timestamp", 'Z'), 'T', ' ') AS TIMESTAMP) END AS event_time
+  FROM labelled
+), windows AS (
+  SELECT *, CAST(to_timestamp(floor(epoch(event_time) / 60) * 60 - 60 * k) AS TIMESTAMP) AS window_start
+  FROM timed, range(5) AS r(k) WHERE event_time IS NOT NULL
+), trend AS (
+  SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, sentiment,
+         count(*) AS article_count, avg(sentiment_score) AS avg_score
+  FROM windows GROUP BY window_start, sentiment
+), headline_words AS (
+  SELECT event_time, unnest(regexp_extract_all(lower(replace(title, chr(304), 'i' || chr(775))), '[a-z]{{3,}}')) AS word
+  FROM timed
+)
+"""
+
+DECODE_RAW_MESSAGES_SQL = _HEADLINES_CTE + 'SELECT "partition", "offset", id, title, text, source, "timestamp" FROM decoded'
+
+SCORE_HEADLINES_SQL = _HEADLINES_CTE + "SELECT * FROM labelled"
+
+LABEL_COUNTS_SQL = _HEADLINES_CTE + """
+SELECT l.sentiment, count(s.sentiment) AS article_count
+FROM (VALUES ('positive'), ('negative'), ('neutral')) l(sentiment) LEFT JOIN labelled s USING (sentiment)
+GROUP BY l.sentiment"""
+
+LABEL_SHARE_SQL = _HEADLINES_CTE + """
+SELECT sentiment, article_count, CASE WHEN sum(article_count) OVER () > 0
+                                      THEN article_count / sum(article_count) OVER () END AS share
+FROM (SELECT l.sentiment, count(s.sentiment) AS article_count
+      FROM (VALUES ('positive'), ('negative'), ('neutral')) l(sentiment) LEFT JOIN labelled s USING (sentiment)
+      GROUP BY l.sentiment)"""
+
+SENTIMENT_BY_SOURCE_SQL = _HEADLINES_CTE + """
+SELECT source, sentiment, count(*) AS article_count, avg(sentiment_score) AS avg_score FROM labelled GROUP BY source, sentiment"""
+
+SENTIMENT_TREND_SQL = _HEADLINES_CTE + "SELECT * FROM trend"
+
+DAILY_SENTIMENT_TREND_SQL = _HEADLINES_CTE + """
+SELECT CAST(substring("timestamp", 1, 10) AS DATE) AS day, sentiment, count(*) AS article_count, avg(sentiment_score) AS avg_score
+FROM timed WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+TREND_LABEL_SHARE_SQL = _HEADLINES_CTE + """
+SELECT window_start, window_end, sentiment, article_count,
+       article_count / sum(article_count) OVER (PARTITION BY window_start) AS share
+FROM trend"""
+
+HEADLINE_KEYWORD_COUNTS_SQL = _HEADLINES_CTE + "SELECT word, count(*) AS word_count FROM headline_words GROUP BY word"
+
+TRENDING_HEADLINE_KEYWORDS_SQL = _HEADLINES_CTE + """
+SELECT window_start, CAST(rank AS INTEGER) AS rank, word, word_count FROM (
+  SELECT window_start, word, word_count,
+         row_number() OVER (PARTITION BY window_start ORDER BY word_count DESC, word) AS rank
+  FROM (SELECT date_trunc('hour', event_time) AS window_start, word, count(*) AS word_count
+        FROM headline_words WHERE event_time IS NOT NULL GROUP BY 1, 2)
+) WHERE rank <= 10"""

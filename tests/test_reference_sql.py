@@ -3,6 +3,7 @@ what the Spark query returns (order-insensitive; doubles compared to 1e-9)."""
 
 from __future__ import annotations
 
+import decimal
 import math
 import os
 
@@ -11,6 +12,7 @@ import pytest
 
 from newsmill.plans import comments as PC
 from newsmill.plans import feed as PF
+from newsmill.plans import headlines as PH
 from tests.conftest import data_dir
 
 REFERENCE = {
@@ -32,10 +34,11 @@ REFERENCE = {
     "comment_line_rejects": (PC.comment_line_rejects, PC.COMMENT_LINE_REJECTS_SQL),
     "comment_file_summary": (PC.comment_file_summary, PC.COMMENT_FILE_SUMMARY_SQL),
 }
-for _name in dir(PF):
-    if _name.endswith("_SQL") and not _name.startswith("_"):
-        _q = _name[:-4].lower()
-        REFERENCE[_q] = (getattr(PF, _q), getattr(PF, _name))
+for _module in (PF, PH):
+    for _name in dir(_module):
+        if _name.endswith("_SQL") and not _name.startswith("_"):
+            _q = _name[:-4].lower()
+            REFERENCE[_q] = (getattr(_module, _q), getattr(_module, _name))
 
 
 def duck(folder: str, sql: str):
@@ -49,6 +52,8 @@ def duck(folder: str, sql: str):
 def norm(v):
     if isinstance(v, float):
         return round(v, 9) + 0.0 if not math.isnan(v) else "nan"
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9) + 0.0
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
