@@ -16,14 +16,19 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Private work folders of local-mode sessions that have no shared folder configured.
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
 def build_session(app_name: str = "newsmill", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the settings every job relies on: UTC session time, adaptive execution with
-    partition coalescing and skew-join splitting. Cluster sizing (executors, shuffle partitions,
-    memory) is left to ``spark-submit``."""
+    partition coalescing and skew-join splitting, and streaming state kept in RocksDB (the
+    seen-URL set and running aggregates grow without bound, so they live on local disk with
+    changelog checkpoints instead of in executor heap). Cluster sizing (executors, shuffle
+    partitions, memory) is left to ``spark-submit``; note that a stateful query keeps the
+    shuffle-partition count of its first run."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -33,6 +38,8 @@ def build_session(app_name: str = "newsmill", master: str | None = None, conf: d
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf or {})
     for k, v in defaults.items():

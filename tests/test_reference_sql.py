@@ -13,6 +13,7 @@ import pytest
 from newsmill.plans import comments as PC
 from newsmill.plans import feed as PF
 from newsmill.plans import headlines as PH
+from newsmill.plans import streams as PS
 from tests.conftest import data_dir
 
 REFERENCE = {
@@ -41,6 +42,13 @@ for _module in (PF, PH):
             REFERENCE[_q] = (getattr(_module, _q), getattr(_module, _name))
 
 
+
+REFERENCE["sentiment_trend_stream"] = (PS.sentiment_trend_stream, PH.SENTIMENT_TREND_SQL)
+REFERENCE["running_label_counts"] = (PS.running_label_counts, PH.LABEL_COUNTS_SQL)
+REFERENCE["keyword_counts_stream"] = (PS.keyword_counts_stream, PC.TRENDING_KEYWORDS_SQL)
+REFERENCE["headline_keywords_stream"] = (PS.headline_keywords_stream, PH.HEADLINE_KEYWORD_COUNTS_SQL)
+
+
 def duck(folder: str, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
