@@ -6,7 +6,7 @@ and restarts. For a URL not seen before, the earliest arrival of the batch by (f
 poll_id, position) is emitted and the URL is marked seen; later copies, even with a better
 title, are never published. Within one URL the rows are read chunk by chunk and reduced to one
 candidate, so a URL repeated in every poll never sits in memory as a whole. State never expires,
-matching the job's contract; it lives in the checkpoint's state store and is partitioned by URL.
+as the job requires; it lives in the checkpoint's state store and is partitioned by URL.
 
 Output goes through the exactly-once file sink (or Kafka), and non-ok responses are reported by a
 second query with its own checkpoint.
