@@ -68,3 +68,17 @@ def story_clusters(flat: DataFrame) -> DataFrame:
     labels = connected_urls(urls, url_title_edges(flat))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("story_size"))
     return labels.join(sizes, "label").select("url", F.col("label").alias("story_id"), "story_size")
+
+
+def story_sentiment(stories: DataFrame, scored_articles: DataFrame) -> DataFrame:
+    """Per story: its URL count, the ingested (published and scored) articles among its URLs,
+    their mean score and label mix. Stories without an ingested article report zero articles
+    and a null mean."""
+    per_story = stories.join(
+        scored_articles.select(F.col("id").alias("url"), "sentiment", "sentiment_score"), "url", "left"
+    )
+    return per_story.groupBy("story_id", "story_size").agg(
+        F.count("sentiment").alias("ingested"),
+        F.avg("sentiment_score").alias("avg_score"),
+        *[F.count_if(F.col("sentiment") == lab).alias(lab) for lab in ("positive", "negative", "neutral")],
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsmill.functions.time import utc_time
+from newsmill.functions.time import utc_day, utc_time
 from newsmill.operators.common import top_k
 
 LABELS = ("positive", "negative", "neutral")
@@ -57,3 +57,20 @@ def sentiment_by_source(scored: DataFrame) -> DataFrame:
     return scored.groupBy("source", "sentiment").agg(
         F.count(F.lit(1)).alias("article_count"), F.avg("sentiment_score").alias("avg_score")
     )
+
+
+def outlet_daily_trend(scored: DataFrame) -> DataFrame:
+    """Per outlet (as decoded; null is its own group) and UTC day of the event time: headline
+    count, mean score and the count under each label. One aggregation with map-side partial
+    results, so an outlet sending a large share of the topic is not a hot reducer."""
+    day = utc_day(F.col("timestamp"))
+    return (
+        scored.withColumn("day", day)
+        .where(F.col("day").isNotNull())
+        .groupBy("source", "day")
+        .agg(
+            F.count(F.lit(1)).alias("article_count"),
+            F.avg("sentiment_score").alias("avg_score"),
+            *[F.count_if(F.col("sentiment") == lab).alias(lab) for lab in LABELS],
+        )
+    )

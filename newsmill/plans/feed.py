@@ -63,6 +63,11 @@ def story_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return ST.story_clusters(feed_articles_flat(spark, folder))
 
 
+def story_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Per story cluster of feed URLs: URL count, ingested articles, mean score and label mix."""
+    return ST.story_sentiment(story_clusters(spark, folder), score_ingested_articles(spark, folder))
+
+
 # Reference SQL (DuckDB) for the feed queries, over a view ``feed_responses``. Identical response
 # copies share a poll_id, so one row per poll is kept.
 _WS = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"

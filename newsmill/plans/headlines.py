@@ -45,6 +45,10 @@ def sentiment_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return SU.sentiment_by_source(score_headlines(spark, folder))
 
 
+def outlet_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return SU.outlet_daily_trend(score_headlines(spark, folder))
+
+
 def sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.sentiment_trend(score_headlines(spark, folder))
 
@@ -197,3 +201,9 @@ SELECT window_start, CAST(rank AS INTEGER) AS rank, word, word_count FROM (
   FROM (SELECT date_trunc('hour', event_time) AS window_start, word, count(*) AS word_count
         FROM headline_words WHERE event_time IS NOT NULL GROUP BY 1, 2)
 ) WHERE rank <= 10"""
+
+OUTLET_DAILY_TREND_SQL = _HEADLINES_CTE + """
+SELECT source, CAST(substring("timestamp", 1, 10) AS DATE) AS day, count(*) AS article_count,
+       avg(sentiment_score) AS avg_score, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative, count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
+FROM timed WHERE event_time IS NOT NULL GROUP BY 1, 2"""

@@ -135,3 +135,13 @@ def test_upsert_rerun_changes_nothing(spark, tmp_folder):
     table.merge(latest)
     assert sorted(map(tuple, table.current().collect())) == first
     assert len(first) == latest.count()
+
+
+def test_story_sentiment_totals(spark):
+    folder = os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
+    rows = PF.story_sentiment(spark, folder).collect()
+    ingested = PF.score_ingested_articles(spark, folder).where(F.col("id") != "").count()
+    assert sum(r["ingested"] for r in rows) == ingested
+    for r in rows:
+        assert r["positive"] + r["negative"] + r["neutral"] == r["ingested"] <= r["story_size"]
+        assert (r["avg_score"] is None) == (r["ingested"] == 0)

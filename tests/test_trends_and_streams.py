@@ -119,6 +119,7 @@ def test_late_row_counts_without_watermark(spark):
     land = tempfile.mkdtemp(prefix="late-")
     out = tempfile.mkdtemp(prefix="late-out-")
     ck = tempfile.mkdtemp(prefix="late-ck-")
+    # Made-up messages: one label, one row per micro-batch, the last one late.
     times = ["2026-03-02T10:00:00", "2026-03-02T12:00:00", "2026-03-02T12:01:00", "2026-03-02T10:00:30"]
     for i, t in enumerate(times):
         value = ('{"id": "u%d", "title": "good", "timestamp": "%s"}' % (i, t)).encode()
