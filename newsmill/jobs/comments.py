@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import sys
 
-from newsmill.jobs.common import csv_lines, parser, session
+from newsmill.jobs.common import parser, session
 from newsmill.operators import comments as C
 from newsmill.operators import export as X
+from newsmill.sources.files import read_comment_files
 
 JOBS = ("most_commented", "sentiment_per_trailer", "trending_keywords")
 
@@ -20,7 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("job", choices=JOBS)
     args = p.parse_args(argv)
     spark = session(f"comments-{args.job}", args.checkpoint)
-    records = C.comment_records(csv_lines(spark, args.input))
+    records = C.comment_records(read_comment_files(spark, args.input))
     if args.job == "most_commented":
         top = C.most_commented_title(C.comments_per_title(records))
         out = X.records(top, _empty_means(spark), _empty_words(spark))

@@ -13,7 +13,7 @@ import os
 import sys
 
 from newsmill.jobs.common import parser, session, topic_args, topic_of
-from newsmill.sources.schemas import FEED_RESPONSE
+from newsmill.sources.files import read_responses
 from newsmill.streaming.ingest import run_ingest_job
 
 
@@ -24,7 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     topic_args(p, "raw", "news-raw")
     args = p.parse_args(argv)
     spark = session("feed-ingest", args.checkpoint)
-    responses = spark.readStream.schema(FEED_RESPONSE).format(args.format).load(args.input)
+    responses = read_responses(spark, args.input, args.format, stream=True)
     run_ingest_job(
         spark,
         responses,

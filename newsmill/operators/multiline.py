@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.csv import FIELD_PATTERN, csv_fields, field, title_of, without_cr
 from newsmill.operators.comments import HEADER_FIRST_FIELD, TITLE_FIELDS
 from newsmill.operators.scan import Running, running
+from newsmill.session import work_root
 
 # A raw quoted field that is never closed: an opening quote, then only non-quotes and "" pairs.
 # Possessive runs keep Java's matcher iterative on long comments.
@@ -42,10 +43,14 @@ def record_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     text = without_cr("line")
     out_end, out_seps = _shape(text)
     in_end, in_seps = _shape(F.concat(F.lit('"'), text))
+    work_root(lines.sparkSession)
+    # Each scan reads its input twice (block totals, then rows); the small per-line table is
+    # checkpointed to the shared folder so the regex parse runs once and a lost executor
+    # recomputes from the checkpoint, not from the raw text.
     t = lines.select(
         "file_name", "line_no", "line_id",
         out_end.alias("_out"), in_end.alias("_in"), out_seps.alias("_seps_out"), in_seps.alias("_seps_in"),
-    )
+    ).checkpoint(eager=True)
     # Transition kinds: keep (out->out, in->in), flip (out->in, in->out), or forced to a state.
     flip = F.col("_out") & ~F.col("_in")
     forced = F.col("_out") == F.col("_in")
@@ -80,7 +85,10 @@ def record_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
     flips_since = F.col("flips_before") - F.coalesce(F.col("_flips_at_forced"), F.lit(0))
     base_state = F.coalesce(F.col("_forced_state"), F.lit(False))
     t = t.withColumn("inside", base_state != ((flips_since % 2) == 1))
-    t = t.withColumn("_seps", F.when(F.col("inside"), F.col("_seps_in")).otherwise(F.col("_seps_out")))
+    t = t.select(
+        "file_name", "line_no", "line_id", "inside",
+        F.when(F.col("inside"), F.col("_seps_in")).otherwise(F.col("_seps_out")).alias("_seps"),
+    ).checkpoint(eager=True)
     t = running(
         t,
         ["file_name"],
