@@ -26,34 +26,38 @@ FLAT_COLUMNS = [
 ]
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per poll: a response landed twice is an identical copy with the same poll_id."""
-    return responses.dropDuplicates(["poll_id"])
+# A response landed twice is an identical copy with the same poll_id. Copies are removed after
+# the rows are flattened (or reduced to plain columns) with ``distinct()``: a hash aggregation
+# over plain columns with map-side partial results, keyed by the whole row, so no poll is a hot
+# key and no response array is ever sorted or shuffled whole.
 
 
 def ok_responses(responses: DataFrame) -> DataFrame:
-    return distinct_responses(responses).where(F.col("status").eqNullSafe("ok"))
+    """Responses whose status is exactly 'ok' (copies not yet removed)."""
+    return responses.where(F.col("status").eqNullSafe("ok"))
+
+
+def poll_summaries(responses: DataFrame) -> DataFrame:
+    """One row per poll: poll_id, fetched_at, status, message and the number of articles."""
+    return responses.select(
+        "poll_id",
+        "fetched_at",
+        "status",
+        "message",
+        F.coalesce(F.size("articles"), F.lit(0)).cast("int").alias("article_count"),
+    ).distinct()
 
 
 def error_responses(responses: DataFrame) -> DataFrame:
     """Responses whose status is not exactly 'ok' (null included), with the service's message."""
-    return (
-        distinct_responses(responses)
-        .where(~F.col("status").eqNullSafe("ok"))
-        .select(
-            "poll_id",
-            "fetched_at",
-            "status",
-            "message",
-            F.coalesce(F.size("articles"), F.lit(0)).cast("int").alias("article_count"),
-        )
-    )
+    return poll_summaries(responses.where(~F.col("status").eqNullSafe("ok")))
 
 
 def flatten_articles(ok: DataFrame) -> DataFrame:
-    """One row per array element of ok responses, in array order; null or empty arrays give none."""
+    """One row per array element of ok responses, in array order; null or empty arrays give none.
+    Rows of a response landed twice are kept once."""
     exploded = ok.select("poll_id", "fetched_at", F.posexplode("articles").alias("position", "a"))
-    return exploded.select(
+    flat = exploded.select(
         "poll_id",
         F.col("position").cast("int").alias("position"),
         "fetched_at",
@@ -64,6 +68,7 @@ def flatten_articles(ok: DataFrame) -> DataFrame:
         F.col("a.publishedAt").alias("published_at"),
         F.col("a.language").alias("language"),
     )
+    return flat.distinct()
 
 
 def matches(title: Column, description: Column, keyword: str = KEYWORD) -> Column:
@@ -139,7 +144,7 @@ def paged_rows(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
     selected = F.filter(F.transform(F.col("articles"), tag), keep)
     page = F.slice(F.array_sort(selected, _page_compare), 1, k)
     rows = responses.select("poll_id", "fetched_at", F.posexplode(page).alias("i", "a"))
-    return rows.select(
+    paged = rows.select(
         "poll_id",
         F.col("a.position").alias("position"),
         (F.col("i") + 1).cast("int").alias("rank"),
@@ -151,6 +156,7 @@ def paged_rows(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
         "a.published_at",
         "a.language",
     )
+    return paged if responses.isStreaming else paged.distinct()
 
 
 def arrival_key(url: Column) -> Column:
@@ -219,8 +225,8 @@ def poll_yield(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
 
     Every count is a per-poll aggregate; the first-arrival rows are found by the same partial
     aggregation as the ingest and then counted per poll, so nothing is joined back on the URL."""
-    polls = distinct_responses(responses)
-    ok = polls.where(F.col("status").eqNullSafe("ok"))
+    polls = poll_summaries(responses)
+    ok = ok_responses(responses)
     flat = flatten_articles(ok)
     selected = select_articles(flat, keyword, language)
     paged = paged_rows(ok, keyword, language, k)
@@ -236,10 +242,7 @@ def poll_yield(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
         "poll_id",
         "fetched_at",
         "status",
-        F.when(F.col("status").eqNullSafe("ok"), F.coalesce(F.size("articles"), F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("long")
-        .alias("returned"),
+        F.when(F.col("status").eqNullSafe("ok"), F.col("article_count")).otherwise(F.lit(0)).cast("long").alias("returned"),
     )
     for agg in per_poll:
         out = out.join(agg, "poll_id", "left")
