@@ -40,7 +40,7 @@ NORMALIZATION_ALPHA = 15.0      # score = s / sqrt(s^2 + alpha)
 LABEL_THRESHOLD = 0.05          # >= positive, <= -threshold negative
 
 # Largest lexicon that is collected to the driver and shipped inside the plan as a literal.
-MAX_LITERAL_TERMS = 200_000
+MAX_LITERAL_TERMS = 100_000
 
 LEXICON_ENTRY = "struct<kind:string,weight:double>"
 
