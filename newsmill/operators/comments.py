@@ -160,9 +160,9 @@ def most_positive_titles(per_title_mean: DataFrame, k: int = 10) -> DataFrame:
 
 def comment_words(records: DataFrame) -> DataFrame:
     """One row per keyword occurrence in field 4 of every line with at least five fields, with
-    the line's title and rating carried along."""
+    the line's id, title and rating carried along."""
     return records.where(F.col("field_count") >= COMMENT_FIELDS).select(
-        "title", "rating", F.explode(keywords("comment")).alias("word")
+        "line_id", "title", "rating", F.explode(keywords("comment")).alias("word")
     )
 
 
@@ -219,3 +219,37 @@ def file_summary(lines: DataFrame) -> DataFrame:
         F.count_if(rated).alias("rated"),
         F.count_if(F.col("line").endswith("\r")).alias("crlf"),
     )
+
+
+def keyword_rating_lift(records: DataFrame) -> DataFrame:
+    """Per keyword, over titled comments with a valid rating: the comments using it, the shares of
+    negative and positive ratings among them, and each share divided by the same share over all
+    rated comments (a lift above 1 marks a word that leans to that rating). A comment counts
+    once per word however often it repeats it.
+
+    One grouped aggregation does the work; the overall shares are three numbers computed first."""
+    rated = comments_titled(records).where(F.col("rating").isNotNull())
+    per_comment = comment_words(rated).select("line_id", "rating", "word").distinct()
+    totals = rated.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("rating") == -1).alias("neg"),
+        F.count_if(F.col("rating") == 1).alias("pos"),
+    ).first()
+    n = totals["n"] or 0
+    base_neg = (totals["neg"] / n) if n else None
+    base_pos = (totals["pos"] / n) if n else None
+    agg = per_comment.groupBy("word").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("rating") == -1).alias("_neg"),
+        F.count_if(F.col("rating") == 1).alias("_pos"),
+    )
+    neg_share = F.col("_neg") / F.col("comments")
+    pos_share = F.col("_pos") / F.col("comments")
+    return agg.select(
+        "word",
+        "comments",
+        neg_share.alias("negative_share"),
+        pos_share.alias("positive_share"),
+        (neg_share / F.lit(base_neg)).alias("negative_lift") if base_neg else F.lit(None).cast("double").alias("negative_lift"),
+        (pos_share / F.lit(base_pos)).alias("positive_lift") if base_pos else F.lit(None).cast("double").alias("positive_lift"),
+    )

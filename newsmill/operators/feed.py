@@ -21,11 +21,6 @@ LANGUAGE = "en"
 PAGE_SIZE = 20
 UNKNOWN_SOURCE = "unknown"
 
-FLAT_COLUMNS = [
-    "poll_id", "position", "fetched_at", "url", "title", "description", "source_name", "published_at", "language",
-]
-
-
 # A response landed twice is an identical copy with the same poll_id. Copies are removed after
 # the rows are flattened (or reduced to plain columns) with ``distinct()``: a hash aggregation
 # over plain columns with map-side partial results, keyed by the whole row, so no poll is a hot
@@ -89,8 +84,10 @@ def page_order() -> list[Column]:
 
 
 def latest_per_poll(selected: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-    """Per poll, the ``k`` most recently published articles with their 1-based rank. A poll holds
-    one response page, so each window partition is small; WindowGroupLimit trims before sorting."""
+    """Per poll, the ``k`` most recently published articles of already flattened rows, with their
+    1-based rank. A poll holds one response page, so each window partition is small, and
+    WindowGroupLimit trims before the shuffle. Responses that still hold their article array are
+    paged without any shuffle by ``paged_rows``."""
     timed = selected.withColumn("published_ts", utc_time(F.col("published_at")))
     return top_k_per_group(timed, ["poll_id"], k, page_order()).drop("published_ts")
 

@@ -88,6 +88,11 @@ def keyword_counts_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     return C.keyword_counts_by_rating(C.comment_words(_records(spark, folder)))
 
 
+def comment_keyword_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword, how strongly it leans towards negative or positive ratings."""
+    return C.keyword_rating_lift(_records(spark, folder))
+
+
 def approx_top_keywords(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     words = C.comment_words(_records(spark, folder))
     return A.approx_top(words, "word", k, "word_count")

@@ -152,3 +152,12 @@ def test_first_seen_counts(spark):
     fs = PF.first_seen_articles(spark, folder).collect()
     assert sum(r["times_seen"] for r in fs) == PF.feed_articles_flat(spark, folder).count()
     assert len({r["url"] for r in fs}) == len(fs)
+
+
+def test_row_local_paging_equals_window_paging(spark):
+    folder = folders()[1]
+    responses = feed_responses(spark, folder)
+    cols = ["poll_id", "position", "rank", "url"]
+    by_array = FD.paged_rows(FD.ok_responses(responses)).select(*cols)
+    by_window = FD.latest_per_poll(FD.select_articles(FD.flatten_articles(FD.ok_responses(responses)))).select(*cols)
+    assert sorted(map(tuple, by_array.collect()), key=repr) == sorted(map(tuple, by_window.collect()), key=repr)
