@@ -247,3 +247,17 @@ SELECT file_name, count(*) AS lines,
                         AND regexp_full_match(rating_text, '-?0*[01]')) AS rated,
        count(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf
 FROM classified GROUP BY file_name"""
+
+COMMENT_KEYWORD_LIFT_SQL = COMMENT_RECORDS_SQL + """
+, rated AS (SELECT line_id, rating, comment FROM titled WHERE rating IS NOT NULL AND field_count >= 5)
+, base AS (SELECT count(*) AS n, count(*) FILTER (WHERE rating = -1) AS neg, count(*) FILTER (WHERE rating = 1) AS pos
+           FROM rated)
+, per_word AS (
+  SELECT word, count(*) AS comments, count(*) FILTER (WHERE rating = -1) AS neg, count(*) FILTER (WHERE rating = 1) AS pos
+  FROM (SELECT DISTINCT line_id, rating,
+               unnest(regexp_extract_all(lower(replace(comment, chr(304), 'i' || chr(775))), '[a-z]{3,}')) AS word
+        FROM rated)
+  GROUP BY word)
+SELECT word, comments, neg / comments AS negative_share, pos / comments AS positive_share,
+       (neg / comments) / (base.neg / base.n) AS negative_lift, (pos / comments) / (base.pos / base.n) AS positive_lift
+FROM per_word, base"""

@@ -88,11 +88,11 @@ _TIME = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?'"
 _CAPS = "(upper(raw) = raw AND lower(raw) <> raw)"
 _HEADLINES_CTE = f"""
 WITH msgs AS (
-  SELECT "partition", "offset", try(decode(value)) AS raw FROM news_raw
+  SELECT "partition", "offset", "timestamp" AS broker_time, try(decode(value)) AS raw FROM news_raw
 ), objs AS (
   SELECT *, coalesce(CASE WHEN json_valid(raw) THEN json_type(raw) END = 'OBJECT', false) AS is_object FROM msgs
 ), decoded AS (
-  SELECT "partition", "offset",
+  SELECT "partition", "offset", broker_time,
          CASE WHEN is_object THEN json_extract_string(raw, '$.id') END AS id,
          CASE WHEN is_object THEN json_extract_string(raw, '$.title') END AS title,
          CASE WHEN is_object THEN json_extract_string(raw, '$.text') END AS text,
@@ -164,6 +164,22 @@ WITH msgs AS (
 
 DECODE_RAW_MESSAGES_SQL = _HEADLINES_CTE + 'SELECT "partition", "offset", id, title, text, source, "timestamp" FROM decoded'
 
+SCORED_TABLE_SQL = _HEADLINES_CTE + """
+SELECT id, title, text, source, "timestamp", sentiment, CAST(sentiment_score AS FLOAT) AS sentiment_score FROM labelled"""
+
+SCORED_TABLE_UPSERT_SQL = _HEADLINES_CTE + """
+SELECT l.id, l.title, l.text, l.source, l."timestamp", l.sentiment, l.sentiment_score, l."partition", l."offset"
+FROM labelled l JOIN msgs m USING ("partition", "offset")
+WHERE l.id IS NOT NULL AND l.id <> ''
+QUALIFY row_number() OVER (PARTITION BY l.id ORDER BY m.broker_time DESC, l."partition" DESC, l."offset" DESC) = 1"""
+
+DUPLICATE_MESSAGE_REPORT_SQL = """
+SELECT CAST(min_by("partition", ("partition", "offset")) AS INTEGER) AS first_partition,
+       min_by("offset", ("partition", "offset")) AS first_offset,
+       CAST(min_by("timestamp", ("partition", "offset")) AS TIMESTAMP) AS first_timestamp,
+       count(*) AS copies, decode(value) AS value_text
+FROM news_raw WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1"""
+
 SCORE_HEADLINES_SQL = _HEADLINES_CTE + "SELECT * FROM labelled"
 
 LABEL_COUNTS_SQL = _HEADLINES_CTE + """

@@ -14,6 +14,7 @@ from newsmill.plans import comments as PC
 from newsmill.plans import feed as PF
 from newsmill.plans import headlines as PH
 from newsmill.plans import streams as PS
+from newsmill.plans import tables as PT
 from tests.conftest import data_dir
 
 REFERENCE = {
@@ -37,12 +38,15 @@ REFERENCE = {
 }
 for _module in (PF, PH):
     for _name in dir(_module):
-        if _name.endswith("_SQL") and not _name.startswith("_"):
+        if _name.endswith("_SQL") and not _name.startswith("_") and hasattr(_module, _name[:-4].lower()):
             _q = _name[:-4].lower()
             REFERENCE[_q] = (getattr(_module, _q), getattr(_module, _name))
 
 
 
+REFERENCE["scored_table_load"] = (PT.scored_table_load, PH.SCORED_TABLE_SQL)
+REFERENCE["scored_table_upsert"] = (PT.scored_table_upsert, PH.SCORED_TABLE_UPSERT_SQL)
+REFERENCE["headline_scoring_stream"] = (PS.headline_scoring_stream, PH.SCORED_TABLE_SQL)
 REFERENCE["sentiment_trend_stream"] = (PS.sentiment_trend_stream, PH.SENTIMENT_TREND_SQL)
 REFERENCE["running_label_counts"] = (PS.running_label_counts, PH.LABEL_COUNTS_SQL)
 REFERENCE["keyword_counts_stream"] = (PS.keyword_counts_stream, PC.TRENDING_KEYWORDS_SQL)
