@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         words = C.keyword_counts(C.comment_words(records))
         out = X.records(_empty_top(spark), _empty_means(spark), words)
-    out.select("line").write.mode("overwrite").text(args.output)
+    out.select("line").write.mode("errorifexists").text(args.output)
 
 
 def _empty_top(spark):

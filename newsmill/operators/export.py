@@ -30,8 +30,9 @@ def records(most_commented: DataFrame, title_means: DataFrame, word_counts: Data
 
 
 def write_records(recs: DataFrame, path: str) -> None:
-    """One text folder per job (``job=<name>``) in a single pass over the records."""
-    recs.select("job", "line").write.mode("overwrite").partitionBy("job").text(path)
+    """One text folder per job (``job=<name>``) in a single pass over the records. The target
+    must not exist yet; nothing already there is replaced."""
+    recs.select("job", "line").write.mode("errorifexists").partitionBy("job").text(path)
 
 
 def read_records(spark, path: str) -> DataFrame:

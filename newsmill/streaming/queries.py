@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.functions.sentiment import Lexicon
@@ -122,8 +122,6 @@ class CountingWriter:
         self.report = report
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Observation
-
         if batch.isEmpty():
             return
         obs = Observation(f"rows_{batch_id}")
