@@ -8,6 +8,7 @@ from newsmill.operators import feed as FD
 from newsmill.operators import scoring as SC
 from newsmill.operators import stories as ST
 from newsmill.operators import trends as TR
+from newsmill.plans.headlines import scoring_ctes
 from newsmill.sources.tables import feed_responses, sentiment_lexicon
 
 
@@ -143,3 +144,14 @@ LEFT JOIN (SELECT poll_id, count(*) AS n FROM selected GROUP BY poll_id) m USING
 LEFT JOIN (SELECT poll_id, count(*) AS n FROM paged GROUP BY poll_id) p USING (poll_id)
 LEFT JOIN (SELECT poll_id, count(*) AS n FROM first_paged GROUP BY poll_id) f USING (poll_id)
 LEFT JOIN (SELECT poll_id, count(*) AS n FROM ingested WHERE title <> '' GROUP BY poll_id) i USING (poll_id)"""
+
+_INGEST_SCORING_CTE = (
+    _FEED_CTE
+    + """, published AS (SELECT id, title, text, source, "timestamp" FROM ingested WHERE title <> '')"""
+    + scoring_ctes("published", ("id",))
+)
+
+SCORE_INGESTED_ARTICLES_SQL = _INGEST_SCORING_CTE + """
+SELECT id, title, text, source, "timestamp", sentiment, sentiment_score FROM labelled"""
+
+INGESTED_SENTIMENT_TREND_SQL = _INGEST_SCORING_CTE + "SELECT * FROM trend"

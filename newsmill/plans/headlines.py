@@ -86,26 +86,20 @@ _WS = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}
 _P = r"[!-/:-@\[-`{-~]"
 _TIME = r"'\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?Z?'"
 _CAPS = "(upper(raw) = raw AND lower(raw) <> raw)"
-_HEADLINES_CTE = f"""
-WITH msgs AS (
-  SELECT "partition", "offset", "timestamp" AS broker_time, try(decode(value)) AS raw FROM news_raw
-), objs AS (
-  SELECT *, coalesce(CASE WHEN json_valid(raw) THEN json_type(raw) END = 'OBJECT', false) AS is_object FROM msgs
-), decoded AS (
-  SELECT "partition", "offset", broker_time,
-         CASE WHEN is_object THEN json_extract_string(raw, '$.id') END AS id,
-         CASE WHEN is_object THEN json_extract_string(raw, '$.title') END AS title,
-         CASE WHEN is_object THEN json_extract_string(raw, '$.text') END AS text,
-         CASE WHEN is_object THEN json_extract_string(raw, '$.source') END AS source,
-         CASE WHEN is_object THEN json_extract_string(raw, '$.timestamp') END AS "timestamp"
-  FROM objs
-), token_lists AS (
-  SELECT "partition", "offset",
+def scoring_ctes(source: str, keys: tuple[str, ...]) -> str:
+    """DuckDB CTEs that score the ``title`` of CTE ``source`` (unique on ``keys``) into
+    ``labelled`` and build the sliding ``trend`` by the ``timestamp`` text."""
+    k = ", ".join(f'"{c}"' for c in keys)
+    on = k
+    extra = "".join(f'"{c}", ' for c in keys if c not in ("id", "title", "text", "source", "timestamp"))
+    return f"""
+, token_lists AS (
+  SELECT {k},
          list_filter(list_transform(regexp_split_to_array(title, '{_WS}+'),
                                     lambda t: regexp_replace(t, '^{_P}+|{_P}+$', '', 'g')), lambda t: t <> '') AS tl
-  FROM decoded
+  FROM {source}
 ), tokens AS (
-  SELECT "partition", "offset", unnest(tl) AS raw, generate_subscripts(tl, 1) AS pos FROM token_lists
+  SELECT {k}, unnest(tl) AS raw, generate_subscripts(tl, 1) AS pos FROM token_lists
 ), tagged AS (
   SELECT t.*, lower(t.raw) AS term, l.kind, l.weight FROM tokens t LEFT JOIN sentiment_lexicon l ON l.term = lower(t.raw)
 ), context AS (
@@ -116,9 +110,9 @@ WITH msgs AS (
          lag(kind, 2) OVER o AS k2, lag(weight, 2) OVER o AS w2,
          lag(kind, 3) OVER o AS k3, lag(weight, 3) OVER o AS w3
   FROM tagged
-  WINDOW m AS (PARTITION BY "partition", "offset"), o AS (PARTITION BY "partition", "offset" ORDER BY pos)
+  WINDOW m AS (PARTITION BY {k}), o AS (PARTITION BY {k} ORDER BY pos)
 ), sums AS (
-  SELECT "partition", "offset", sum(
+  SELECT {k}, sum(
     CASE WHEN kind = 'valence' AND weight <> 0 THEN
       ((weight + CASE WHEN {_CAPS} AND cap_diff THEN sign(weight) * 0.733 ELSE 0 END)
        + sign(weight) * (CASE WHEN k1 = 'booster' THEN w1 * 1.0 ELSE 0 END + CASE WHEN k2 = 'booster' THEN w2 * 0.95 ELSE 0 END
@@ -127,21 +121,19 @@ WITH msgs AS (
                    + (CASE WHEN k3 = 'negator' THEN 1 ELSE 0 END))
       * CASE WHEN pos < but_pos THEN 0.5 WHEN pos > but_pos THEN 1.5 ELSE 1 END
     ELSE 0 END) AS s
-  FROM context GROUP BY "partition", "offset"
+  FROM context GROUP BY {k}
 ), amplified AS (
   SELECT d.*, coalesce(v.s, 0) AS s,
          least(length(title) - length(replace(title, '!', '')), 4) * 0.292
          + CASE WHEN length(title) - length(replace(title, '?', '')) > 3 THEN 0.96
                 WHEN length(title) - length(replace(title, '?', '')) > 1 THEN (length(title) - length(replace(title, '?', ''))) * 0.18
                 ELSE 0 END AS amp
-  FROM decoded d LEFT JOIN sums v USING ("partition", "offset")
+  FROM {source} d LEFT JOIN sums v USING ({on})
 ), scored AS (
-  SELECT "partition", "offset", id, title, text, source, "timestamp",
-         CASE WHEN title IS NULL OR title = '' THEN 0.0
-              ELSE round(s2 / sqrt(s2 * s2 + 15), 4) END AS sentiment_score
+  SELECT *, CASE WHEN title IS NULL OR title = '' THEN 0.0 ELSE round(s2 / sqrt(s2 * s2 + 15), 4) END AS sentiment_score
   FROM (SELECT *, CASE WHEN s > 0 THEN s + amp WHEN s < 0 THEN s - amp ELSE 0 END AS s2 FROM amplified)
 ), labelled AS (
-  SELECT "partition", "offset", id, title, text, source, "timestamp",
+  SELECT {extra}id, title, text, source, "timestamp",
          CASE WHEN sentiment_score >= 0.05 THEN 'positive' WHEN sentiment_score <= -0.05 THEN 'negative' ELSE 'neutral' END
            AS sentiment, CAST(sentiment_score AS DOUBLE) AS sentiment_score
   FROM scored
@@ -156,7 +148,23 @@ WITH msgs AS (
   SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, sentiment,
          count(*) AS article_count, avg(sentiment_score) AS avg_score
   FROM windows GROUP BY window_start, sentiment
-), headline_words AS (
+)"""
+
+
+_HEADLINES_CTE = f"""
+WITH msgs AS (
+  SELECT "partition", "offset", "timestamp" AS broker_time, try(decode(value)) AS raw FROM news_raw
+), objs AS (
+  SELECT *, coalesce(CASE WHEN json_valid(raw) THEN json_type(raw) END = 'OBJECT', false) AS is_object FROM msgs
+), decoded AS (
+  SELECT "partition", "offset", broker_time,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.id') END AS id,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.title') END AS title,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.text') END AS text,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.source') END AS source,
+         CASE WHEN is_object THEN json_extract_string(raw, '$.timestamp') END AS "timestamp"
+  FROM objs
+){scoring_ctes("decoded", ("partition", "offset"))}, headline_words AS (
   SELECT event_time, unnest(regexp_extract_all(lower(replace(title, chr(304), 'i' || chr(775))), '[a-z]{{3,}}')) AS word
   FROM timed
 )

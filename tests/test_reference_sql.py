@@ -13,6 +13,7 @@ import pytest
 from newsmill.plans import comments as PC
 from newsmill.plans import feed as PF
 from newsmill.plans import headlines as PH
+from newsmill.plans import publish as PP
 from newsmill.plans import streams as PS
 from newsmill.plans import tables as PT
 from tests.conftest import data_dir
@@ -44,6 +45,7 @@ for _module in (PF, PH):
 
 
 
+REFERENCE["feed_sentiment_trend"] = (PP.feed_sentiment_trend, PF.INGESTED_SENTIMENT_TREND_SQL)
 REFERENCE["scored_table_load"] = (PT.scored_table_load, PH.SCORED_TABLE_SQL)
 REFERENCE["scored_table_upsert"] = (PT.scored_table_upsert, PH.SCORED_TABLE_UPSERT_SQL)
 REFERENCE["headline_scoring_stream"] = (PS.headline_scoring_stream, PH.SCORED_TABLE_SQL)
