@@ -40,3 +40,18 @@ def test_results_survive_repartitioning(spark):
     for n in (1, 3, 17):
         again = sorted(C.comments_per_title(C.comment_records(lines.repartition(n))).collect())
         assert again == base
+
+
+def test_text_and_day_outputs_ignore_session_time_zone(spark):
+    from newsmill.plans import feed as PF
+
+    folder = data_dir("sf0.01")
+    queries = [PF.feed_ingest_articles, PH.daily_sentiment_trend, PF.latest_per_poll]
+    before = [sorted(map(tuple, q(spark, folder).drop("fetched_at").collect()), key=repr) for q in queries]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(tuple, q(spark, folder).drop("fetched_at").collect()), key=repr) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
