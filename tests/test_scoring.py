@@ -113,3 +113,24 @@ def test_lexicon_literal_is_folded(spark):
     plan = SC.score(df, lex)._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" not in plan
     assert "BatchEvalPython" not in SC.score(df, lex)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_generated_titles_match_reference(spark):
+    import random
+
+    # Made-up headlines drawn from the toy lexicon's terms, connectives, capitals and punctuation.
+    rng = random.Random(11)
+    vocab = [t for t, _, _ in TOY_LEXICON] + ["but", "BUT", "news", "Team", "x1", "", "!", "?", "...", "'quoted'"]
+    titles = []
+    for _ in range(600):
+        words = []
+        for _ in range(rng.randint(0, 12)):
+            w = rng.choice(vocab)
+            w = w.upper() if rng.random() < 0.2 else w
+            words.append(w + rng.choice(["", "", "", "!", "?", ",", "!!"]))
+        titles.append(rng.choice([" ", "  ", "　"]).join(words))
+    lex_df = spark.createDataFrame(TOY_LEXICON, "term string, kind string, weight double")
+    lex = {t: (k, w) for t, k, w in TOY_LEXICON}
+    df = spark.createDataFrame(list(enumerate(titles)), "i int, title string")
+    out = SC.score(df, lex_df).select("title", "sentiment_score", "sentiment").collect()
+    assert not _check([tuple(r) for r in out], lex)
