@@ -145,3 +145,21 @@ def test_story_sentiment_totals(spark):
     for r in rows:
         assert r["positive"] + r["negative"] + r["neutral"] == r["ingested"] <= r["story_size"]
         assert (r["avg_score"] is None) == (r["ingested"] == 0)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_folder):
+    # Made-up scored rows: 200 ids, then one id sent again with a later broker time.
+    from datetime import datetime
+
+    cols = "id string, title string, text string, source string, timestamp string, sentiment string, sentiment_score double, broker_time timestamp, partition int, offset long"
+    rows = [(f"https://u.example/{i}", "t", None, "s", "2026-03-02T10:00:00", "neutral", 0.0, datetime(2026, 3, 2), 0, i) for i in range(200)]
+    table = PT.UpsertTable(spark, "upsert_buckets_case", os.path.join(tmp_folder, "u"), buckets=16)
+    table.merge(spark.createDataFrame(rows, cols))
+    before = set(spark.read.table("upsert_buckets_case").inputFiles())
+    update = [("https://u.example/7", "edited", None, "s", "2026-03-02T11:00:00", "neutral", 0.0, datetime(2026, 3, 3), 0, 500)]
+    table.merge(spark.createDataFrame(update, cols))
+    after = set(spark.read.table("upsert_buckets_case").inputFiles())
+    assert len({os.path.dirname(f) for f in after - before}) == 1
+    assert len({os.path.dirname(f) for f in before - after}) == 1
+    current = {r["id"]: r["title"] for r in table.current().collect()}
+    assert len(current) == 200 and current["https://u.example/7"] == "edited"
