@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.functions.text import WS_CLASS
+from newsmill.functions.text import ASCII_PUNCTUATION, WS_CLASS
 
 # Heuristic constants of the method, as published.
 CAPS_INCREMENT = 0.733          # all-caps word in mixed-case text
@@ -44,7 +44,8 @@ MAX_LITERAL_TERMS = 100_000
 
 LEXICON_ENTRY = "struct<kind:string,weight:double>"
 
-_PUNCT = r"""!"#$%&'()*+,\-./:;<=>?@\[\\\]\^_`{|}~"""
+# The ASCII punctuation set, escaped for use inside a regular-expression character class.
+_PUNCT = "".join("\\" + ch if ch in "\\[]^-" else ch for ch in ASCII_PUNCTUATION)
 
 
 def _col(c: Column | str) -> Column:

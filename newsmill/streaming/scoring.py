@@ -60,7 +60,13 @@ def fanout_plans(
         ),
     ]
     if preview:
-        plans.append(Plan(scored.writeStream.format("console").option("truncate", False).outputMode("append"), "preview"))
+        preview_writer = (
+            scored.writeStream.format("console")
+            .option("truncate", False)
+            .option("checkpointLocation", os.path.join(checkpoint_root, "preview"))
+            .outputMode("append")
+        )
+        plans.append(Plan(preview_writer, "preview"))
     return plans
 
 
