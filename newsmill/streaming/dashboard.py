@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsmill.operators import summaries as SU
 from newsmill.sources.schemas import SCORED_ARTICLE
 from newsmill.streaming import queries as Q
-from newsmill.streaming.sinks import Plan, run_in_order, run_together
+from newsmill.streaming.sinks import StreamingJob, run_in_order, run_together
 
 RECENT_SHOWN = 20
 
@@ -23,7 +23,7 @@ def decode_scored(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", body.alias("m")).select("partition", "offset", "m.*")
 
 
-def dashboard_plans(messages: DataFrame, out_root: str, checkpoint_root: str, shown: int = RECENT_SHOWN) -> list[Plan]:
+def dashboard_plans(messages: DataFrame, out_root: str, checkpoint_root: str, shown: int = RECENT_SHOWN) -> list[StreamingJob]:
     scored = decode_scored(messages)
     return [
         Q.label_counts_plan(scored, os.path.join(out_root, "labels"), os.path.join(checkpoint_root, "labels")),

@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsmill.operators import feed as FD
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import Plan, run_in_order, run_together
+from newsmill.streaming.sinks import StreamingJob, run_in_order, run_together
 
 CANDIDATE_SCHEMA = (
     "key string, fetched_at timestamp, poll_id long, position int, "
@@ -77,13 +77,13 @@ def error_stream(responses: DataFrame) -> DataFrame:
     return FD.error_responses(responses)
 
 
-def ingest_plans(responses: DataFrame, raw_topic: Topic, errors_path: str, checkpoint_root: str) -> list[Plan]:
+def ingest_plans(responses: DataFrame, raw_topic: Topic, errors_path: str, checkpoint_root: str) -> list[StreamingJob]:
     articles = ingest_stream(responses)
-    publish = Plan(
+    publish = StreamingJob(
         raw_topic.stream_writer(FD.raw_messages(articles), os.path.join(checkpoint_root, "publish")),
         "ingest_publish",
     )
-    report = Plan(
+    report = StreamingJob(
         error_stream(responses)
         .writeStream.format("parquet")
         .outputMode("append")

@@ -1,6 +1,6 @@
 """Continuous versions of the headline and comment reports.
 
-Each builder returns a ``Plan`` whose sink is idempotent per micro-batch, so a restart from the
+Each builder returns a ``StreamingJob`` whose sink is idempotent per micro-batch, so a restart from the
 checkpoint neither loses nor double counts:
 
 * complete-mode aggregates (trend, label totals) write the whole result as a snapshot per batch;
@@ -22,7 +22,7 @@ from newsmill.operators import scoring as SC
 from newsmill.operators import summaries as SU
 from newsmill.operators import trends as TR
 from newsmill.operators.common import top_k
-from newsmill.streaming.sinks import BATCH_COL, Plan, SnapshotSink, batch_folder, latest_batch_id
+from newsmill.streaming.sinks import BATCH_COL, StreamingJob, SnapshotSink, batch_folder, latest_batch_id
 
 WATERMARK_DELAY = "10 minutes"
 
@@ -31,14 +31,14 @@ def scored(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     return SC.score(M.articles(raw), lexicon)
 
 
-def trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str) -> Plan:
+def trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str) -> StreamingJob:
     """The complete sliding trend after every micro-batch, no watermark: late rows always count."""
     agg = TR.sentiment_trend(scored(raw, lexicon))
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return Plan(writer.foreachBatch(SnapshotSink(out)), "sentiment_trend_stream")
+    return StreamingJob(writer.foreachBatch(SnapshotSink(out)), "sentiment_trend_stream")
 
 
-def watermarked_trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str, delay: str = WATERMARK_DELAY) -> Plan:
+def watermarked_trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str, delay: str = WATERMARK_DELAY) -> StreamingJob:
     """The sliding trend with a lateness bound: a window is emitted once, when the watermark
     (latest event time minus ``delay``) passes its end, and its state is dropped; rows later
     than the bound are ignored."""
@@ -53,7 +53,7 @@ def watermarked_trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoin
         .option("path", out)
         .option("checkpointLocation", checkpoint)
     )
-    return Plan(writer, "sentiment_trend_watermarked")
+    return StreamingJob(writer, "sentiment_trend_watermarked")
 
 
 def _three_labels(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -63,19 +63,19 @@ def _three_labels(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str) -> Plan:
+def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str) -> StreamingJob:
     """All-time count per label, all three labels present, refreshed every micro-batch."""
     label = F.coalesce(F.col("sentiment"), F.lit("neutral"))
     agg = scored_rows.groupBy(label.alias("sentiment")).agg(F.count(F.lit(1)).alias("article_count"))
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return Plan(writer.foreachBatch(SnapshotSink(out, _three_labels)), "running_label_counts")
+    return StreamingJob(writer.foreachBatch(SnapshotSink(out, _three_labels)), "running_label_counts")
 
 
-def word_counts_plan(words: DataFrame, out: str, checkpoint: str, name: str) -> Plan:
+def word_counts_plan(words: DataFrame, out: str, checkpoint: str, name: str) -> StreamingJob:
     """Running word counts in update mode: each batch writes only the words it changed."""
     agg = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return Plan(writer.foreachBatch(SnapshotSink(out)), name)
+    return StreamingJob(writer.foreachBatch(SnapshotSink(out)), name)
 
 
 def comment_word_stream(lines: DataFrame) -> DataFrame:
@@ -106,10 +106,10 @@ class RecentBuffer:
         ranked.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
 
-def recent_plan(scored_rows: DataFrame, out: str, checkpoint: str, keep: int = 50) -> Plan:
+def recent_plan(scored_rows: DataFrame, out: str, checkpoint: str, keep: int = 50) -> StreamingJob:
     cols = ["partition", "offset", "id", "title", "text", "source", "timestamp", "sentiment", "sentiment_score"]
     writer = scored_rows.select(*cols).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return Plan(writer.foreachBatch(RecentBuffer(out, keep)), "running_recent_buffer")
+    return StreamingJob(writer.foreachBatch(RecentBuffer(out, keep)), "running_recent_buffer")
 
 
 class CountingWriter:
@@ -135,9 +135,9 @@ class CountingWriter:
         ).parquet(batch_folder(self.report, batch_id))
 
 
-def counting_plan(rows: DataFrame, out: str, report: str, checkpoint: str) -> Plan:
+def counting_plan(rows: DataFrame, out: str, report: str, checkpoint: str) -> StreamingJob:
     writer = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return Plan(writer.foreachBatch(CountingWriter(out, report)), "rows_per_batch")
+    return StreamingJob(writer.foreachBatch(CountingWriter(out, report)), "rows_per_batch")
 
 
 def read_report(spark: SparkSession, report: str) -> DataFrame:

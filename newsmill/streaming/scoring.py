@@ -18,7 +18,7 @@ from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
 from newsmill.sources.schemas import SCORED_TABLE_DDL
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import Plan, SnapshotSink, ensure_folder, run_in_order, run_together
+from newsmill.streaming.sinks import StreamingJob, SnapshotSink, ensure_folder, run_in_order, run_together
 
 
 def ensure_scored_table(spark: SparkSession, table: str, location: str) -> None:
@@ -32,26 +32,26 @@ def scored_stream(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     return SC.score(M.articles(raw), lexicon)
 
 
-def table_plan(raw: DataFrame, lexicon: Lexicon, table: str, checkpoint: str) -> Plan:
+def table_plan(raw: DataFrame, lexicon: Lexicon, table: str, checkpoint: str) -> StreamingJob:
     """Append scored rows to the table through the exactly-once file sink; an empty micro-batch
     adds no file."""
     rows = SC.to_scored_table(scored_stream(raw, lexicon))
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return Plan(writer, "scored_table", table=table)
+    return StreamingJob(writer, "scored_table", table=table)
 
 
 def fanout_plans(
     spark: SparkSession, table: str, scored_topic: Topic, trend_path: str, checkpoint_root: str, preview: bool = False
-) -> list[Plan]:
+) -> list[StreamingJob]:
     """Queries that stream from the scored table: JSON messages to the scored topic, the complete
     sliding trend after every micro-batch, and a console preview."""
     scored = SC.from_scored_table(spark.readStream.table(table))
     plans = [
-        Plan(
+        StreamingJob(
             scored_topic.stream_writer(SC.scored_messages(scored, keep=()), os.path.join(checkpoint_root, "topic")),
             "scored_topic",
         ),
-        Plan(
+        StreamingJob(
             TR.sentiment_trend(scored)
             .writeStream.outputMode("complete")
             .option("checkpointLocation", os.path.join(checkpoint_root, "trend"))
@@ -66,7 +66,7 @@ def fanout_plans(
             .option("checkpointLocation", os.path.join(checkpoint_root, "preview"))
             .outputMode("append")
         )
-        plans.append(Plan(preview_writer, "preview"))
+        plans.append(StreamingJob(preview_writer, "preview"))
     return plans
 
 

@@ -81,7 +81,7 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-class Plan:
+class StreamingJob:
     """A streaming query ready to start: a configured writer and how to start it (``start()`` by
     default, ``toTable(name)`` for a catalog table)."""
 
@@ -95,20 +95,20 @@ class Plan:
         return w.toTable(self.table) if self.table else w.start()
 
 
-def run_once(plan: Plan) -> StreamingQuery:
+def run_once(plan: StreamingJob) -> StreamingQuery:
     """Process everything available now, then stop; a failure is raised, never swallowed."""
     q = plan.start({"availableNow": True})
     q.awaitTermination()
     return q
 
 
-def run_in_order(plans: Iterable[Plan]) -> None:
+def run_in_order(plans: Iterable[StreamingJob]) -> None:
     """Drain queries one after another: each later query reads what the earlier ones wrote."""
     for p in plans:
         run_once(p)
 
 
-def run_together(spark: SparkSession, plans: Iterable[Plan], processing_time: str = "10 seconds") -> None:
+def run_together(spark: SparkSession, plans: Iterable[StreamingJob], processing_time: str = "10 seconds") -> None:
     """Start every query and block; when any query stops with an error, stop the others and
     raise, so one failed sink stops the whole job."""
     queries = [p.start({"processingTime": processing_time}) for p in plans]

@@ -1,4 +1,4 @@
-"""Plan properties: scoring stays in the JVM, top-k never sorts globally, filters and column
+"""StreamingJob properties: scoring stays in the JVM, top-k never sorts globally, filters and column
 pruning reach the scan, and results do not depend on how the input is partitioned."""
 
 from __future__ import annotations
