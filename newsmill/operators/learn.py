@@ -48,7 +48,7 @@ class RatingClassifier:
     model: PipelineModel
 
     @staticmethod
-    def fit(train: DataFrame, reg: float = 0.01, max_iter: int = 30) -> RatingClassifier:
+    def fit(train: DataFrame, reg: float = 0.01, max_iter: int = 20) -> RatingClassifier:
         data = train.withColumn("label", (F.col("rating") + 1).cast("double"))
         pipeline = Pipeline(
             stages=[
