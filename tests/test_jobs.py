@@ -43,3 +43,31 @@ def test_ingest_job_over_landed_json(spark, tmp_folder):
     ingest_job.main(args)
     got = sorted(map(tuple, published_articles(Topic("news-raw", path=out).read(spark)).collect()))
     assert got == sorted(map(tuple, PF.feed_ingest_articles(spark, folder).collect()))
+
+
+def test_most_commented_job_writes_one_record(spark, tmp_folder):
+    folder = data_dir("sf0.01")
+    lines = spark.read.parquet(os.path.join(folder, "comment_lines.parquet")).orderBy("file_name", "line_no")
+    exports = os.path.join(tmp_folder, "exports")
+    os.makedirs(exports)
+    for name in [r["file_name"] for r in lines.select("file_name").distinct().collect()]:
+        rows = lines.where(lines.file_name == name).select("line").collect()
+        with open(os.path.join(exports, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(x["line"] for x in rows) + "\n")
+    out = os.path.join(tmp_folder, "out")
+    comment_job.main(["most_commented", "--input", exports, "--output", out, "--checkpoint", os.path.join(tmp_folder, "ck")])
+    records = [r["value"].split("\t") for r in spark.read.text(out).collect()]
+    top = PC.most_commented_title(spark, folder).first()
+    assert [(json.loads(k), json.loads(v)) for k, v in records] == [
+        ("Top_Commented_Trailer", {"video_title": top["video_title"], "comment_count": top["comment_count"]})
+    ]
+
+
+def test_kafka_records_carry_key_and_value_only(spark):
+    values = spark.createDataFrame([("a", '{"id": "x"}', 0, 5)], "key string, value string, partition int, offset long")
+    kafka = Topic("news-raw", kind="kafka", options={"kafka.bootstrap.servers": "broker:9092"}).records(values)
+    assert kafka.columns == ["key", "value"]
+    assert [f.dataType.simpleString() for f in kafka.schema.fields] == ["binary", "binary"]
+    folder = Topic("news-raw", path="unused").records(values)
+    assert folder.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
+    assert folder.select("partition", "offset").first() == (0, 5)
