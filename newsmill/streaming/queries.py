@@ -22,9 +22,11 @@ from newsmill.operators import scoring as SC
 from newsmill.operators import summaries as SU
 from newsmill.operators import trends as TR
 from newsmill.operators.common import top_k
-from newsmill.streaming.sinks import BATCH_COL, StreamingJob, SnapshotSink, batch_folder, latest_batch_id
+from newsmill.streaming.sinks import BATCH_COL, Retention, SnapshotSink, StreamingJob, batch_folder, latest_batch_id
 
 WATERMARK_DELAY = "10 minutes"
+# Complete-result snapshots kept per run; older ones written by the same run are removed.
+SNAPSHOTS_KEPT = 10
 
 
 def scored(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -35,7 +37,7 @@ def trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str) -> S
     """The complete sliding trend after every micro-batch, no watermark: late rows always count."""
     agg = TR.sentiment_trend(scored(raw, lexicon))
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer.foreachBatch(SnapshotSink(out)), "sentiment_trend_stream")
+    return StreamingJob(writer.foreachBatch(SnapshotSink(out, retain=SNAPSHOTS_KEPT)), "sentiment_trend_stream")
 
 
 def watermarked_trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str, delay: str = WATERMARK_DELAY) -> StreamingJob:
@@ -68,7 +70,9 @@ def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str) -> Stre
     label = F.coalesce(F.col("sentiment"), F.lit("neutral"))
     agg = scored_rows.groupBy(label.alias("sentiment")).agg(F.count(F.lit(1)).alias("article_count"))
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer.foreachBatch(SnapshotSink(out, _three_labels)), "running_label_counts")
+    return StreamingJob(
+        writer.foreachBatch(SnapshotSink(out, _three_labels, retain=SNAPSHOTS_KEPT)), "running_label_counts"
+    )
 
 
 def word_counts_plan(words: DataFrame, out: str, checkpoint: str, name: str) -> StreamingJob:
@@ -89,21 +93,29 @@ def headline_word_stream(raw: DataFrame) -> DataFrame:
 class RecentBuffer:
     """``foreachBatch`` sink keeping the ``keep`` most recent scored rows: the previous snapshot
     and the batch are each cut to ``keep`` rows by a per-task top-k, merged, and written as the
-    snapshot of this batch id."""
+    snapshot of this batch id. The previous batch id is remembered between batches; the folder
+    is listed only after a restart."""
 
-    def __init__(self, path: str, keep: int = 50):
+    def __init__(self, path: str, keep: int = 50, retain: int | None = SNAPSHOTS_KEPT):
         self.path = path
         self.keep = keep
+        self.last: int | None = None
+        self.retention = Retention(retain)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn("event_time", SU.event_time())
-        prev_id = latest_batch_id(spark, self.path, before=batch_id)
+        prev_id = self.last if self.last is not None and self.last < batch_id else None
+        if prev_id is None:
+            prev_id = latest_batch_id(spark, self.path, before=batch_id)
         if prev_id is not None:
             prev = spark.read.parquet(batch_folder(self.path, prev_id)).drop("rank")
             rows = rows.unionByName(prev.select(*rows.columns))
         ranked = top_k(rows, self.keep, SU.recent_order())
-        ranked.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+        target = batch_folder(self.path, batch_id)
+        ranked.write.mode("overwrite").parquet(target)
+        self.last = batch_id
+        self.retention.wrote(spark, target)
 
 
 def recent_plan(scored_rows: DataFrame, out: str, checkpoint: str, keep: int = 50) -> StreamingJob:

@@ -22,20 +22,50 @@ def batch_folder(path: str, batch_id: int) -> str:
     return os.path.join(path, f"{BATCH_COL}={batch_id}")
 
 
+class Retention:
+    """Keeps the newest ``keep`` snapshot folders written by this sink in this run and removes
+    older ones it wrote itself; folders from earlier runs are never touched. ``keep=None`` keeps
+    everything (change logs, whose folders are all needed)."""
+
+    def __init__(self, keep: int | None):
+        self.keep = keep
+        self.written: list[str] = []
+
+    def wrote(self, spark: SparkSession, path: str) -> None:
+        if self.keep is None:
+            return
+        if path not in self.written:
+            self.written.append(path)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            fs, hpath = _fs_path(spark, old)
+            fs.delete(hpath, True)
+
+
 class SnapshotSink:
     """Writes ``shape(batch_df, batch_id)`` as the snapshot of ``batch_id``; with ``skip_empty``
-    an empty result writes nothing."""
-
-    def __init__(self, path: str, shape: Callable[[DataFrame, int], DataFrame] | None = None, skip_empty: bool = False):
+    an empty result writes nothing. ``retain`` bounds how many of this run's snapshots stay
+    (None: all, as a change log needs)."""
+
+    def __init__(
+        self,
+        path: str,
+        shape: Callable[[DataFrame, int], DataFrame] | None = None,
+        skip_empty: bool = False,
+        retain: int | None = None,
+    ):
         self.path = path
         self.shape = shape
         self.skip_empty = skip_empty
+        self.retention = Retention(retain)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         out = self.shape(batch_df, batch_id) if self.shape else batch_df
         if self.skip_empty and out.isEmpty():
             return
-        out.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+        target = batch_folder(self.path, batch_id)
+        out.write.mode("overwrite").parquet(target)
+        self.retention.wrote(batch_df.sparkSession, target)
 
 
 def snapshots(spark: SparkSession, path: str) -> DataFrame:

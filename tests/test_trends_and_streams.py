@@ -167,3 +167,16 @@ def test_ingest_stream_first_copy_wins_across_batches(spark):
     stream = spark.readStream.schema(FEED_RESPONSE).parquet(land + "/*/*.parquet")
     run_ingest_job(spark, stream, topic, os.path.join(run, "errors"), os.path.join(run, "ck"), once=True)
     assert topic.read(spark).count() == 2
+
+
+def test_snapshot_retention_keeps_recent_folders_of_this_run(spark):
+    from newsmill.streaming.sinks import SnapshotSink
+
+    out = tempfile.mkdtemp(prefix="retain-")
+    # A folder from an earlier run must survive.
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(out, "batch_id=0"))
+    sink = SnapshotSink(out, retain=2)
+    for b in range(1, 6):
+        sink(spark.createDataFrame([(b,)], "x int"), b)
+    assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=4", "batch_id=5"]
+    assert latest_snapshot(spark, out).first()["x"] == 5
