@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.llm.language import identify_language, learn_languages
 from newsmill.llm.lines import drop_repeated_lines
+from newsmill.llm.quality import learn_quality, score_quality
 from newsmill.llm.simhash import near_duplicates
 from newsmill.llm.tables import read
+from newsmill.llm.tokens import count_tokens
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +24,29 @@ def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     kept = drop_repeated_lines(read(spark, folder, "documents"), min_chars=10)
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
+
+
+def fold(id_col: str, folds: int) -> Column:
+    """The fold of a row by the CRC-32 of its identifier as text."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score; labels of fold 1 of 3 are held out from learning."""
+    docs, labels = read(spark, folder, "documents"), read(spark, folder, "labels")
+    model = learn_quality(docs, labels.where(fold("doc_id", 3) != 1))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    return count_tokens(read(spark, folder, "documents"), limit=2048).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language; labelled documents of fold 0 of 5 are held out from learning."""
+    docs = read(spark, folder, "documents")
+    model = learn_languages(docs.where(fold("doc_id", 5) != 0), "text", "lang")
+    found = identify_language(docs, model)
+    return found.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
