@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsmill.llm.language import identify_language, learn_languages
 from newsmill.llm.lines import drop_repeated_lines
+from newsmill.llm.mixing import mix_sources, word_count
 from newsmill.llm.quality import learn_quality, score_quality
 from newsmill.llm.simhash import near_duplicates
-from newsmill.llm.tables import read
+from newsmill.llm.tables import landed, read
 from newsmill.llm.tokens import count_tokens
+from newsmill.llm.urls import bad_page, judge_urls
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +52,32 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(docs.where(fold("doc_id", 5) != 0), "text", "lang")
     found = identify_language(docs, model)
     return found.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's part in a mix whose sources, in order of their names, weigh 1, 2, 3, 1, 2, 3 ..."""
+    docs = landed(read(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size")), "sizes")
+    mixed = mix_sources(docs, cyclic_weights(docs), "size")
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def cyclic_weights(docs: DataFrame) -> DataFrame:
+    """Weights 1, 2, 3, repeating, for the sources of ``docs`` by code point, null last."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    return docs.select("source").distinct().withColumn("weight", (place - 1) % 3 + 1)
+
+
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the URL rule that fits it, and whether to keep it. Outcomes that teach a
+    host's reputation come from the pages' own visible text."""
+    pages = read(spark, folder, "pages")
+    judged = judge_urls(pages, URL_RULES, bad_page("html"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
