@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsmill.llm.contamination import benchmark_matches
 from newsmill.llm.language import identify_language, learn_languages
 from newsmill.llm.lines import drop_repeated_lines
 from newsmill.llm.mixing import mix_sources, word_count
+from newsmill.llm.personal import pseudonymise_documents
 from newsmill.llm.quality import learn_quality, score_quality
 from newsmill.llm.simhash import near_duplicates
 from newsmill.llm.tables import landed, read
@@ -81,3 +83,15 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read(spark, folder, "pages")
     judged = judge_urls(pages, URL_RULES, bad_page("html"))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and the similarity of the passage."""
+    docs, items = read(spark, folder, "documents"), read(spark, folder, "benchmark")
+    found = docs.select("doc_id", F.explode(benchmark_matches("text", items)).alias("match"))
+    return found.select("doc_id", F.col("match.item").alias("item_id"), "match.similarity", "match.start")
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace-this-key") -> DataFrame:
+    """Every document with pseudonyms in place of personal data. Pass a secret ``key`` of your own."""
+    return pseudonymise_documents(read(spark, folder, "documents").select("doc_id", "text"), key)
