@@ -21,13 +21,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.llm.tables import summed
 from newsmill.llm.text import blocks
 
 ROWS = 8_192
 WIDTH = 48
 SPARSE = 4
 REACH = 2
-SLICES = 8
 HELD_TOKENS = 500_000
 UPPER, NUMBER, AGAIN, RESERVED = 0, 1, 2, 3
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -65,18 +65,17 @@ def index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return places, np.tile(np.where(np.arange(SPARSE) % 2, -1, 1), (ROWS, 1))
 
 
-def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The task's sums of neighbours' index vectors, as ``SLICES`` rows ``(slice, sums)``."""
+def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The task's sums of the index vectors of every token's neighbours."""
     places, signs = index_vectors()
     sums, tokens = np.zeros(ROWS * WIDTH, np.int64), TokenRows()
 
     def add(rows: np.ndarray) -> None:
         for step in range(1, REACH + 1):
             for word, near in ((rows[:-step], rows[step:]), (rows[step:], rows[:-step])):
-                for k in range(0, SPARSE, 2):
-                    for one in (k, k + 1):
-                        cells = np.bincount(word * WIDTH + places[near, one], minlength=len(sums))
-                        np.add(sums, cells * signs[0, one], out=sums)
+                for one in range(SPARSE):
+                    cells = np.bincount(word * WIDTH + places[near, one], minlength=len(sums))
+                    np.add(sums, cells * signs[0, one], out=sums)
 
     held, n = [], 0
     for batch in batches:
@@ -89,30 +88,15 @@ def _neighbour_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     held, n = [], 0
     if held:
         add(np.concatenate(held))
-    parts = [x.tobytes() for x in np.split(sums, SLICES)]
-    yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts)], ["slice", "sums"])
-
-
-def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
-            total[part] = total.get(part, 0) + np.frombuffer(sums.as_py(), np.int64)
-    columns = [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())]
-    yield pa.RecordBatch.from_arrays(columns, ["slice", "sums"])
+    yield sums
 
 
 def learn_word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """One unit vector per token row, from the neighbours of every token of every document. Null texts
     add nothing; without any text the vectors are the tokens' own index vectors."""
-    kind = "slice int, sums binary"
-    parts = docs.select(F.col(text_col).cast("binary")).mapInArrow(_neighbour_sums, kind)
-    # The table has a fixed size (ROWS x WIDTH), so its few slices may go to the driver.
-    slices = parts.repartition(SLICES, "slice").mapInArrow(_added, kind).collect()
-    sums = np.zeros((SLICES, ROWS * WIDTH // SLICES))
-    for row in slices:
-        sums[row["slice"]] += np.frombuffer(row["sums"], np.int64)
-    context = sums.reshape(ROWS, WIDTH)
+    # The table has a fixed size, so it may go to the driver.
+    sums = summed(docs.select(F.col(text_col).cast("binary")), _neighbour_sums, ROWS * WIDTH)
+    context = sums.reshape(ROWS, WIDTH).astype(float)
     context /= np.maximum(np.linalg.norm(context, axis=1, keepdims=True), 1)
     places, signs = index_vectors()
     own = np.zeros_like(context)

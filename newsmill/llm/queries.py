@@ -11,6 +11,7 @@ from newsmill.llm.lines import drop_repeated_lines
 from newsmill.llm.mixing import mix_sources, word_count
 from newsmill.llm.personal import pseudonymise_documents
 from newsmill.llm.quality import learn_quality, score_quality
+from newsmill.llm.search import build_index, search
 from newsmill.llm.simhash import near_duplicates
 from newsmill.llm.tables import landed, read
 from newsmill.llm.tokens import count_tokens
@@ -95,3 +96,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace-this-key") -> DataFrame:
     """Every document with pseudonyms in place of personal data. Pass a secret ``key`` of your own."""
     return pseudonymise_documents(read(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def related_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document whose identifier is divisible by 100, the ten documents that answer its whole text
+    best, itself included."""
+    docs = read(spark, folder, "documents")
+    return search(build_index(docs), docs.where(F.col("doc_id") % 100 == 0), k=10)

@@ -1,7 +1,11 @@
-"""Landing of intermediate tables in the folder all executors share."""
+"""Landing of intermediate tables in the folder all executors share, and sums of arrays over tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from newsmill.session import run_folder
@@ -19,3 +23,32 @@ def landed(df: DataFrame, job: str) -> DataFrame:
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
+
+
+SLICES = 8
+
+
+def summed(df: DataFrame, of_task: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], size: int) -> np.ndarray:
+    """The sum over all tasks of the integer array of length ``size`` that ``of_task`` yields for the task's
+    rows. Slices of the arrays are added up by tasks; only the total, whose size is given, reaches the
+    driver."""
+    kind = "slice int, sums binary"
+    names = ["slice", "sums"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in of_task(batches):
+            parts = [x.astype(np.int64).tobytes() for x in np.array_split(whole, SLICES)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts)], names)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, sums in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[part] = total.get(part, 0) + np.frombuffer(sums.as_py(), np.int64)
+        columns = [pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+    slices = np.array_split(np.zeros(size, np.int64), SLICES)
+    for row in df.mapInArrow(cut, kind).repartition(SLICES, "slice").mapInArrow(add, kind).collect():
+        slices[row["slice"]] = slices[row["slice"]] + np.frombuffer(row["sums"], np.int64)
+    return np.concatenate(slices)
