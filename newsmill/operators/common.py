@@ -44,16 +44,3 @@ def half_even_ratio(numerator: Column, denominator: Column, digits: int = 4) ->
     rounded = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
     signed = F.when(numerator < 0, -rounded).otherwise(rounded)
     return signed.cast("double") / F.lit(float(scale))
-
-
-# Largest row count a join side may have to be broadcast after its size has been measured.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it provably holds at most ``max_rows`` rows; otherwise
-    ``df`` unchanged, so the join falls back to a shuffle join. The side is cached so the size
-    check and the join read it once."""
-    cached = df.cache()
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmill.functions.text import utf8_text
-from newsmill.operators.common import broadcast_if_small
 from newsmill.sources.schemas import RAW_ARTICLE
 
 ARTICLE_FIELDS = [f.name for f in RAW_ARTICLE.fields]
@@ -24,19 +23,21 @@ def decode_messages(
     article fields. A value that is not a single JSON object yields five nulls but keeps its row.
     Field names match exactly; extra fields are ignored; \\u escapes are decoded.
 
-    Each value is parsed once: the parsed struct is its own projection, and a value that is
-    malformed or not an object lands in the corrupt-record field instead. The JSON reader
-    accepts text after a complete object, so the closing brace must end the value."""
+    The JSON reader stops after the first complete object. The value is therefore parsed as a member of
+    an outer object whose last member must be reached, and must also be the only element of an array:
+    nothing but one JSON object passes both. Single quotes and ``NaN`` are not JSON."""
     raw = utf8_text("value")
     if broker_time:
         keep = (*keep, "broker_time")
         messages = messages.withColumnRenamed("timestamp", "broker_time")
-    schema = T.StructType(RAW_ARTICLE.fields + [T.StructField(CORRUPT, T.StringType())])
+    schema = T.StructType([T.StructField("value", RAW_ARTICLE), T.StructField("end", T.IntegerType()), T.StructField(CORRUPT, T.StringType())])
+    strict = {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     decoded = messages.select(*keep, raw.alias("raw")).withColumn(
-        "_json", F.from_json(F.col("raw"), schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+        "_json", F.from_json(F.concat(F.lit('{"value":'), "raw", F.lit(',"end":1}')), schema, strict)
     )
-    j = F.col("_json")
-    is_object = j.isNotNull() & j.getField(CORRUPT).isNull() & F.col("raw").rlike(r"\}[ \t\n\r]*$")
+    j = F.col("_json.value")
+    alone = F.json_array_length(F.concat(F.lit("["), "raw", F.lit("]"))) == 1
+    is_object = j.isNotNull() & (F.col("_json.end") == 1) & F.col(f"_json.{CORRUPT}").isNull() & alone
     decoded = decoded.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
     fields = [F.when(F.col("is_object"), j.getField(n)).alias(n) for n in ARTICLE_FIELDS]
     return decoded.select(*keep, "raw", "is_object", *fields)
@@ -64,14 +65,12 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Values delivered more than once, byte for byte, with their first (partition, offset).
 
     Two passes keep the shuffle small when duplicates are rare: first only 64-bit value hashes
-    are counted (a few bytes per message cross the network); the repeated hashes are broadcast
-    when their measured count is small (else joined by shuffle) to pick the candidate messages;
-    only those are grouped on their exact bytes, so hash collisions never merge values."""
+    are counted (a few bytes per message cross the network); the repeated hashes pick the candidate
+    messages; only those are grouped on their exact bytes, so hash collisions never merge values."""
     hashed = messages.where(F.col("value").isNotNull()).select(
         F.xxhash64("value").alias("h"), "value", "partition", "offset", "timestamp"
     )
     repeated = hashed.groupBy("h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("h")
-    repeated = broadcast_if_small(repeated)
     candidates = hashed.join(repeated, "h", "left_semi")
     grouped = candidates.groupBy("h", "value").agg(
         F.count(F.lit(1)).alias("copies"),

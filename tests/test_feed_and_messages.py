@@ -161,3 +161,31 @@ def test_row_local_paging_equals_window_paging(spark):
     by_array = FD.paged_rows(FD.ok_responses(responses)).select(*cols)
     by_window = FD.latest_per_poll(FD.select_articles(FD.flatten_articles(FD.ok_responses(responses)))).select(*cols)
     assert sorted(map(tuple, by_array.collect()), key=repr) == sorted(map(tuple, by_window.collect()), key=repr)
+
+
+# Made-up message values: several JSON readers take the first four for the object they start with.
+NOT_ONE_OBJECT = [
+    '{"id":"a"}{"id":"b"}',
+    "{'id':'a'}",
+    '{"id":"a"} junk }',
+    '{"id":"a","title":NaN}',
+    '{"id":"a"},"value":{"id":"b"}',
+    '{"id":"a"},{"id":"b"}',
+    '{"id":"a"}],"x":[{"id":"b"}',
+    '[{"id":"a"}]',
+    '"id"',
+    "null",
+    "",
+    "{",
+    None,
+]
+
+
+def test_only_a_single_json_object_is_decoded(spark):
+    values = [*NOT_ONE_OBJECT, "{}", ' {"id":"a","more":[{"x":1}]}\n']
+    rows = [(0, i, None if v is None else v.encode(), None) for i, v in enumerate(values)]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp")
+    found = {r["offset"]: (r["is_object"], r["id"]) for r in M.decode_messages(messages).collect()}
+    assert [found[i] for i in range(len(values))] == [(False, None)] * len(NOT_ONE_OBJECT) + [(True, None), (True, "a")]
+    reasons = {r["offset"]: r["reason"] for r in M.undecodable(messages).collect()}
+    assert all(reasons[i] == "not_json" for i in range(len(NOT_ONE_OBJECT)))
