@@ -1,15 +1,9 @@
 """Story clusters: URLs linked through identical cleaned titles, transitively.
 
-The URL-title pairs form a bipartite graph; stories are its connected components, labelled by
-their smallest URL. Components are found by iterative min-label propagation with pointer
-jumping (label(u) <- label(label(u))), which needs a logarithmic number of rounds on long
-chains of edited headlines:
-
-* labels move URL -> title -> URL through two grouped ``min`` aggregations (map-side partial
-  aggregation, so a title shared by a huge number of URLs is never a hot reducer);
-* no URL-URL pairs are ever built, so a popular title costs its degree, not its degree squared;
-* every round's labels are checkpointed to the shared checkpoint folder, which cuts lineage
-  and lets a lost executor recompute one round instead of the whole history.
+The URL-title pairs form a bipartite graph; stories are its connected components, labelled by their
+smallest URL. Every URL of a title is linked to the title's smallest URL, so a title shared by very many
+URLs gives one link per URL and no URL-URL pairs. ``newsmill.operators.components`` joins the links in a
+logarithmic number of rounds, however long a chain of edited headlines is.
 """
 
 from __future__ import annotations
@@ -18,14 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmill.functions.text import clean_text
-from newsmill.session import work_root
+from newsmill.operators.components import connected_components
 
 IGNORED_TITLES = ("", "Removed")
-MAX_ROUNDS = 200
-
-
-class NotConverged(RuntimeError):
-    pass
 
 
 def url_title_edges(flat: DataFrame) -> DataFrame:
@@ -36,29 +25,13 @@ def url_title_edges(flat: DataFrame) -> DataFrame:
     return titled.where(~F.col("title").isin(*IGNORED_TITLES)).distinct()
 
 
-def connected_urls(urls: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_urls(urls: DataFrame, edges: DataFrame) -> DataFrame:
     """``(url, label)``: the smallest URL of each URL's component. ``urls`` holds every vertex
     (one row per url), ``edges`` the url-title pairs."""
-    spark = urls.sparkSession
-    work_root(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = urls.select("url", F.col("url").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_title = edges.join(labels, "url").groupBy("title").agg(F.min("label").alias("tl"))
-        reached = edges.join(via_title, "title").groupBy("url").agg(F.min("tl").alias("cand"))
-        hooked = labels.join(reached, "url", "left").select(
-            "url", "label", F.least("label", F.coalesce("cand", "label")).alias("hooked")
-        )
-        parent = hooked.select(F.col("url").alias("p_url"), F.col("hooked").alias("p_label"))
-        jumped = hooked.join(parent, hooked["hooked"] == parent["p_url"], "left").select(
-            "url", "label", F.least("hooked", F.coalesce("p_label", "hooked")).alias("new_label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.where(F.col("new_label") != F.col("label")).limit(1).count()
-        labels = jumped.select("url", F.col("new_label").alias("label"))
-        if changed == 0:
-            return labels
-    raise NotConverged(f"labels still changing after {max_rounds} rounds")
+    first = edges.groupBy("title").agg(F.min("url").alias("b"))
+    links = edges.join(first, "title").select(F.col("url").alias("a"), "b")
+    groups = connected_components(links).select(F.col("vertex").alias("url"), "component")
+    return urls.join(groups, "url", "left").select("url", F.coalesce("component", "url").alias("label"))
 
 
 def story_clusters(flat: DataFrame) -> DataFrame:
