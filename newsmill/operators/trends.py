@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.text import keywords
 from newsmill.functions.time import utc_day, utc_time
+from newsmill.operators.approx import approx_distinct
 from newsmill.operators.common import top_k_per_group
 
 WINDOW_SIZE = "5 minutes"
@@ -61,14 +62,12 @@ def trend_label_share(trend: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_per_window(
-    articles: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE, rsd: float = 0.01
-) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per sliding window; each sketch is a fixed few KB
+def approx_distinct_per_window(articles: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE) -> DataFrame:
+    """HyperLogLog estimate of distinct ids per sliding window; each sketch is a fixed few KB
     per window and merges across tasks, whatever the number of ids."""
     timed = with_event_time(articles).where(F.col("id").isNotNull())
     agg = timed.groupBy(F.window("event_time", size, slide).alias("w")).agg(
-        F.approx_count_distinct("id", rsd).alias("distinct_articles")
+        approx_distinct("id").alias("distinct_articles")
     )
     return flatten_window(agg)
 

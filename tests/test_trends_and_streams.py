@@ -180,3 +180,11 @@ def test_snapshot_retention_keeps_recent_folders_of_this_run(spark):
         sink(spark.createDataFrame([(b,)], "x int"), b)
     assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=4", "batch_id=5"]
     assert latest_snapshot(spark, out).first()["x"] == 5
+
+
+def test_small_distinct_counts_stay_within_five_percent(spark):
+    from newsmill.operators.approx import approx_distinct
+
+    values = spark.range(5000 * 15).selectExpr("id div 15 as g", "cast(id * 7 as string) as v")
+    misses = values.groupBy("g").agg(approx_distinct("v").alias("n")).where("abs(n - 15) > 0.05 * 15")
+    assert misses.count() == 0
