@@ -40,7 +40,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             "is_header": (F.col("text") != "") & (first_field("text") == HEADER_FIRST_FIELD),
         }
     )
-    c = c.withColumn("fields", F.when(~F.col("is_blank"), csv_fields("text")))
+    # A generator's output is a column of its own: filters on parsed values stay above it instead of
+    # being pushed down with a copy of the split.
+    fields = F.when(~F.col("is_blank"), csv_fields("text"))
+    c = c.select("*", F.inline(F.array(F.struct(fields.alias("fields")))))
     return c.withColumn("field_count", F.coalesce(F.size("fields"), F.lit(0)))
 
 
@@ -227,29 +230,26 @@ def keyword_rating_lift(records: DataFrame) -> DataFrame:
     rated comments (a lift above 1 marks a word that leans to that rating). A comment counts
     once per word however often it repeats it.
 
-    One grouped aggregation does the work; the overall shares are three numbers computed first."""
+    One grouped aggregation does the work: its row without a word counts the comments themselves and is
+    joined to all others."""
     rated = comments_titled(records).where(F.col("rating").isNotNull())
-    per_comment = comment_words(rated).select("line_id", "rating", "word").distinct()
-    totals = rated.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("rating") == -1).alias("neg"),
-        F.count_if(F.col("rating") == 1).alias("pos"),
-    ).first()
-    n = totals["n"] or 0
-    base_neg = (totals["neg"] / n) if n else None
-    base_pos = (totals["pos"] / n) if n else None
+    used = F.when(F.col("field_count") >= COMMENT_FIELDS, F.array_distinct(keywords("comment")))
+    # One row per distinct word of a comment, and one with a null word that counts the comment itself.
+    per_comment = rated.select("rating", F.explode(F.concat(F.array(F.lit(None)), F.coalesce(used, F.array()))).alias("word"))
     agg = per_comment.groupBy("word").agg(
         F.count(F.lit(1)).alias("comments"),
         F.count_if(F.col("rating") == -1).alias("_neg"),
         F.count_if(F.col("rating") == 1).alias("_pos"),
     )
-    neg_share = F.col("_neg") / F.col("comments")
-    pos_share = F.col("_pos") / F.col("comments")
-    return agg.select(
+    share = {side: F.col(f"_{side}") / F.col("comments") for side in ("neg", "pos")}
+    shares = agg.select("word", "comments", *[c.alias(side) for side, c in share.items()], F.lit(1).alias("all"))
+    overall = shares.where(F.col("word").isNull()).select("all", F.col("neg").alias("all_neg"), F.col("pos").alias("all_pos"))
+    lift = {side: F.try_divide(F.col(side), F.col(f"all_{side}")) for side in ("neg", "pos")}
+    return shares.where(F.col("word").isNotNull()).join(F.broadcast(overall), "all").select(
         "word",
         "comments",
-        neg_share.alias("negative_share"),
-        pos_share.alias("positive_share"),
-        (neg_share / F.lit(base_neg)).alias("negative_lift") if base_neg else F.lit(None).cast("double").alias("negative_lift"),
-        (pos_share / F.lit(base_pos)).alias("positive_lift") if base_pos else F.lit(None).cast("double").alias("positive_lift"),
+        F.col("neg").alias("negative_share"),
+        F.col("pos").alias("positive_share"),
+        lift["neg"].alias("negative_lift"),
+        lift["pos"].alias("positive_lift"),
     )

@@ -24,14 +24,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than the default
-    parallelism (a table held in one large row group is one split), so per-row parsing and
-    scoring use every core. A large input already has at least that many splits and is returned
-    unchanged, without a shuffle."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+    """Round-robin ``df`` over the cores when its scan is a single split, so that per-row parsing and scoring
+    do not run on one core. One split is at most one row group, so the rows moved are few; any larger
+    input is returned unchanged, without a shuffle."""
+    if df.isStreaming or df.rdd.getNumPartitions() > 1:
         return df
-    return df.repartition(target)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

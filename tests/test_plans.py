@@ -55,3 +55,13 @@ def test_text_and_day_outputs_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert after == before
+
+
+def test_every_comment_line_is_split_once(spark, sf0001):
+    from newsmill.plans import comments
+
+    for query in (comments.sentiment_per_trailer, comments.comments_per_title, comments.trending_keywords):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        splits = [line for line in plan.splitlines() if "regexp_extract_all(concat(," in line]
+        assert sum(line.count("regexp_extract_all(concat(,") for line in splits) == 1, plan
+        assert not any("Filter" in line for line in splits)
