@@ -3,12 +3,12 @@
 * ``RatingClassifier``: hashed term frequencies with IDF weights and a multinomial logistic
   regression that predicts a comment's rating (-1, 0, 1) from its words. Hashing keeps the
   feature space fixed whatever the vocabulary size, so nothing is collected to build it.
-* ``fit_lexicon_weights``: a linear regression of each comment's rating on the counts of the
+* ``fit_lexicon_weights``: a linear regression of each rated comment's rating on the counts of the
   lexicon's valence terms in it; the coefficients, rescaled to the lexicon's own range, become
   new term weights, and headlines can be rescored with the refitted lexicon.
 
-Train and held-out rows are split by a hash of the line id: every row is used, the split is
-stable across runs and executors, and no sampling state lives on the driver.
+The classifier's train and held-out rows are split by a hash of the line id: the split is stable
+across runs and executors, and no sampling state lives on the driver.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IDF
+from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -29,7 +29,8 @@ from newsmill.operators.comments import COMMENT_FIELDS
 HOLDOUT_TENTHS = 2  # two tenths of the rows, by line-id hash, are held out
 NUM_FEATURES = 1 << 16
 WEIGHT_LIMIT = 3.9
-MAX_VOCABULARY = 200_000  # valence terms held as one model coefficient each
+MAX_ITERATIONS = 1_000  # training ends when the loss no longer improves, well before this
+TOLERANCE = 1e-4
 
 
 def rated_comments(records: DataFrame) -> DataFrame:
@@ -48,13 +49,13 @@ class RatingClassifier:
     model: PipelineModel
 
     @staticmethod
-    def fit(train: DataFrame, reg: float = 0.01, max_iter: int = 20) -> RatingClassifier:
+    def fit(train: DataFrame, reg: float = 0.01) -> RatingClassifier:
         data = train.withColumn("label", (F.col("rating") + 1).cast("double"))
         pipeline = Pipeline(
             stages=[
                 HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
                 IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-                LogisticRegression(family="multinomial", regParam=reg, maxIter=max_iter),
+                LogisticRegression(family="multinomial", regParam=reg, maxIter=MAX_ITERATIONS, tol=TOLERANCE),
             ]
         )
         return RatingClassifier(pipeline.fit(data))
@@ -80,26 +81,25 @@ def comment_rating_predictions(records: DataFrame) -> DataFrame:
 def fit_lexicon_weights(records: DataFrame, lexicon: DataFrame, reg: float = 0.1) -> DataFrame:
     """The lexicon with refitted valence weights: ``term, kind, weight, fitted_weight, support``.
 
-    Features are the counts of valence terms in each training comment (a fixed vocabulary taken
-    from the lexicon, not from the data); the regression coefficients are rescaled so the
-    largest one matches the lexicon's largest weight. Terms never seen in a comment keep their
-    weight; boosters and negators are unchanged."""
-    valence = lexicon.where(F.col("kind") == "valence").select("term")
-    if valence.limit(MAX_VOCABULARY + 1).count() > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} valence terms; the model keeps one weight per term")
-    vocab = [r["term"] for r in valence.collect()]
-    rated = rated_comments(records).where(~is_holdout())
-    vectorizer = CountVectorizerModel.from_vocabulary(vocab, inputCol="words", outputCol="features")
-    data = vectorizer.transform(rated).withColumn("label", F.col("rating").cast("double"))
-    lr = LinearRegression(regParam=reg, elasticNetParam=0.0, maxIter=100, standardization=False).fit(data)
-    support = (
-        rated.select(F.explode("words").alias("term"))
-        .join(valence, "term", "left_semi")
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("support"))
+    Features are the hashed counts of valence terms in every rated comment, so their number does not
+    depend on the lexicon. A term's coefficient is what the model adds for a comment of that one word; the
+    coefficients are rescaled so the largest one matches the lexicon's largest weight. Terms never seen in
+    a comment keep their weight; boosters and negators are unchanged."""
+    valence = lexicon.where(F.col("kind") == "valence").select("term").distinct()
+    rated = rated_comments(records).select("line_id", F.col("rating").cast("double").alias("label"), "words")
+    used = rated.select("line_id", F.explode("words").alias("term")).join(valence, "term")
+    per_comment = used.groupBy("line_id").agg(F.collect_list("term").alias("terms"))
+    no_terms = F.array().cast("array<string>")
+    data = rated.select("line_id", "label").join(per_comment, "line_id", "left")
+    counts = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
+    regression = LinearRegression(
+        regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    coefs = lexicon.sparkSession.createDataFrame(list(zip(vocab, [float(c) for c in lr.coefficients])), "term string, coef double")
-    top = max((abs(float(c)) for c in lr.coefficients), default=0.0) or 1.0
+    model = regression.fit(counts.transform(data.withColumn("terms", F.coalesce("terms", no_terms))))
+    support = used.groupBy("term").agg(F.count(F.lit(1)).alias("support"))
+    alone = model.transform(counts.transform(valence.withColumn("terms", F.array("term"))))
+    coefs = alone.select("term", (F.col("prediction") - F.lit(float(model.intercept))).alias("coef"))
+    top = coefs.join(support, "term").agg(F.max(F.abs("coef"))).first()[0] or 1.0
     limit = lexicon.where(F.col("kind") == "valence").agg(F.max(F.abs("weight"))).first()[0] or WEIGHT_LIMIT
     fitted = (
         lexicon.join(coefs, "term", "left")
