@@ -16,11 +16,12 @@ from newsmill.streaming.dashboard import run_dashboard_job
 def main(argv: list[str] | None = None) -> None:
     p = parser("Dashboard job")
     p.add_argument("--once", action="store_true")
+    p.add_argument("--keep-snapshots", type=int, help="remove all but this many of the run's own snapshots")
     topic_args(p, "scored", "news-analyzed")
     args = p.parse_args(argv)
     spark = session("dashboard", args.checkpoint)
     messages = topic_of(args, "scored", args.input).stream(spark)
-    run_dashboard_job(spark, messages, args.output, args.checkpoint, once=args.once)
+    run_dashboard_job(spark, messages, args.output, args.checkpoint, once=args.once, retain=args.keep_snapshots)
 
 
 if __name__ == "__main__":

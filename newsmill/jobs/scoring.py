@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import sys
 
-from newsmill.functions.sentiment import Lexicon
 from newsmill.jobs.common import parser, session, topic_args, topic_of
 from newsmill.sources.schemas import LEXICON
 from newsmill.streaming.scoring import run_scoring_job
@@ -21,7 +20,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--lexicon", required=True, help="Parquet lexicon table (term, kind, weight)")
     p.add_argument("--table", default="news_sentiment")
     p.add_argument("--once", action="store_true")
-    p.add_argument("--preview", action="store_true", help="also print scored rows to the console")
+    p.add_argument("--preview", action="store_true", help="also print scored rows and the trend to the console")
+    p.add_argument("--keep-snapshots", type=int, help="remove all but this many of the run's own trend snapshots")
     topic_args(p, "raw", "news-raw")
     topic_args(p, "scored", "news-analyzed")
     args = p.parse_args(argv)
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     run_scoring_job(
         spark,
         raw,
-        Lexicon.from_table(spark.read.schema(LEXICON).parquet(args.lexicon)),
+        spark.read.schema(LEXICON).parquet(args.lexicon),
         table=args.table,
         table_location=args.output,
         scored_topic=topic_of(args, "scored", os.path.join(args.checkpoint, "scored_topic")),
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         checkpoint_root=os.path.join(args.checkpoint, "queries"),
         once=args.once,
         preview=args.preview,
+        retain=args.keep_snapshots,
     )
 
 

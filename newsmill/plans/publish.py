@@ -11,7 +11,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.functions.sentiment import Lexicon
 from newsmill.operators import feed as FD
 from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
@@ -81,7 +80,7 @@ def feed_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     SS.run_scoring_job(
         spark,
         raw_topic.stream(spark),
-        Lexicon.from_table(sentiment_lexicon(spark, folder)),
+        sentiment_lexicon(spark, folder),
         table=table,
         table_location=os.path.join(run, "scored_table"),
         scored_topic=Topic(SCORED_TOPIC, path=os.path.join(run, "scored_topic")),

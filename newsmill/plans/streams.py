@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.functions.sentiment import Lexicon
 from newsmill.operators import scoring as SC
 from newsmill.session import run_folder
 from newsmill.sources.tables import sentiment_lexicon, stream_table
@@ -21,45 +21,44 @@ from newsmill.sources.topics import Topic
 from newsmill.streaming import ingest as IN
 from newsmill.streaming import queries as Q
 from newsmill.streaming import scoring as SS
-from newsmill.streaming.sinks import folded_changes, latest_snapshot, run_once
-
-
-def _lexicon(spark: SparkSession, folder: str) -> Lexicon:
-    return Lexicon.from_table(sentiment_lexicon(spark, folder))
+from newsmill.streaming.sinks import StreamingJob, folded_changes, latest_snapshot, run_in_order, run_once
 
 
 def _raw_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "news_raw")
 
 
+def _run_scored(spark: SparkSession, folder: str, run: str, plan: Callable[[DataFrame], StreamingJob]) -> None:
+    """Drain the raw topic table through scoring into ``plan``."""
+    rows, before = SS.scored_stream(_raw_stream(spark, folder), sentiment_lexicon(spark, folder), run)
+    run_in_order([*before, plan(rows)])
+
+
 def sentiment_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "sentiment_trend_stream")
     out = os.path.join(run, "trend")
-    run_once(Q.trend_plan(_raw_stream(spark, folder), _lexicon(spark, folder), out, Q.checkpoint_of(run, "trend")))
+    _run_scored(spark, folder, run, lambda rows: Q.trend_plan(rows, out, Q.checkpoint_of(run, "trend")))
     return latest_snapshot(spark, out)
 
 
 def sentiment_trend_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "sentiment_trend_watermarked")
     out = os.path.join(run, "trend")
-    plan = Q.watermarked_trend_plan(_raw_stream(spark, folder), _lexicon(spark, folder), out, Q.checkpoint_of(run, "trend"))
-    run_once(plan)
+    _run_scored(spark, folder, run, lambda rows: Q.watermarked_trend_plan(rows, out, Q.checkpoint_of(run, "trend")))
     return spark.read.parquet(out)
 
 
 def running_label_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "running_label_counts")
     out = os.path.join(run, "labels")
-    rows = Q.scored(_raw_stream(spark, folder), _lexicon(spark, folder))
-    run_once(Q.label_counts_plan(rows, out, Q.checkpoint_of(run, "labels")))
+    _run_scored(spark, folder, run, lambda rows: Q.label_counts_plan(rows, out, Q.checkpoint_of(run, "labels")))
     return latest_snapshot(spark, out)
 
 
 def running_recent_buffer(spark: SparkSession, folder: str, keep: int = 50) -> DataFrame:
     run = run_folder(spark, "running_recent_buffer")
     out = os.path.join(run, "recent")
-    rows = Q.scored(_raw_stream(spark, folder), _lexicon(spark, folder))
-    run_once(Q.recent_plan(rows, out, Q.checkpoint_of(run, "recent"), keep))
+    _run_scored(spark, folder, run, lambda rows: Q.recent_plan(rows, out, Q.checkpoint_of(run, "recent"), keep))
     snap = latest_snapshot(spark, out)
     return snap.select(
         F.col("rank").cast("int"), "id", "title", "text", "source", "timestamp", "sentiment", "sentiment_score"
@@ -85,9 +84,10 @@ def headline_keywords_stream(spark: SparkSession, folder: str) -> DataFrame:
 def rows_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Scored rows appended batch by batch, empty batches skipped; returns (batch_id, rows)."""
     run = run_folder(spark, "rows_per_batch")
-    rows = SC.to_scored_table(Q.scored(_raw_stream(spark, folder), _lexicon(spark, folder)))
-    report = os.path.join(run, "report")
-    run_once(Q.counting_plan(rows, os.path.join(run, "table"), report, Q.checkpoint_of(run, "table")))
+    table, report = os.path.join(run, "table"), os.path.join(run, "report")
+    _run_scored(
+        spark, folder, run, lambda rows: Q.counting_plan(SC.to_scored_table(rows), table, report, Q.checkpoint_of(run, "table"))
+    )
     return Q.read_report(spark, report)
 
 
@@ -98,7 +98,7 @@ def headline_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     SS.run_scoring_job(
         spark,
         _raw_stream(spark, folder),
-        _lexicon(spark, folder),
+        sentiment_lexicon(spark, folder),
         table=table,
         table_location=os.path.join(run, "table"),
         scored_topic=Topic("news-analyzed", path=os.path.join(run, "scored_topic")),
@@ -115,7 +115,7 @@ def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     topic = Topic("news-raw", path=os.path.join(run, "raw_topic"))
     IN.run_ingest_job(
         spark,
-        stream_table(spark, folder, "feed_responses", max_files_per_trigger=1),
+        stream_table(spark, folder, "feed_responses"),
         topic,
         errors_path=os.path.join(run, "errors"),
         checkpoint_root=os.path.join(run, "checkpoints"),

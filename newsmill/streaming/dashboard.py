@@ -23,18 +23,20 @@ def decode_scored(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", body.alias("m")).select("partition", "offset", "m.*")
 
 
-def dashboard_plans(messages: DataFrame, out_root: str, checkpoint_root: str, shown: int = RECENT_SHOWN) -> list[StreamingJob]:
+def dashboard_plans(
+    messages: DataFrame, out_root: str, checkpoint_root: str, shown: int = RECENT_SHOWN, retain: int | None = None
+) -> list[StreamingJob]:
     scored = decode_scored(messages)
     return [
-        Q.label_counts_plan(scored, os.path.join(out_root, "labels"), os.path.join(checkpoint_root, "labels")),
-        Q.recent_plan(scored, os.path.join(out_root, "recent"), os.path.join(checkpoint_root, "recent"), shown),
+        Q.label_counts_plan(scored, os.path.join(out_root, "labels"), os.path.join(checkpoint_root, "labels"), retain),
+        Q.recent_plan(scored, os.path.join(out_root, "recent"), os.path.join(checkpoint_root, "recent"), shown, retain),
     ]
 
 
 def run_dashboard_job(
-    spark: SparkSession, messages: DataFrame, out_root: str, checkpoint_root: str, once: bool = True
+    spark: SparkSession, messages: DataFrame, out_root: str, checkpoint_root: str, once: bool = True, retain: int | None = None
 ) -> None:
-    plans = dashboard_plans(messages, out_root, checkpoint_root)
+    plans = dashboard_plans(messages, out_root, checkpoint_root, retain=retain)
     if once:
         run_in_order(plans)
     else:

@@ -1,67 +1,37 @@
 """The ingest job as a stream: landed response files in, raw article JSON messages out.
 
-Each micro-batch pages every response inside its own article array (no shuffle), then a keyed
-state per URL (``applyInPandasWithState``) remembers every URL ever seen, across micro-batches
-and restarts. For a URL not seen before, the earliest arrival of the batch by (fetched_at,
-poll_id, position) is emitted and the URL is marked seen; later copies, even with a better
-title, are never published. Within one URL the rows are read chunk by chunk and reduced to one
-candidate, so a URL repeated in every poll never sits in memory as a whole. State never expires,
-as the job requires; it lives in the checkpoint's state store and is partitioned by URL.
-
-Output goes through the exactly-once file sink (or Kafka), and non-ok responses are reported by a
-second query with its own checkpoint.
+Each micro-batch pages every response inside its own article array (no shuffle). A running aggregate per
+URL then keeps the URL's first arrival, across micro-batches and restarts: the minimum over (micro-batch
+time, fetched_at, poll_id, position). Rows of one URL are reduced in every task before the shuffle, so a URL
+repeated in every poll, or the shared key of all articles without one, is no hot key. An article is published
+in the micro-batch in which its minimum was set; later copies, even with a better title, never are. State
+never expires, as the job requires; it lives in the checkpoint's state store and is partitioned by URL.
+
+Every micro-batch is published into a folder of its own, once (or appended to Kafka), and non-ok responses are
+reported by a second query with its own checkpoint.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from newsmill.operators import feed as FD
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import StreamingJob, run_in_order, run_together
+from newsmill.streaming.sinks import OnceSink, StreamingJob, run_in_order, run_together
 
-CANDIDATE_SCHEMA = (
-    "key string, fetched_at timestamp, poll_id long, position int, "
-    "title string, description string, source_name string"
-)
-SEEN_STATE_SCHEMA = "seen boolean"
 ARRIVAL = ["fetched_at", "poll_id", "position"]
 
-# The state function is shipped to Python workers by value (it needs only pandas), so executors
-# do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _first_unseen(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in chunks:
-            pass
-        return
-    best = None
-    for chunk in chunks:
-        top = chunk.sort_values(ARRIVAL, kind="mergesort").head(1)
-        best = top if best is None else pd.concat([best, top]).sort_values(ARRIVAL, kind="mergesort").head(1)
-    if best is not None:
-        state.update((True,))
-        yield best
-
 
 def first_seen_stream(paged: DataFrame) -> DataFrame:
-    """First arrivals of URL keys never seen in earlier micro-batches."""
-    rows = paged.select(
-        FD.arrival_key(F.col("url")).alias("key"), *ARRIVAL, "title", "description", "source_name"
-    )
-    return rows.groupBy("key").applyInPandasWithState(
-        _first_unseen, CANDIDATE_SCHEMA, SEEN_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """First arrivals of URL keys never seen in earlier micro-batches, for an update-mode sink."""
+    # Within one micro-batch the current time is one value, also when the micro-batch is replayed.
+    timed = paged.withColumn("batch", F.current_timestamp())
+    arrival = F.struct("batch", *ARRIVAL, "title", "description", "source_name")
+    first = timed.groupBy(FD.arrival_key(F.col("url")).alias("key")).agg(F.min(arrival).alias("first"))
+    return first.where(F.col("first.batch") == F.current_timestamp()).select("key", "first.*").drop("batch")
 
 
 def ingest_stream(responses: DataFrame) -> DataFrame:
@@ -78,11 +48,14 @@ def error_stream(responses: DataFrame) -> DataFrame:
 
 
 def ingest_plans(responses: DataFrame, raw_topic: Topic, errors_path: str, checkpoint_root: str) -> list[StreamingJob]:
-    articles = ingest_stream(responses)
-    publish = StreamingJob(
-        raw_topic.stream_writer(FD.raw_messages(articles), os.path.join(checkpoint_root, "publish")),
-        "ingest_publish",
-    )
+    messages = FD.raw_messages(ingest_stream(responses))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        raw_topic.append(batch)
+
+    sink = append if raw_topic.kind == "kafka" else OnceSink(raw_topic.path, raw_topic.records)
+    writer = messages.writeStream.outputMode("update").option("checkpointLocation", os.path.join(checkpoint_root, "publish"))
+    publish = StreamingJob(writer.foreachBatch(sink), "ingest_publish")
     report = StreamingJob(
         error_stream(responses)
         .writeStream.format("parquet")

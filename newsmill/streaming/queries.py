@@ -15,36 +15,29 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.functions.sentiment import Lexicon
 from newsmill.operators import comments as C
 from newsmill.operators import messages as M
-from newsmill.operators import scoring as SC
 from newsmill.operators import summaries as SU
 from newsmill.operators import trends as TR
 from newsmill.operators.common import top_k
 from newsmill.streaming.sinks import BATCH_COL, Retention, SnapshotSink, StreamingJob, batch_folder, latest_batch_id
 
 WATERMARK_DELAY = "10 minutes"
-# Complete-result snapshots kept per run; older ones written by the same run are removed.
-SNAPSHOTS_KEPT = 10
 
 
-def scored(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
-    return SC.score(M.articles(raw), lexicon)
-
-
-def trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str) -> StreamingJob:
-    """The complete sliding trend after every micro-batch, no watermark: late rows always count."""
-    agg = TR.sentiment_trend(scored(raw, lexicon))
+def trend_plan(scored: DataFrame, out: str, checkpoint: str, retain: int | None = None) -> StreamingJob:
+    """The complete sliding trend after every micro-batch, no watermark: late rows always count. ``retain``
+    bounds the number of snapshots of this run that stay; by default all do."""
+    agg = TR.sentiment_trend(scored)
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer.foreachBatch(SnapshotSink(out, retain=SNAPSHOTS_KEPT)), "sentiment_trend_stream")
+    return StreamingJob(writer.foreachBatch(SnapshotSink(out, retain=retain)), "sentiment_trend_stream")
 
 
-def watermarked_trend_plan(raw: DataFrame, lexicon: Lexicon, out: str, checkpoint: str, delay: str = WATERMARK_DELAY) -> StreamingJob:
+def watermarked_trend_plan(scored: DataFrame, out: str, checkpoint: str, delay: str = WATERMARK_DELAY) -> StreamingJob:
     """The sliding trend with a lateness bound: a window is emitted once, when the watermark
     (latest event time minus ``delay``) passes its end, and its state is dropped; rows later
     than the bound are ignored."""
-    timed = TR.with_event_time(scored(raw, lexicon)).withWatermark("event_time", delay)
+    timed = TR.with_event_time(scored).withWatermark("event_time", delay)
     agg = timed.groupBy(F.window("event_time", TR.WINDOW_SIZE, TR.WINDOW_SLIDE).alias("w"), "sentiment").agg(
         F.count(F.lit(1)).alias("article_count"), F.avg("sentiment_score").alias("avg_score")
     )
@@ -65,13 +58,13 @@ def _three_labels(batch: DataFrame, batch_id: int) -> DataFrame:
     )
 
 
-def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str) -> StreamingJob:
+def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str, retain: int | None = None) -> StreamingJob:
     """All-time count per label, all three labels present, refreshed every micro-batch."""
     label = F.coalesce(F.col("sentiment"), F.lit("neutral"))
     agg = scored_rows.groupBy(label.alias("sentiment")).agg(F.count(F.lit(1)).alias("article_count"))
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
     return StreamingJob(
-        writer.foreachBatch(SnapshotSink(out, _three_labels, retain=SNAPSHOTS_KEPT)), "running_label_counts"
+        writer.foreachBatch(SnapshotSink(out, _three_labels, retain=retain)), "running_label_counts"
     )
 
 
@@ -96,7 +89,7 @@ class RecentBuffer:
     snapshot of this batch id. The previous batch id is remembered between batches; the folder
     is listed only after a restart."""
 
-    def __init__(self, path: str, keep: int = 50, retain: int | None = SNAPSHOTS_KEPT):
+    def __init__(self, path: str, keep: int = 50, retain: int | None = None):
         self.path = path
         self.keep = keep
         self.last: int | None = None
@@ -118,10 +111,12 @@ class RecentBuffer:
         self.retention.wrote(spark, target)
 
 
-def recent_plan(scored_rows: DataFrame, out: str, checkpoint: str, keep: int = 50) -> StreamingJob:
+def recent_plan(
+    scored_rows: DataFrame, out: str, checkpoint: str, keep: int = 50, retain: int | None = None
+) -> StreamingJob:
     cols = ["partition", "offset", "id", "title", "text", "source", "timestamp", "sentiment", "sentiment_score"]
     writer = scored_rows.select(*cols).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer.foreachBatch(RecentBuffer(out, keep)), "running_recent_buffer")
+    return StreamingJob(writer.foreachBatch(RecentBuffer(out, keep, retain)), "running_recent_buffer")
 
 
 class CountingWriter:

@@ -1,6 +1,10 @@
 """The scoring job: stream the raw article topic, score headlines once into the scored Parquet
 table, and fan out from that table to the scored topic, the sliding trend and an optional preview.
 
+A lexicon of moderate size travels in the plan and scores the stream row by row. With a larger one, each
+micro-batch is scored by the batch job (a join with the lexicon) and landed, and the landed rows are the
+stream.
+
 Scoring happens once: the table is written by an exactly-once file sink and every other query
 streams from the table, instead of decoding and scoring the topic once per sink.
 """
@@ -12,13 +16,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from newsmill.functions.sentiment import Lexicon
+from newsmill.functions.sentiment import MAX_LITERAL_TERMS
 from newsmill.operators import messages as M
 from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
 from newsmill.sources.schemas import SCORED_TABLE_DDL
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import StreamingJob, SnapshotSink, ensure_folder, run_in_order, run_together
+from newsmill.streaming.sinks import OnceSink, SnapshotSink, StreamingJob, ensure_folder, run_in_order, run_together
 
 
 def ensure_scored_table(spark: SparkSession, table: str, location: str) -> None:
@@ -27,24 +31,40 @@ def ensure_scored_table(spark: SparkSession, table: str, location: str) -> None:
     ensure_folder(spark, location)
 
 
-def scored_stream(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Decoded and scored messages, all kept (undecodable ones score 0.0, neutral)."""
-    return SC.score(M.articles(raw), lexicon)
+def scored_stream(
+    raw: DataFrame, lexicon: DataFrame, work: str, max_literal_terms: int = MAX_LITERAL_TERMS
+) -> tuple[DataFrame, list[StreamingJob]]:
+    """Decoded and scored messages as a stream, all kept (undecodable ones score 0.0, neutral), and the jobs
+    that must run before or beside it. ``work`` holds what those jobs land and their checkpoint."""
+    articles = M.articles(raw)
+    literal = SC.load_lexicon(lexicon, max_literal_terms)
+    if literal is not None:
+        return SC.score(articles, literal), []
+
+    def scored(batch: DataFrame) -> DataFrame:
+        return SC.score(batch, lexicon, key_cols=("partition", "offset"), max_literal_terms=max_literal_terms)
+
+    spark, landed = raw.sparkSession, os.path.join(work, "scored")
+    ensure_folder(spark, landed)
+    writer = articles.writeStream.option("checkpointLocation", os.path.join(work, "scoring"))
+    schema = scored(spark.createDataFrame([], articles.schema)).schema
+    rows = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landed)
+    return rows, [StreamingJob(writer.foreachBatch(OnceSink(landed, scored)), "score_batches")]
 
 
-def table_plan(raw: DataFrame, lexicon: Lexicon, table: str, checkpoint: str) -> StreamingJob:
+def table_plan(scored: DataFrame, table: str, checkpoint: str) -> StreamingJob:
     """Append scored rows to the table through the exactly-once file sink; an empty micro-batch
     adds no file."""
-    rows = SC.to_scored_table(scored_stream(raw, lexicon))
+    rows = SC.to_scored_table(scored)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return StreamingJob(writer, "scored_table", table=table)
 
 
 def fanout_plans(
-    spark: SparkSession, table: str, scored_topic: Topic, trend_path: str, checkpoint_root: str, preview: bool = False
+    spark: SparkSession, table: str, scored_topic: Topic, trend_path: str, checkpoint_root: str, preview: bool = False, retain: int | None = None
 ) -> list[StreamingJob]:
     """Queries that stream from the scored table: JSON messages to the scored topic, the complete
-    sliding trend after every micro-batch, and a console preview."""
+    sliding trend after every micro-batch, and console previews of both the scored rows and the trend."""
     scored = SC.from_scored_table(spark.readStream.table(table))
     plans = [
         StreamingJob(
@@ -55,7 +75,7 @@ def fanout_plans(
             TR.sentiment_trend(scored)
             .writeStream.outputMode("complete")
             .option("checkpointLocation", os.path.join(checkpoint_root, "trend"))
-            .foreachBatch(SnapshotSink(trend_path)),
+            .foreachBatch(SnapshotSink(trend_path, retain=retain)),
             "sentiment_trend",
         ),
     ]
@@ -66,14 +86,21 @@ def fanout_plans(
             .option("checkpointLocation", os.path.join(checkpoint_root, "preview"))
             .outputMode("append")
         )
-        plans.append(StreamingJob(preview_writer, "preview"))
+        trend_writer = (
+            TR.sentiment_trend(scored)
+            .writeStream.format("console")
+            .option("truncate", False)
+            .option("checkpointLocation", os.path.join(checkpoint_root, "trend_preview"))
+            .outputMode("complete")
+        )
+        plans += [StreamingJob(preview_writer, "preview"), StreamingJob(trend_writer, "trend_preview")]
     return plans
 
 
 def run_scoring_job(
     spark: SparkSession,
     raw: DataFrame,
-    lexicon: Lexicon,
+    lexicon: DataFrame,
     table: str,
     table_location: str,
     scored_topic: Topic,
@@ -81,13 +108,16 @@ def run_scoring_job(
     checkpoint_root: str,
     once: bool = True,
     preview: bool = False,
+    retain: int | None = None,
+    max_literal_terms: int = MAX_LITERAL_TERMS,
 ) -> None:
     """Create the table if absent, then run the scoring query and its fan-out. With ``once`` the
     queries drain the available input in dependency order; otherwise all run continuously and a
     failure of any one stops the job."""
     ensure_scored_table(spark, table, table_location)
-    plans = [table_plan(raw, lexicon, table, os.path.join(checkpoint_root, "table"))]
-    plans += fanout_plans(spark, table, scored_topic, trend_path, checkpoint_root, preview)
+    scored, plans = scored_stream(raw, lexicon, os.path.join(checkpoint_root, "scoring"), max_literal_terms)
+    plans.append(table_plan(scored, table, os.path.join(checkpoint_root, "table")))
+    plans += fanout_plans(spark, table, scored_topic, trend_path, checkpoint_root, preview, retain)
     if once:
         run_in_order(plans)
     else:

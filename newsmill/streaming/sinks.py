@@ -68,24 +68,44 @@ class SnapshotSink:
         self.retention.wrote(batch_df.sparkSession, target)
 
 
+class OnceSink:
+    """Writes ``shape(batch_df)`` of every micro-batch into a folder of its own, once: a replayed batch whose
+    folder is complete is left as it is, so that streams which read the folders see no file twice."""
+
+    def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame]):
+        self.path = path
+        self.shape = shape
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        target = batch_folder(self.path, batch_id)
+        if not is_complete(batch_df.sparkSession, target):
+            self.shape(batch_df).write.mode("overwrite").parquet(target)
+
+
 def snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
 def latest_batch_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
-    """Newest batch id with a snapshot (strictly before ``before`` when given), or None."""
-    if not _exists(spark, path):
+    """Newest batch id whose snapshot is complete (strictly before ``before`` when given), or None. A folder
+    without Spark's success marker was left by a write that did not finish, and is passed over."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
         return None
-    df = snapshots(spark, path)
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < before)
-    return df.agg(F.max(BATCH_COL)).first()[0]
+    ids = []
+    for status in fs.listStatus(hpath):
+        name, _, number = status.getPath().getName().partition("=")
+        if name == BATCH_COL and number.isdigit() and is_complete(spark, status.getPath().toString()):
+            ids.append(int(number))
+    return max((i for i in ids if before is None or i < before), default=None)
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The newest snapshot (partition pruning reads only its folder)."""
+    """The newest complete snapshot; only its folder is read."""
     newest = latest_batch_id(spark, path)
-    return snapshots(spark, path).where(F.col(BATCH_COL) == F.lit(newest)).drop(BATCH_COL)
+    if newest is None:
+        raise FileNotFoundError(f"no complete snapshot under {path}")
+    return spark.read.parquet(batch_folder(path, newest))
 
 
 def folded_changes(spark: SparkSession, path: str, key: list[str], value: str) -> DataFrame:
@@ -100,8 +120,9 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_path(spark, path)
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    fs, hpath = _fs_path(spark, os.path.join(path, "_SUCCESS"))
     return bool(fs.exists(hpath))
 
 

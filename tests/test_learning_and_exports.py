@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.sentiment import Lexicon
 from newsmill.operators import comments as C
 from newsmill.operators import learn as L
+from newsmill.operators import messages as M
 from newsmill.operators import scoring as SC
 from newsmill.plans import comments as PC
 from newsmill.plans import feed as PF
@@ -111,7 +112,7 @@ def test_watermark_drops_rows_behind_it(spark):
     for i, rows in enumerate(batches):
         _land(spark, land, f"b{i}", rows)
         stream = spark.readStream.schema(TOPIC_MESSAGE).parquet(land + "/*/*.parquet")
-        run_once(Q.watermarked_trend_plan(stream, lex, out, ck))
+        run_once(Q.watermarked_trend_plan(SC.score(M.articles(stream), lex), out, ck))
     rows = spark.read.parquet(out).collect()
     starts = sorted({r["window_start"].strftime("%H:%M") for r in rows})
     assert "10:20" not in starts and "10:00" in starts and "11:00" in starts
@@ -125,7 +126,7 @@ def test_rows_per_batch_skips_empty_batches(spark):
     _land(spark, land, "b", [])
     _land(spark, land, "c", [_msg(9, "good", "2026-03-02T10:00:00")])
     stream = spark.readStream.schema(TOPIC_MESSAGE).option("maxFilesPerTrigger", 1).parquet(land + "/*/*.parquet")
-    rows = SC.to_scored_table(Q.scored(stream, lex))
+    rows = SC.to_scored_table(SC.score(M.articles(stream), lex))
     run_once(Q.counting_plan(rows, os.path.join(run, "table"), os.path.join(run, "report"), os.path.join(run, "ck")))
     report = sorted((r["batch_id"], r["rows"]) for r in Q.read_report(spark, os.path.join(run, "report")).collect())
     assert [n for _, n in report] == [3, 1]
@@ -134,7 +135,7 @@ def test_rows_per_batch_skips_empty_batches(spark):
 
 def test_scoring_job_restart_loses_and_repeats_nothing(spark):
     folder = os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
-    lex = Lexicon.from_table(sentiment_lexicon(spark, folder))
+    lex = sentiment_lexicon(spark, folder)
     raw = spark.read.parquet(os.path.join(folder, "news_raw.parquet")).collect()
     land, run = tempfile.mkdtemp(prefix="score-"), tempfile.mkdtemp(prefix="score-run-")
     half = len(raw) // 2

@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsmill.functions.sentiment import Lexicon
+from newsmill.operators import messages as M
+from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
 from newsmill.plans import headlines as PH
 from newsmill.plans import streams as PS
@@ -92,8 +94,8 @@ def test_stream_equals_batch_with_restart(spark):
         return spark.readStream.schema(TOPIC_MESSAGE).option("maxFilesPerTrigger", 1).parquet(land + "/*/*.parquet")
 
     def run_all():
-        run_once(Q.trend_plan(stream(), lex, out + "/trend", ck + "/trend"))
-        run_once(Q.label_counts_plan(Q.scored(stream(), lex), out + "/labels", ck + "/labels"))
+        run_once(Q.trend_plan(SC.score(M.articles(stream()), lex), out + "/trend", ck + "/trend"))
+        run_once(Q.label_counts_plan(SC.score(M.articles(stream()), lex), out + "/labels", ck + "/labels"))
         run_once(Q.word_counts_plan(Q.headline_word_stream(stream()), out + "/words", ck + "/words", "w"))
 
     # First two files, then a restart on the same checkpoints with the third file.
@@ -125,7 +127,7 @@ def test_late_row_counts_without_watermark(spark):
         value = ('{"id": "u%d", "title": "good", "timestamp": "%s"}' % (i, t)).encode()
         _drop(spark, land, i, [(None, bytearray(value), "news-raw", 0, i, None, 0)])
         stream = spark.readStream.schema(TOPIC_MESSAGE).parquet(land + "/*/*.parquet")
-        run_once(Q.trend_plan(stream, lex, out, ck))
+        run_once(Q.trend_plan(SC.score(M.articles(stream), lex), out, ck))
     snap = latest_snapshot(spark, out).collect()
     assert len(snap) == 11
     assert sum(r["article_count"] for r in snap) == 20
@@ -188,3 +190,66 @@ def test_small_distinct_counts_stay_within_five_percent(spark):
     values = spark.range(5000 * 15).selectExpr("id div 15 as g", "cast(id * 7 as string) as v")
     misses = values.groupBy("g").agg(approx_distinct("v").alias("n")).where("abs(n - 15) > 0.05 * 15")
     assert misses.count() == 0
+
+
+def test_articles_without_a_url_share_one_first_arrival_and_no_python_runs(spark):
+    from datetime import datetime
+
+    from newsmill.plans.streams import published_articles
+    from newsmill.sources.schemas import FEED_RESPONSE
+    from newsmill.sources.topics import Topic
+    from newsmill.streaming import ingest as IN
+
+    # Made-up responses, each with twenty articles that have no URL.
+    def response(poll):
+        articles = [
+            {"url": None, "title": f"technology {poll} {i}", "description": "", "source": {"name": "S"},
+             "publishedAt": "2026-03-02T00:00:00Z", "language": "en"}
+            for i in range(20)
+        ]
+        return (poll, datetime(2026, 3, 2, poll % 24), "ok", None, articles)
+
+    land, run = tempfile.mkdtemp(prefix="resp-"), tempfile.mkdtemp(prefix="ingest-")
+    topic = Topic("news-raw", path=os.path.join(run, "topic"))
+    for part in (range(5, 40), range(1, 5)):
+        spark.createDataFrame([response(p) for p in part], FEED_RESPONSE).write.parquet(f"{land}/r{part[0]}")
+        stream = spark.readStream.schema(FEED_RESPONSE).parquet(land + "/*/*.parquet")
+        plans = IN.ingest_plans(stream, topic, os.path.join(run, "errors"), os.path.join(run, "ck"))
+        query = run_once(plans[0])
+    assert [r["title"] for r in published_articles(topic.read(spark)).collect()] == ["technology 24 0"]
+    plan = query._jsq.explainInternal(True)
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_recent_buffer_passes_over_an_unfinished_write_and_folds_batches(spark):
+    from newsmill.streaming.queries import RecentBuffer
+
+    out = tempfile.mkdtemp(prefix="recent-")
+    os.makedirs(os.path.join(out, "batch_id=0", "_temporary", "0"))  # what a crash in the first write leaves
+    columns = "partition int, offset long, id string, timestamp string"
+    for batch in range(1, 4):
+        rows = [(0, 10 * batch + i, f"b{batch}-{i}", f"2026-03-0{batch}T10:00:0{i}") for i in range(3)]
+        RecentBuffer(out, keep=4)(spark.createDataFrame(rows, columns), batch)  # a restart each time
+    ids = [r["id"] for r in latest_snapshot(spark, out).orderBy("rank").collect()]
+    assert ids == ["b3-2", "b3-1", "b3-0", "b2-2"]
+
+
+def test_streams_score_with_a_lexicon_too_large_for_the_plan(spark):
+    from newsmill.streaming.scoring import scored_stream
+    from newsmill.streaming.sinks import run_in_order
+
+    folder, run = odd(), tempfile.mkdtemp(prefix="large-")
+    raw = spark.readStream.schema(TOPIC_MESSAGE).parquet(folder + "/news_raw.parque[t]")
+    lexicon = spark.read.parquet(os.path.join(folder, "sentiment_lexicon.parquet"))
+    rows, before = scored_stream(raw, lexicon, run, max_literal_terms=0)
+    assert before
+    run_in_order([*before, Q.label_counts_plan(rows, run + "/labels", run + "/ck")])
+    assert sorted(latest_snapshot(spark, run + "/labels").collect()) == sorted(PH.label_counts(spark, folder).collect())
+
+
+def test_dashboard_refresh_equals_the_batch_shares(spark):
+    from newsmill.plans import publish
+
+    folder = odd()
+    got = {r["sentiment"]: (r["article_count"], round(r["share"], 9)) for r in publish.dashboard_refresh(spark, folder).collect()}
+    assert got == {r["sentiment"]: (r["article_count"], round(r["share"], 9)) for r in PH.label_share(spark, folder).collect()}
