@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsmill.llm.tables import landed
 from newsmill.llm.text import blocks
 
 GRAMS = (4, 3, 2, 1)
@@ -38,32 +39,40 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(lang, n, gram, seen)`` of the task's texts; n = 0 marks whole words."""
-    held: dict[str, Counter] = defaultdict(Counter)
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        for lang, seen in held.items():
-            tables = {0: seen} | {n: Counter() for n in GRAMS}
-            for word, times in seen.items():
-                for n in GRAMS:
-                    table = tables[n]
-                    for gram in grams(word, n):
-                        table[gram] += times
-            for n, table in tables.items():
-                columns = [pa.array([lang] * len(table)), pa.array([n] * len(table), pa.int32())]
-                columns += [pa.array(list(table)), pa.array(list(table.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "n", "gram", "seen"])
-        held.clear()
+def _counted(held: dict[tuple[str, int], Counter]) -> Iterator[pa.RecordBatch]:
+    """The counters as rows ``(lang, n, gram, seen)``; empties them."""
+    for (lang, n), table in held.items():
+        columns = [pa.array([lang] * len(table)), pa.array([n] * len(table), pa.int32())]
+        columns += [pa.array(list(table)), pa.array(list(table.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "n", "gram", "seen"])
+    held.clear()
 
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's counts of whole words, marked n = 0."""
+    held: dict[tuple[str, int], Counter] = defaultdict(Counter)
     for batch in batches:
         for text, lang in zip(batch.column(0), batch.column(1)):
-            counter = held[lang.as_py()]
+            counter = held[lang.as_py(), 0]
             for some in words(text.as_py()):
                 counter.update(some)
         if sum(map(len, held.values())) > HELD_WORDS:
-            yield from flush()
-    yield from flush()
+            yield from _counted(held)
+    yield from _counted(held)
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The task's counts of n-grams, from the corpus's counts of distinct words."""
+    held: dict[tuple[str, int], Counter] = defaultdict(Counter)
+    for batch in batches:
+        for lang, word, seen in zip(*(batch.column(c).to_pylist() for c in range(3))):
+            for n in GRAMS:
+                table = held[lang, n]
+                for gram in grams(word, n):
+                    table[gram] += seen
+        if sum(map(len, held.values())) > HELD_WORDS:
+            yield from _counted(held)
+    yield from _counted(held)
 
 
 class LanguageModel:
@@ -81,16 +90,28 @@ class LanguageModel:
             for lang, m, gram, seen in rows:
                 if m == n:
                     counts[table[gram], place[lang]] = seen
-            total = counts.sum(axis=0) + 0.5 * max(1, len(table))
+            total = counts.sum(axis=0) + 0.5 * (len(table) + 1)
             self.scores[n] = np.log((counts + 0.5) / total).astype(np.float32)
 
-    def unseen(self, word: str) -> np.ndarray:
-        """The mean score of a word's known n-grams of the longest length that has any."""
+    def unseen(self, some: list[str]) -> np.ndarray:
+        """For each word, the mean score of its known n-grams of the longest length that has any."""
+        out = np.zeros((len(some), len(self.languages)), np.float32)
+        left = list(enumerate(some))
         for n in GRAMS:
-            at = [self.tables[n][g] for g in grams(word, n) if g in self.tables[n]]
-            if at:
-                return self.scores[n][at].mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            table, rows, found, sizes, rest = self.tables[n], [], [], [], []
+            for i, word in left:
+                at = [table[g] for g in grams(word, n) if g in table]
+                if at:
+                    found.append(i)
+                    rows += at
+                    sizes.append(len(at))
+                else:
+                    rest.append((i, word))
+            if found:
+                starts = np.cumsum(sizes) - sizes
+                out[found] = np.add.reduceat(self.scores[n][rows], starts) / np.array(sizes)[:, None]
+            left = rest
+        return out
 
 
 class LanguageScorer:
@@ -115,9 +136,9 @@ class LanguageScorer:
             new = {w for w in some if w not in index}
             if len(index) + len(new) > len(self.matrix):
                 self.matrix = np.concatenate([self.matrix, np.zeros((len(new), self.matrix.shape[1]), np.float32)])
-        for word in new:
-            self.matrix[len(index)] = self.model.unseen(word)
-            index[word] = len(index)
+        if new:
+            self.matrix[len(index) : len(index) + len(new)] = self.model.unseen(list(new))
+            index.update(zip(new, range(len(index), len(index) + len(new))))
         return [index[w] for w in some]
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
@@ -138,8 +159,10 @@ def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, model_wor
     most frequent words and as many n-grams of each length; all rows are counted."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     counted = rows.select(F.col(text_col).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
-    seen = counted.mapInArrow(_count, "lang string, n int, gram string, seen long")
-    totals = seen.groupBy("lang", "n", "gram").agg(F.sum("seen").alias("seen"))
+    kind, total = "lang string, n int, gram string, seen long", F.sum("seen").alias("seen")
+    whole = landed(counted.mapInArrow(_count_words, kind).groupBy("lang", "n", "gram").agg(total), "word-counts")
+    parts = whole.select("lang", "gram", "seen").mapInArrow(_count_grams, kind).groupBy("lang", "n", "gram").agg(total)
+    totals = whole.unionAll(parts)
     first = Window.partitionBy("lang", "n").orderBy(F.desc("seen"), "gram")
     kept = totals.withColumn("place", F.row_number().over(first)).where(F.col("place") <= model_words).drop("place")
     return LanguageModel([tuple(r) for r in kept.toLocalIterator()])
