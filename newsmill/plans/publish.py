@@ -6,7 +6,6 @@ take a Kafka ``Topic`` in deployment (see ``newsmill.jobs``)."""
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,19 +75,18 @@ def feed_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     into the scored table, and compute the sliding trend of the table by ingest time."""
     run = run_folder(spark, "feed_sentiment_trend")
     raw_topic = _ingest_into(spark, folder, run)
-    table = f"feed_scored_{uuid.uuid4().hex[:12]}"
+    table = os.path.join(run, "scored_table")
     SS.run_scoring_job(
         spark,
         raw_topic.stream(spark),
         sentiment_lexicon(spark, folder),
-        table=table,
-        table_location=os.path.join(run, "scored_table"),
+        table_location=table,
         scored_topic=Topic(SCORED_TOPIC, path=os.path.join(run, "scored_topic")),
         trend_path=os.path.join(run, "trend"),
         checkpoint_root=os.path.join(run, "checkpoints", "scoring"),
         once=True,
     )
-    return TR.sentiment_trend(SC.from_scored_table(spark.read.table(table)))
+    return TR.sentiment_trend(SC.from_scored_table(SS.read_scored_table(spark, table)))
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ batch DataFrame. Run continuously, the same plans serve live input (see ``newsmi
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,19 +93,18 @@ def rows_per_batch(spark: SparkSession, folder: str) -> DataFrame:
 def headline_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring job over the raw topic table; returns the scored table's contents."""
     run = run_folder(spark, "headline_scoring")
-    table = f"scored_articles_{uuid.uuid4().hex[:12]}"
+    table = os.path.join(run, "table")
     SS.run_scoring_job(
         spark,
         _raw_stream(spark, folder),
         sentiment_lexicon(spark, folder),
-        table=table,
-        table_location=os.path.join(run, "table"),
+        table_location=table,
         scored_topic=Topic("news-analyzed", path=os.path.join(run, "scored_topic")),
         trend_path=os.path.join(run, "trend"),
         checkpoint_root=os.path.join(run, "checkpoints"),
         once=True,
     )
-    return spark.read.table(table)
+    return SS.read_scored_table(spark, table)
 
 
 def feed_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:

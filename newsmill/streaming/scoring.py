@@ -5,7 +5,7 @@ A lexicon of moderate size travels in the plan and scores the stream row by row.
 micro-batch is scored by the batch job (a join with the lexicon) and landed, and the landed rows are the
 stream.
 
-Scoring happens once: the table is written by an exactly-once file sink and every other query
+Scoring happens once: every micro-batch is one folder of the table, written once, and every other query
 streams from the table, instead of decoding and scoring the topic once per sink.
 """
 
@@ -20,15 +20,31 @@ from newsmill.functions.sentiment import MAX_LITERAL_TERMS
 from newsmill.operators import messages as M
 from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
-from newsmill.sources.schemas import SCORED_TABLE_DDL
+from newsmill.sources.schemas import SCORED_TABLE, SCORED_TABLE_DDL
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import OnceSink, SnapshotSink, StreamingJob, ensure_folder, run_in_order, run_together
+from newsmill.streaming.sinks import OnceSink, SnapshotSink, StreamingJob, ensure_folder, is_complete, run_in_order, run_together
 
 
-def ensure_scored_table(spark: SparkSession, table: str, location: str) -> None:
-    """Create the seven-column Parquet scored table if it does not exist."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({SCORED_TABLE_DDL}) USING parquet LOCATION '{location}'")
+def ensure_scored_table(spark: SparkSession, location: str, table: str | None = None) -> None:
+    """Create the folder of the seven-column scored table and, when named, its catalog entry."""
     ensure_folder(spark, location)
+    if table:
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({SCORED_TABLE_DDL}) USING parquet "
+            f"OPTIONS ('recursiveFileLookup' = 'true') LOCATION '{location}'"
+        )
+
+
+def read_scored_table(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema(SCORED_TABLE).option("recursiveFileLookup", "true").parquet(location)
+
+
+def load_scored(scored: DataFrame, location: str, load_id: str) -> None:
+    """Add one batch load to the scored table. A load is one folder, written once: running it again adds
+    nothing, and one that broke off is written anew."""
+    target = os.path.join(location, f"load={load_id}")
+    if not is_complete(scored.sparkSession, target):
+        SC.to_scored_table(scored).write.mode("overwrite").parquet(target)
 
 
 def scored_stream(
@@ -52,20 +68,19 @@ def scored_stream(
     return rows, [StreamingJob(writer.foreachBatch(OnceSink(landed, scored)), "score_batches")]
 
 
-def table_plan(scored: DataFrame, table: str, checkpoint: str) -> StreamingJob:
-    """Append scored rows to the table through the exactly-once file sink; an empty micro-batch
-    adds no file."""
-    rows = SC.to_scored_table(scored)
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer, "scored_table", table=table)
+def table_plan(scored: DataFrame, location: str, checkpoint: str) -> StreamingJob:
+    """Add the scored rows of every micro-batch to the table, in a folder of their own."""
+    writer = scored.writeStream.option("checkpointLocation", checkpoint)
+    return StreamingJob(writer.foreachBatch(OnceSink(location, SC.to_scored_table)), "scored_table")
 
 
 def fanout_plans(
-    spark: SparkSession, table: str, scored_topic: Topic, trend_path: str, checkpoint_root: str, preview: bool = False, retain: int | None = None
+    spark: SparkSession, location: str, scored_topic: Topic, trend_path: str, checkpoint_root: str, preview: bool = False, retain: int | None = None
 ) -> list[StreamingJob]:
     """Queries that stream from the scored table: JSON messages to the scored topic, the complete
     sliding trend after every micro-batch, and console previews of both the scored rows and the trend."""
-    scored = SC.from_scored_table(spark.readStream.table(table))
+    table = spark.readStream.schema(SCORED_TABLE).option("recursiveFileLookup", "true").parquet(location)
+    scored = SC.from_scored_table(table)
     plans = [
         StreamingJob(
             scored_topic.stream_writer(SC.scored_messages(scored, keep=()), os.path.join(checkpoint_root, "topic")),
@@ -101,7 +116,6 @@ def run_scoring_job(
     spark: SparkSession,
     raw: DataFrame,
     lexicon: DataFrame,
-    table: str,
     table_location: str,
     scored_topic: Topic,
     trend_path: str,
@@ -110,15 +124,18 @@ def run_scoring_job(
     preview: bool = False,
     retain: int | None = None,
     max_literal_terms: int = MAX_LITERAL_TERMS,
+    table: str | None = None,
 ) -> None:
     """Create the table if absent, then run the scoring query and its fan-out. With ``once`` the
     queries drain the available input in dependency order; otherwise all run continuously and a
     failure of any one stops the job."""
-    ensure_scored_table(spark, table, table_location)
+    ensure_scored_table(spark, table_location, table)
     scored, plans = scored_stream(raw, lexicon, os.path.join(checkpoint_root, "scoring"), max_literal_terms)
-    plans.append(table_plan(scored, table, os.path.join(checkpoint_root, "table")))
-    plans += fanout_plans(spark, table, scored_topic, trend_path, checkpoint_root, preview, retain)
+    plans.append(table_plan(scored, table_location, os.path.join(checkpoint_root, "table")))
+    plans += fanout_plans(spark, table_location, scored_topic, trend_path, checkpoint_root, preview, retain)
     if once:
         run_in_order(plans)
+        if table:
+            spark.catalog.refreshTable(table)
     else:
         run_together(spark, plans)

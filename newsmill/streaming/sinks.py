@@ -133,17 +133,15 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
 
 
 class StreamingJob:
-    """A streaming query ready to start: a configured writer and how to start it (``start()`` by
-    default, ``toTable(name)`` for a catalog table)."""
+    """A streaming query ready to start: a configured writer and how to start it (with a
+    trigger)."""
 
-    def __init__(self, writer: DataStreamWriter, name: str, table: str | None = None):
+    def __init__(self, writer: DataStreamWriter, name: str):
         self.writer = writer.queryName(name)
         self.name = name
-        self.table = table
 
     def start(self, trigger: dict) -> StreamingQuery:
-        w = self.writer.trigger(**trigger)
-        return w.toTable(self.table) if self.table else w.start()
+        return self.writer.trigger(**trigger).start()
 
 
 def run_once(plan: StreamingJob) -> StreamingQuery:

@@ -71,3 +71,32 @@ def test_kafka_records_carry_key_and_value_only(spark):
     folder = Topic("news-raw", path="unused").records(values)
     assert folder.columns == ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
     assert folder.select("partition", "offset").first() == (0, 5)
+
+
+def test_scoring_and_dashboard_jobs_share_one_table_with_a_backfill(spark, tmp_folder):
+    from newsmill.jobs import dashboard, scoring
+    from newsmill.operators import scoring as SC
+    from newsmill.plans import headlines as PH
+    from newsmill.streaming.scoring import load_scored
+    from newsmill.streaming.sinks import latest_snapshot
+
+    folder = data_dir("sf0.001")
+    raw, table, ck = (os.path.join(tmp_folder, x) for x in ("raw", "table", "ck"))
+    spark.read.parquet(os.path.join(folder, "news_raw.parquet")).write.parquet(raw)
+    lexicon = os.path.join(folder, "sentiment_lexicon.parquet")
+    args = ["--input", raw, "--lexicon", lexicon, "--output", table, "--checkpoint", ck, "--once", "--table", "scored_by_job"]
+    old = PH.score_headlines(spark, folder).limit(10)
+    for _ in range(2):  # a rerun of either adds nothing
+        scoring.main(args)
+        load_scored(old, table, "march")
+    spark.catalog.refreshTable("scored_by_job")
+    rows = spark.read.table("scored_by_job")
+    assert rows.columns == SC.SCORED_COLUMNS
+    assert rows.count() == PH.score_headlines(spark, folder).count() + 10
+
+    shown, ck = os.path.join(tmp_folder, "shown"), os.path.join(tmp_folder, "dashboard-ck")
+    topic = os.path.join(tmp_folder, "ck", "scored_topic")
+    dashboard.main(["--input", topic, "--output", shown, "--checkpoint", ck, "--once"])
+    labels = latest_snapshot(spark, os.path.join(shown, "labels")).collect()
+    # The job ran once before the backfill and once after it, so its topic has both.
+    assert sum(r["article_count"] for r in labels) == rows.count()

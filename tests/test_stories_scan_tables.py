@@ -108,15 +108,15 @@ def test_backfill_is_idempotent(spark, tmp_folder):
     from newsmill.operators import messages as M
     from newsmill.operators import scoring as SC
     from newsmill.sources.tables import news_raw, sentiment_lexicon
+    from newsmill.streaming.scoring import load_scored, read_scored_table
 
     folder = data_dir("sf0.001")
     scored = SC.score(M.articles(news_raw(spark, folder)), sentiment_lexicon(spark, folder))
-    table = "backfill_idempotent_case"
     for _ in range(2):
-        PT.load_scored(spark, scored, table, os.path.join(tmp_folder, "t"), "load-1")
-    assert spark.read.table(table).count() == news_raw(spark, folder).count()
-    PT.load_scored(spark, scored, table, os.path.join(tmp_folder, "t"), "load-2")
-    assert spark.read.table(table).count() == 2 * news_raw(spark, folder).count()
+        load_scored(scored, tmp_folder, "load-1")
+    assert read_scored_table(spark, tmp_folder).count() == news_raw(spark, folder).count()
+    load_scored(scored, tmp_folder, "load-2")
+    assert read_scored_table(spark, tmp_folder).count() == 2 * news_raw(spark, folder).count()
 
 
 def test_upsert_rerun_changes_nothing(spark, tmp_folder):
