@@ -21,10 +21,9 @@ LANGUAGE = "en"
 PAGE_SIZE = 20
 UNKNOWN_SOURCE = "unknown"
 
-# A response landed twice is an identical copy with the same poll_id. Copies are removed after
-# the rows are flattened (or reduced to plain columns) with ``distinct()``: a hash aggregation
-# over plain columns with map-side partial results, keyed by the whole row, so no poll is a hot
-# key and no response array is ever sorted or shuffled whole.
+# A response landed twice is an identical copy with the same poll_id. Where rows are reduced to a few
+# plain columns, ``distinct()`` removes the copies: a hash aggregation keyed by the whole row, so no poll is
+# a hot key. Rows that carry texts are compared only for polls that came more than once.
 
 
 def ok_responses(responses: DataFrame) -> DataFrame:
@@ -50,9 +49,16 @@ def error_responses(responses: DataFrame) -> DataFrame:
 
 def flatten_articles(ok: DataFrame) -> DataFrame:
     """One row per array element of ok responses, in array order; null or empty arrays give none.
-    Rows of a response landed twice are kept once."""
+    Rows of a response landed twice are kept once; only such responses are shuffled."""
+    again = ok.groupBy(F.col("poll_id").alias("again")).count().where(F.col("count") > 1)
+    same = F.col("poll_id").eqNullSafe(F.col("again"))
+    once, repeated = ok.join(again, same, "left_anti"), ok.join(again, same, "left_semi")
+    return _exploded(once).unionAll(_exploded(repeated).distinct())
+
+
+def _exploded(ok: DataFrame) -> DataFrame:
     exploded = ok.select("poll_id", "fetched_at", F.posexplode("articles").alias("position", "a"))
-    flat = exploded.select(
+    return exploded.select(
         "poll_id",
         F.col("position").cast("int").alias("position"),
         "fetched_at",
@@ -63,7 +69,6 @@ def flatten_articles(ok: DataFrame) -> DataFrame:
         F.col("a.publishedAt").alias("published_at"),
         F.col("a.language").alias("language"),
     )
-    return flat.distinct()
 
 
 def matches(title: Column, description: Column, keyword: str = KEYWORD) -> Column:
@@ -114,11 +119,16 @@ def _page_compare(left: Column, right: Column) -> Column:
     return F.when(by_time != 0, by_time).when(by_url != 0, by_url).otherwise(by_pos)
 
 
+def selects(article: Column, keyword: str = KEYWORD, language: str = LANGUAGE) -> Column:
+    """Whether an element of a response's article array matches the keyword and the language."""
+    hit = matches(article["title"], article["description"], keyword)
+    return hit & F.coalesce(article["language"] == language, F.lit(False))
+
+
 def paged_rows(responses: DataFrame, keyword: str = KEYWORD, language: str = LANGUAGE, k: int = PAGE_SIZE) -> DataFrame:
     """The ``k`` latest matching articles of every response, ranked, computed inside each
     response's own article array (filter, sort, slice): no shuffle and no window, so the same
     code pages a stream of responses."""
-    kw = keyword.lower()
 
     def tag(a: Column, i: Column) -> Column:
         return F.struct(
@@ -132,13 +142,7 @@ def paged_rows(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
             utc_time(a["publishedAt"]).alias("published_ts"),
         )
 
-    def keep(a: Column) -> Column:
-        hit = F.coalesce(F.lower(a["title"]).contains(kw), F.lit(False)) | F.coalesce(
-            F.lower(a["description"]).contains(kw), F.lit(False)
-        )
-        return hit & F.coalesce(a["language"] == language, F.lit(False))
-
-    selected = F.filter(F.transform(F.col("articles"), tag), keep)
+    selected = F.filter(F.transform(F.col("articles"), tag), lambda a: selects(a, keyword, language))
     page = F.slice(F.array_sort(selected, _page_compare), 1, k)
     rows = responses.select("poll_id", "fetched_at", F.posexplode(page).alias("i", "a"))
     paged = rows.select(
@@ -220,33 +224,22 @@ def poll_yield(responses: DataFrame, keyword: str = KEYWORD, language: str = LAN
     """Per poll: articles returned, matched, paged, new (first arrival of their key among all
     paged rows) and published (new with a non-empty cleaned title).
 
-    Every count is a per-poll aggregate; the first-arrival rows are found by the same partial
-    aggregation as the ingest and then counted per poll, so nothing is joined back on the URL."""
-    polls = poll_summaries(responses)
-    ok = ok_responses(responses)
-    flat = flatten_articles(ok)
-    selected = select_articles(flat, keyword, language)
-    paged = paged_rows(ok, keyword, language, k)
-    first = first_arrivals(paged, ["title"])
-    per_poll = [
-        selected.groupBy("poll_id").agg(F.count(F.lit(1)).alias("matched")),
-        paged.groupBy("poll_id").agg(F.count(F.lit(1)).alias("paged")),
-        first.groupBy("poll_id").agg(
-            F.count(F.lit(1)).alias("new"), F.count_if(clean_text("title") != "").alias("published")
-        ),
-    ]
-    out = polls.select(
+    What a poll returned, matched and paged is counted inside its own article array. Only new and published
+    articles need the other polls: their first arrivals are found by the same partial aggregation as in the
+    ingest and counted per poll, so nothing is joined back on the URL."""
+    is_ok = F.col("status").eqNullSafe("ok")
+    matched = F.coalesce(F.size(F.filter("articles", lambda a: selects(a, keyword, language))), F.lit(0))
+    counts = {"returned": F.coalesce(F.size("articles"), F.lit(0)), "matched": matched, "paged": F.least(matched, F.lit(k))}
+    polls = responses.select(
         "poll_id",
         "fetched_at",
         "status",
-        F.when(F.col("status").eqNullSafe("ok"), F.col("article_count")).otherwise(F.lit(0)).cast("long").alias("returned"),
+        *[F.when(is_ok, F.greatest(c, F.lit(0))).otherwise(0).cast("long").alias(name) for name, c in counts.items()],
+    ).distinct()
+    first = first_arrivals(paged_rows(ok_responses(responses), keyword, language, k), ["title"])
+    new = first.groupBy(F.col("poll_id").alias("of")).agg(
+        F.count(F.lit(1)).alias("new"), F.count_if(clean_text("title") != "").alias("published")
     )
-    for agg in per_poll:
-        out = out.join(agg, "poll_id", "left")
-    return out.select(
-        "poll_id",
-        "fetched_at",
-        "status",
-        "returned",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("matched", "paged", "new", "published")],
+    return polls.join(new, F.col("poll_id") == F.col("of"), "left").select(
+        *polls.columns, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new", "published")]
     )

@@ -100,3 +100,33 @@ def test_scoring_and_dashboard_jobs_share_one_table_with_a_backfill(spark, tmp_f
     labels = latest_snapshot(spark, os.path.join(shown, "labels")).collect()
     # The job ran once before the backfill and once after it, so its topic has both.
     assert sum(r["article_count"] for r in labels) == rows.count()
+
+
+def test_numbered_export_files_join_records_that_span_lines(spark, tmp_folder):
+    import csv
+    from collections import Counter
+
+    from newsmill.operators import multiline
+    from newsmill.sources.files import read_comment_files
+
+    exports = os.path.join(tmp_folder, "exports")
+    os.makedirs(exports)
+    want = Counter()
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(exports, name), "w", encoding="utf-8", newline="") as f:
+            out = csv.writer(f, lineterminator="\n")
+            for i in range(400):
+                out.writerow([f"v{i}", f"Trailer, {i % 7}", i, "", f'a "quoted"\ncomment, {i}' * (i % 4), 1])
+                want[f"Trailer, {i % 7}"] += 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")  # several splits a file
+        lines = read_comment_files(spark, exports, numbered=True).cache()
+        for name in ("a.csv", "b.csv"):
+            with open(os.path.join(exports, name), encoding="utf-8", newline="") as f:
+                text = f.read().split("\n")[:-1]
+            rows = lines.where(lines.file_name.endswith(name)).orderBy("line_no").collect()
+            assert [(r["line_no"], r["line"]) for r in rows] == list(enumerate(text, 1))
+        assert dict(multiline.comments_per_title(lines).collect()) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

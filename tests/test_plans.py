@@ -65,3 +65,10 @@ def test_every_comment_line_is_split_once(spark, sf0001):
         splits = [line for line in plan.splitlines() if "regexp_extract_all(concat(," in line]
         assert sum(line.count("regexp_extract_all(concat(,") for line in splits) == 1, plan
         assert not any("Filter" in line for line in splits)
+
+
+def test_poll_yield_reads_the_responses_twice_at_most(spark, sf0001):
+    from newsmill.plans import feed
+
+    plan = feed.feed_poll_yield(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") <= 2
