@@ -81,6 +81,8 @@ def record_lines(lines: DataFrame, block: int = 1 << 16) -> DataFrame:
         F.col("_forced_in").alias("_forced_state"),
         F.col("flips_through").alias("_flips_at_forced"),
     )
+    # Lines before any forced state match nothing; a key of their own keeps them spread out.
+    t = t.withColumn("last_forced", F.coalesce("last_forced", -1 - F.col("line_no")))
     t = t.join(forced_rows, ["file_name", "last_forced"], "left")
     flips_since = F.col("flips_before") - F.coalesce(F.col("_flips_at_forced"), F.lit(0))
     base_state = F.coalesce(F.col("_forced_state"), F.lit(False))
