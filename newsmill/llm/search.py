@@ -32,8 +32,8 @@ BLOCK_DOCS = 1_024
 HELD_DOCS, HELD_BYTES = 4_096, 16 << 20
 QUERIES_AT_ONCE = 4_096
 DENSE_FROM = 24
-PAIRS_AT_ONCE = 1 << 20
-HELD_WORDS = 500_000
+PAIRS_AT_ONCE = 1 << 18
+HELD_WORDS = 200_000
 SLACK = 1e-9
 _WORD = re.compile(r"\w+")
 _INDEX = "ids binary, sizes binary, terms binary, starts binary, docs binary, counts binary, n_docs long, n_words long"
@@ -184,7 +184,8 @@ def _best(queries: Queries, k: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     firsts = np.flatnonzero(np.diff(queries.query, prepend=-1))
     asked = queries.query[firsts]
     for batch in batches:
-        for row in batch.to_pylist():
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
             ids, postings = np.frombuffer(row["ids"], np.int64), _postings(row, queries)
             places, lengths, _, impacts = postings
             if not len(places):

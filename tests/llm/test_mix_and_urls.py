@@ -57,9 +57,8 @@ def test_sources_come_near_their_targets(spark, corpus, monkeypatch):
     # Every shard is a fair sample of the mix.
     total = sum(taken.values())
     assert all(0.6 < sum(c.values()) * 8 / total < 1.4 and c["a"] > 0 for c in shards.values()) and len(shards) == 8
-    assert rows == mixing.mix_sources(corpus, table, "n_words", shard_levels=3).collect() or sorted(map(str, rows)) == sorted(
-        map(str, mixing.mix_sources(corpus.repartition(7), table, "n_words", shard_levels=3).collect())
-    )
+    again = mixing.mix_sources(corpus.repartition(7), table, "n_words", shard_levels=3).collect()
+    assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
 def test_quota_splits_keep_every_draw(spark):
