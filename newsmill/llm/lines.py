@@ -208,7 +208,7 @@ def drop_repeated_lines(
         rows = []
         for text, drop in zip(texts, drops):
             lines = (text or b"").split(b"\n")
-            if drop is None:
+            if text is None or drop is None:
                 rows.append((text, len(lines), 0))
                 continue
             gone = {*drop.view(np.uint64).tolist()}
