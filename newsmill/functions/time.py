@@ -34,3 +34,8 @@ def utc_iso(ts: Column | str) -> Column:
     """Render an instant as ``yyyy-MM-ddTHH:mm:ss.ffffff`` in UTC, whatever the session zone."""
     shifted = F.to_utc_timestamp(_col(ts), F.current_timezone())
     return F.date_format(shifted, ISO_MICROS)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session zone."""
+    return F.to_date(F.to_utc_timestamp(_col(ts), F.current_timezone()))

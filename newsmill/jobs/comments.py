@@ -1,19 +1,22 @@
 """Comment jobs over raw CSV export files, each writing key/value records (JSON key, tab, JSON
-value) to the output folder.
+value) to the output folder; ``table`` writes the typed comment table to ``<output>/comments`` and records too short
+for it to ``<output>/rejected``.
 
     spark-submit --py-files newsmill.zip newsmill/jobs/comments.py most_commented --input exports/ --output out/ --checkpoint ck/
 """
 
 from __future__ import annotations
 
+import os
 import sys
 
 from newsmill.jobs.common import parser, session
 from newsmill.operators import comments as C
 from newsmill.operators import export as X
+from newsmill.operators.multiline import load_comment_table
 from newsmill.sources.files import read_comment_files
 
-JOBS = ("most_commented", "sentiment_per_trailer", "trending_keywords")
+JOBS = ("most_commented", "sentiment_per_trailer", "trending_keywords", "table")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -21,6 +24,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("job", choices=JOBS)
     args = p.parse_args(argv)
     spark = session(f"comments-{args.job}", args.checkpoint)
+    if args.job == "table":
+        lines = read_comment_files(spark, args.input, numbered=True)
+        load_comment_table(lines, os.path.join(args.output, "comments"), os.path.join(args.output, "rejected"))
+        return
     records = C.comment_records(read_comment_files(spark, args.input))
     if args.job == "most_commented":
         top = C.most_commented_title(C.comments_per_title(records))

@@ -11,11 +11,12 @@ a large share of the comments costs one partial row per task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.csv import csv_fields, field, first_field, last_field, rating_of, title_of, without_cr
 from newsmill.functions.text import keywords
+from newsmill.functions.time import utc_date
 from newsmill.operators.common import half_even_ratio, top_k, top_k_per_group
 
 HEADER_FIRST_FIELD = "video_id"
@@ -253,3 +254,22 @@ def keyword_rating_lift(records: DataFrame) -> DataFrame:
         lift["neg"].alias("negative_lift"),
         lift["pos"].alias("positive_lift"),
     )
+
+
+def reaction_curve(comments: DataFrame) -> DataFrame:
+    """How comments and ratings of each title build up: per title and ``day`` since its first dated comment (day
+    0), the comments of that day, all comments so far and the mean of all ratings so far.
+
+    Comments are first counted per title and day, so the running totals see a row per day, not per comment."""
+    dated = comments.where((F.col("video_title") != "") & F.col("published_at").isNotNull())
+    daily = dated.groupBy("video_title", utc_date("published_at").alias("date")).agg(
+        F.count(F.lit(1)).alias("comment_count"), F.count("rating").alias("rated"), F.sum("rating").alias("ratings")
+    )
+    so_far = Window.partitionBy("video_title").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "video_title",
+        F.date_diff("date", F.min("date").over(so_far)).alias("day"),
+        "comment_count",
+        F.sum("comment_count").over(so_far).alias("total_comments"),
+        F.try_divide(F.sum("ratings").over(so_far), F.sum("rated").over(so_far)).alias("avg_rating"),
+    )

@@ -159,3 +159,13 @@ def short_records(recs: DataFrame) -> DataFrame:
     """Records with too few fields for a comment, to be looked at: where they begin and what they hold."""
     short = recs.where(F.size("fields") < RATING_FIELDS)
     return short.select("line_id", "file_name", "line_no", F.size("fields").alias("field_count"), "fields")
+
+
+def load_comment_table(lines: DataFrame, table: str, rejected: str) -> DataFrame:
+    """Write the comment table to ``table`` and short records to ``rejected``, both new folders, and return the
+    table as written."""
+    recs = records(lines)
+    comments = typed_comments(recs)
+    comments.write.parquet(table)
+    short_records(recs).write.parquet(rejected)
+    return lines.sparkSession.read.schema(comments.schema).parquet(table)

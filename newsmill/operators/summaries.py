@@ -74,3 +74,17 @@ def outlet_daily_trend(scored: DataFrame) -> DataFrame:
             *[F.count_if(F.col("sentiment") == lab).alias(lab) for lab in LABELS],
         )
     )
+
+
+def label_agreement(scored: DataFrame) -> DataFrame:
+    """Per rating (-1, 0, 1) and label, how many rated comments the scorer gave that label and their share of the
+    rating's comments (null where a rating has none). Always nine rows."""
+    cells = [(rating, label) for rating in (-1, 0, 1) for label in LABELS]
+    hits = [F.count_if((F.col("rating") == r) & (F.col("sentiment") == lab)) for r, lab in cells]
+    rows = [
+        F.struct(F.lit(r).alias("rating"), F.lit(lab).alias("sentiment"), F.col(f"n{i}").alias("comment_count"))
+        for i, (r, lab) in enumerate(cells)
+    ]
+    counts = scored.agg(*[hit.alias(f"n{i}") for i, hit in enumerate(hits)]).select(F.inline(F.array(*rows)))
+    of_rating = F.sum("comment_count").over(Window.partitionBy("rating"))
+    return counts.withColumn("share", F.try_divide(F.col("comment_count"), of_rating))

@@ -7,6 +7,8 @@ pre-aggregates per task before the shuffle. The same code runs on a stream.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +16,11 @@ from newsmill.functions.text import keywords
 from newsmill.functions.time import utc_day, utc_time
 from newsmill.operators.approx import approx_distinct
 from newsmill.operators.common import top_k_per_group
+from newsmill.operators.scan import Running, running
 
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "1 minute"
+LATENESS_BOUNDS = (1, 5, 10, 30, 60, 180)
 
 
 def with_event_time(df: DataFrame, text_col: str = "timestamp") -> DataFrame:
@@ -91,3 +95,23 @@ def trending_keywords_per_window(articles: DataFrame, size: str = "1 hour", k: i
     )
     ranked = top_k_per_group(counts, ["window_start"], k, [F.desc("word_count"), F.asc("word")])
     return ranked.select("window_start", F.col("rank").cast("int"), "word", "word_count")
+
+
+def late_messages(articles: DataFrame, bounds: Sequence[int] = LATENESS_BOUNDS) -> DataFrame:
+    """Per lateness bound in minutes: how many messages with an event time lag further behind the latest event
+    time seen up to them, and their share of all (null when there are none). Messages follow each other by
+    ``broker_time``, partition and offset.
+
+    The latest time seen is a running maximum over blocks of one minute of the topic, and all bounds are counted
+    in one pass."""
+    timed = with_event_time(articles).select(
+        "event_time", F.unix_micros("broker_time").alias("sent"), F.struct("partition", "offset").alias("place")
+    )
+    latest = Running("latest", F.col("event_time"), how="max", inclusive=True)
+    seen = running(timed, [], "sent", [latest], tiebreak="place", block=60_000_000)
+    behind = F.unix_micros("latest") - F.unix_micros("event_time")
+    counts = seen.agg(F.count(F.lit(1)).alias("all"), *[F.count_if(behind > b * 60_000_000).alias(f"late_{b}") for b in bounds])
+    per_bound = [F.struct(F.lit(b).alias("bound_minutes"), F.col(f"late_{b}").alias("late_messages")) for b in bounds]
+    return counts.select("all", F.inline(F.array(*per_bound))).select(
+        "bound_minutes", "late_messages", F.try_divide("late_messages", "all").alias("share")
+    )

@@ -8,12 +8,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.functions.text import clean_text
 from newsmill.operators import approx as A
 from newsmill.operators import comments as C
 from newsmill.operators import export as X
 from newsmill.operators import multiline as ML
+from newsmill.operators import scoring as SC
+from newsmill.operators import summaries as SU
 from newsmill.session import run_folder
-from newsmill.sources.tables import comment_lines
+from newsmill.sources.tables import comment_lines, sentiment_lexicon
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +117,24 @@ def comments_per_title_multiline(spark: SparkSession, folder: str) -> DataFrame:
     return ML.comments_per_title(comment_lines(spark, folder))
 
 
+def comment_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the typed comment table, and the records too short for it beside it; return the table as written."""
+    out = run_folder(spark, "comment_table_load")
+    return ML.load_comment_table(comment_lines(spark, folder), os.path.join(out, "comments"), os.path.join(out, "rejected"))
+
+
+def trailer_reaction_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments and ratings of every trailer by its age in days."""
+    return C.reaction_curve(ML.typed_comments(ML.records(comment_lines(spark, folder))))
+
+
+def scorer_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline scorer's labels for all rated comments against their ratings."""
+    rated = ML.typed_comments(ML.records(comment_lines(spark, folder))).where(F.col("rating").isNotNull())
+    cleaned = rated.select("line_id", "rating", clean_text("comment").alias("title"))
+    return SU.label_agreement(SC.score(cleaned, sentiment_lexicon(spark, folder), key_cols=("line_id",)))
+
+
 def comment_result_records(spark: SparkSession, folder: str) -> DataFrame:
     """The three comment jobs' key/value records (not written)."""
     return X.records(most_commented_title(spark, folder), sentiment_per_trailer(spark, folder), trending_keywords(spark, folder))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsmill.operators import feed as FD
+from newsmill.operators import revisions as RV
 from newsmill.operators import scoring as SC
 from newsmill.operators import stories as ST
 from newsmill.operators import trends as TR
@@ -69,6 +70,14 @@ def story_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return ST.story_sentiment(story_clusters(spark, folder), score_ingested_articles(spark, folder))
 
 
+def headline_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every article's headline, with its score and how far the edit moved it."""
+    scored = SC.score(RV.headline_versions(feed_articles_flat(spark, folder)), sentiment_lexicon(spark, folder), key_cols=("url", "version"))
+    return RV.with_score_change(scored).select(
+        "url", "version", "title", "first_seen", "last_seen", "sightings", "sentiment", "sentiment_score", "score_change"
+    )
+
+
 # Reference SQL (DuckDB) for the feed queries, over a view ``feed_responses``. Identical response
 # copies share a poll_id, so one row per poll is kept.
 _WS = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
@@ -155,3 +164,25 @@ SCORE_INGESTED_ARTICLES_SQL = _INGEST_SCORING_CTE + """
 SELECT id, title, text, source, "timestamp", sentiment, sentiment_score FROM labelled"""
 
 INGESTED_SENTIMENT_TREND_SQL = _INGEST_SCORING_CTE + "SELECT * FROM trend"
+
+
+HEADLINE_REVISIONS_SQL = (
+    _FEED_CTE
+    + f""", sighted AS (
+  SELECT url, fetched_at, poll_id, position, {_clean_sql('title')} AS title FROM flat WHERE url <> ''
+), marked AS (
+  SELECT *, title IS DISTINCT FROM lag(title) OVER (PARTITION BY url ORDER BY fetched_at, poll_id, position) AS changed
+  FROM sighted WHERE title NOT IN ('', 'Removed')
+), numbered AS (
+  SELECT *, sum(changed::INT) OVER (PARTITION BY url ORDER BY fetched_at, poll_id, position) AS version FROM marked
+), versions AS (
+  SELECT url, CAST(version AS INTEGER) AS version, any_value(title) AS title, min(fetched_at) AS first_seen,
+         max(fetched_at) AS last_seen, count(*) AS sightings, url AS id, '' AS text, '' AS source, '' AS "timestamp"
+  FROM numbered GROUP BY url, version
+)"""
+    + scoring_ctes("versions", ("url", "version"))
+    + """
+SELECT url, version, v.title, first_seen, last_seen, sightings, sentiment, sentiment_score,
+       round(sentiment_score - lag(sentiment_score) OVER (PARTITION BY url ORDER BY version), 4) AS score_change
+FROM versions v JOIN labelled USING (url, version)"""
+)

@@ -57,6 +57,11 @@ def daily_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
     return TR.daily_sentiment(score_headlines(spark, folder))
 
 
+def watermark_loss_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many headlines come too late for each possible watermark of the trend."""
+    return TR.late_messages(M.decode_messages(news_raw(spark, folder), broker_time=True))
+
+
 def trend_label_share(spark: SparkSession, folder: str) -> DataFrame:
     return TR.trend_label_share(sentiment_trend(spark, folder))
 
@@ -231,3 +236,12 @@ SELECT source, CAST(substring("timestamp", 1, 10) AS DATE) AS day, count(*) AS a
        avg(sentiment_score) AS avg_score, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative, count(*) FILTER (WHERE sentiment = 'neutral') AS neutral
 FROM timed WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+WATERMARK_LOSS_REPORT_SQL = _HEADLINES_CTE + """
+, lateness AS (
+  SELECT max(event_time) OVER (ORDER BY m.broker_time, m."partition", m."offset") - event_time AS late
+  FROM timed JOIN msgs m USING ("partition", "offset") WHERE event_time IS NOT NULL
+)
+SELECT b.bound_minutes, count(l.late) FILTER (WHERE l.late > to_minutes(b.bound_minutes)) AS late_messages,
+       count(l.late) FILTER (WHERE l.late > to_minutes(b.bound_minutes)) / nullif(count(l.late), 0) AS share
+FROM (VALUES (1), (5), (10), (30), (60), (180)) b(bound_minutes) LEFT JOIN lateness l ON true GROUP BY 1"""

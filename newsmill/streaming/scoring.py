@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from newsmill.functions.sentiment import MAX_LITERAL_TERMS
@@ -139,3 +140,20 @@ def run_scoring_job(
             spark.catalog.refreshTable(table)
     else:
         run_together(spark, plans)
+
+
+def run_with_history(
+    spark: SparkSession, history: DataFrame, raw: DataFrame, handover: Column, lexicon: DataFrame, table_location: str, **job
+) -> None:
+    """Fill one scored table from a topic's past and its future: messages with a broker time before ``handover``
+    are scored in one batch from ``history``, all later ones by the scoring job from ``raw``. ``job`` holds the other
+    arguments of ``run_scoring_job``.
+
+    The past is loaded once per table, so a restart goes on with the stream. Every message lies on one side of the
+    handover; its place never changes what the table holds in the end."""
+    ensure_scored_table(spark, table_location, job.get("table"))
+    past = M.articles(history.where(F.col("timestamp") < handover))
+    terms = job.get("max_literal_terms", MAX_LITERAL_TERMS)
+    scored = SC.score(past, lexicon, key_cols=("partition", "offset"), max_literal_terms=terms)
+    load_scored(scored, table_location, "history")
+    run_scoring_job(spark, raw.where(F.col("timestamp") >= handover), lexicon, table_location, **job)

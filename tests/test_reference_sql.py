@@ -47,6 +47,7 @@ for _module in (PF, PH):
 
 REFERENCE["feed_sentiment_trend"] = (PP.feed_sentiment_trend, PF.INGESTED_SENTIMENT_TREND_SQL)
 REFERENCE["scored_table_load"] = (PT.scored_table_load, PH.SCORED_TABLE_SQL)
+REFERENCE["scored_table_handover"] = (PT.scored_table_handover, PH.SCORED_TABLE_SQL)
 REFERENCE["scored_table_upsert"] = (PT.scored_table_upsert, PH.SCORED_TABLE_UPSERT_SQL)
 REFERENCE["headline_scoring_stream"] = (PS.headline_scoring_stream, PH.SCORED_TABLE_SQL)
 REFERENCE["sentiment_trend_stream"] = (PS.sentiment_trend_stream, PH.SENTIMENT_TREND_SQL)

@@ -17,10 +17,11 @@ from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
 from newsmill.plans import headlines as PH
 from newsmill.plans import streams as PS
+from newsmill.plans import tables as PT
 from newsmill.sources.schemas import TOPIC_MESSAGE
 from newsmill.streaming import queries as Q
 from newsmill.streaming.sinks import latest_snapshot, run_once, folded_changes
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows
 from tests.test_feed_and_messages import py_time
 
 
@@ -253,3 +254,22 @@ def test_dashboard_refresh_equals_the_batch_shares(spark):
     folder = odd()
     got = {r["sentiment"]: (r["article_count"], round(r["share"], 9)) for r in publish.dashboard_refresh(spark, folder).collect()}
     assert got == {r["sentiment"]: (r["article_count"], round(r["share"], 9)) for r in PH.label_share(spark, folder).collect()}
+
+
+@pytest.mark.parametrize("handover", ["2000-01-01T00:00:00Z", "2100-01-01T00:00:00Z"])
+def test_handover_outside_the_topic_changes_nothing(spark, sf0001, handover):
+    got = PT.scored_table_handover(spark, sf0001, F.lit(handover).cast("timestamp"), preview=False)
+    assert rows(got) == rows(PT.scored_table_load(spark, sf0001))
+
+
+def test_lateness_follows_the_order_of_the_topic(spark):
+    # Made-up messages: (broker minute, offset, event minute).
+    seen = [(0, 0, 0), (10, 1, 10), (10, 2, 4), (20, 3, 9), (30, 4, 30), (30, 5, None)]
+    at = "2026-03-02 {:02d}:{:02d}:00".format
+    df = spark.createDataFrame(
+        [(0, o, at(1, b), None if e is None else at(1, e)) for b, o, e in seen], "partition int, offset long, b string, timestamp string"
+    ).withColumn("broker_time", F.col("b").cast("timestamp"))
+    got = {r["bound_minutes"]: (r["late_messages"], r["share"]) for r in TR.late_messages(df, (0, 1, 5, 6)).collect()}
+    assert got == {0: (2, 0.4), 1: (1, 0.2), 5: (1, 0.2), 6: (0, 0.0)}
+    none = TR.late_messages(df.limit(0), (1, 5)).collect()
+    assert [(r["late_messages"], r["share"]) for r in none] == [(0, None)] * 2
