@@ -20,7 +20,7 @@ from newsmill.operators import messages as M
 from newsmill.operators import summaries as SU
 from newsmill.operators import trends as TR
 from newsmill.operators.common import top_k
-from newsmill.streaming.sinks import BATCH_COL, Retention, SnapshotSink, StreamingJob, batch_folder, latest_batch_id
+from newsmill.streaming.sinks import BATCH_COL, ChangeLogSink, Retention, SnapshotSink, StreamingJob, batch_folder, latest_batch_id
 
 WATERMARK_DELAY = "10 minutes"
 
@@ -68,11 +68,12 @@ def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str, retain:
     )
 
 
-def word_counts_plan(words: DataFrame, out: str, checkpoint: str, name: str) -> StreamingJob:
-    """Running word counts in update mode: each batch writes only the words it changed."""
+def word_counts_plan(words: DataFrame, out: str, checkpoint: str, name: str, compact: int = 100) -> StreamingJob:
+    """Running word counts in update mode: each batch writes only the words it changed, and every ``compact``
+    batches the log is compacted."""
     agg = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_count"))
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer.foreachBatch(SnapshotSink(out)), name)
+    return StreamingJob(writer.foreachBatch(ChangeLogSink(out, ["word"], "word_count", compact)), name)
 
 
 def comment_word_stream(lines: DataFrame) -> DataFrame:

@@ -86,18 +86,22 @@ def snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids that have a folder under ``path``, newest first, whether or not their write has finished."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (status.getPath().getName().partition("=") for status in fs.listStatus(hpath))
+    return sorted((int(number) for name, _, number in names if name == BATCH_COL and number.isdigit()), reverse=True)
+
+
 def latest_batch_id(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Newest batch id whose snapshot is complete (strictly before ``before`` when given), or None. A folder
     without Spark's success marker was left by a write that did not finish, and is passed over."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return None
-    ids = []
-    for status in fs.listStatus(hpath):
-        name, _, number = status.getPath().getName().partition("=")
-        if name == BATCH_COL and number.isdigit() and is_complete(spark, status.getPath().toString()):
-            ids.append(int(number))
-    return max((i for i in ids if before is None or i < before), default=None)
+    for i in batch_ids(spark, path):
+        if (before is None or i < before) and is_complete(spark, batch_folder(path, i)):
+            return i
+    return None
 
 
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -108,10 +112,36 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(batch_folder(path, newest))
 
 
-def folded_changes(spark: SparkSession, path: str, key: list[str], value: str) -> DataFrame:
-    """Current values of a change log whose values only grow (running counts): per key, the
-    largest value written by any batch."""
-    return snapshots(spark, path).groupBy(*key).agg(F.max(value).alias(value))
+class ChangeLogSink:
+    """Writes the values that a micro-batch changed as the folder of its batch id and, after every ``compact``
+    batches, the current values of all keys to a folder beside the log. Readers start from the newest of these, so
+    a read never folds more than ``compact`` batches however long the stream has run."""
+
+    def __init__(self, path: str, key: list[str], value: str, compact: int = 100):
+        self.path, self.key, self.value, self.compact = path, key, value, compact
+
+    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        batch_df.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
+        if (batch_id + 1) % self.compact == 0:
+            current = folded_changes(batch_df.sparkSession, self.path, self.key, self.value, before=batch_id)
+            current.write.mode("overwrite").parquet(batch_folder(compacted(self.path), batch_id))
+
+
+def compacted(path: str) -> str:
+    """Where the compacted values of the change log at ``path`` lie."""
+    return path.rstrip("/") + "-compacted"
+
+
+def folded_changes(spark: SparkSession, path: str, key: list[str], value: str, before: int | None = None) -> DataFrame:
+    """Current values of a change log whose values only grow (running counts): per key, the largest value
+    written by any batch. Compacted values stand for all batches up to theirs; with ``before`` only those
+    compacted before that batch are used."""
+    base = latest_batch_id(spark, compacted(path), before)
+    newer = [i for i in batch_ids(spark, path) if base is None or i > base]
+    folders = [batch_folder(path, i) for i in newer if is_complete(spark, batch_folder(path, i))]
+    if base is not None:
+        folders.append(batch_folder(compacted(path), base))
+    return spark.read.parquet(*folders).groupBy(*key).agg(F.max(value).alias(value))
 
 
 def _fs_path(spark: SparkSession, path: str):

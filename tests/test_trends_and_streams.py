@@ -20,7 +20,7 @@ from newsmill.plans import streams as PS
 from newsmill.plans import tables as PT
 from newsmill.sources.schemas import TOPIC_MESSAGE
 from newsmill.streaming import queries as Q
-from newsmill.streaming.sinks import latest_snapshot, run_once, folded_changes
+from newsmill.streaming.sinks import ChangeLogSink, batch_ids, compacted, folded_changes, latest_snapshot, run_once
 from tests.conftest import data_dir, rows
 from tests.test_feed_and_messages import py_time
 
@@ -273,3 +273,16 @@ def test_lateness_follows_the_order_of_the_topic(spark):
     assert got == {0: (2, 0.4), 1: (1, 0.2), 5: (1, 0.2), 6: (0, 0.0)}
     none = TR.late_messages(df.limit(0), (1, 5)).collect()
     assert [(r["late_messages"], r["share"]) for r in none] == [(0, None)] * 2
+
+
+def test_change_log_is_compacted(spark, tmp_folder):
+    log = os.path.join(tmp_folder, "words")
+    sink, now = ChangeLogSink(log, ["word"], "word_count", compact=3), {}
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6):  # one batch is replayed
+        changed = {f"w{batch}": 1, "all": batch + 1}
+        now |= changed
+        sink(spark.createDataFrame(list(changed.items()), "word string, word_count long"), batch)
+        assert dict(folded_changes(spark, log, ["word"], "word_count").collect()) == now
+    assert batch_ids(spark, compacted(log)) == [5, 2]
+    os.mkdir(os.path.join(log, "batch_id=7"))  # a write that broke off
+    assert dict(folded_changes(spark, log, ["word"], "word_count").collect()) == now
