@@ -19,12 +19,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsmill.functions.text import keywords
 from newsmill.operators.comments import COMMENT_FIELDS
+from newsmill.session import run_folder
 
 HOLDOUT_TENTHS = 2  # two tenths of the rows, by line-id hash, are held out
 NUM_FEATURES = 1 << 16
@@ -81,29 +84,41 @@ def comment_rating_predictions(records: DataFrame) -> DataFrame:
 def fit_lexicon_weights(records: DataFrame, lexicon: DataFrame, reg: float = 0.1) -> DataFrame:
     """The lexicon with refitted valence weights: ``term, kind, weight, fitted_weight, support``.
 
-    Features are the hashed counts of valence terms in every rated comment, so their number does not
-    depend on the lexicon. A term's coefficient is what the model adds for a comment of that one word; the
+    Every valence term that occurs in a rated comment is a feature of its own, counted per comment. The
     coefficients are rescaled so the largest one matches the lexicon's largest weight. Terms never seen in
     a comment keep their weight; boosters and negators are unchanged."""
+    spark, run = lexicon.sparkSession, run_folder(lexicon.sparkSession, "lexicon-fit")
     valence = lexicon.where(F.col("kind") == "valence").select("term").distinct()
     rated = rated_comments(records).select("line_id", F.col("rating").cast("double").alias("label"), "words")
     used = rated.select("line_id", F.explode("words").alias("term")).join(valence, "term")
-    per_comment = used.groupBy("line_id").agg(F.collect_list("term").alias("terms"))
-    no_terms = F.array().cast("array<string>")
-    data = rated.select("line_id", "label").join(per_comment, "line_id", "left")
-    counts = HashingTF(inputCol="terms", outputCol="features", numFeatures=NUM_FEATURES)
+    support = used.groupBy("term").agg(F.count(F.lit(1)).alias("support")).orderBy("term")
+    numbered = support.rdd.zipWithIndex().map(lambda row: (*row[0], row[1]))
+    numbered.toDF("term string, support long, number int").write.parquet(f"{run}/terms")
+    terms = spark.read.parquet(f"{run}/terms")
+
+    counted = rated.select("line_id", F.explode("words").alias("term")).join(terms, "term")
+    counted = counted.groupBy("line_id", "number").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    per_comment = counted.groupBy("line_id").agg(F.sort_array(F.collect_list(F.struct("number", "n"))).alias("counts"))
+    # Written with the fields of a sparse vector, and read back as one.
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(max(1, terms.count())).alias("size"),
+        F.coalesce("counts.number", F.array().cast("array<int>")).alias("indices"),
+        F.coalesce("counts.n", F.array().cast("array<double>")).alias("values"),
+    )
+    data = rated.select("line_id", "label").join(per_comment, "line_id", "left").select("label", vector.alias("features"))
+    data.write.parquet(f"{run}/features")
+    data = spark.read.schema(StructType().add("label", "double").add("features", VectorUDT())).parquet(f"{run}/features")
     regression = LinearRegression(
         regParam=reg, elasticNetParam=0.0, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    model = regression.fit(counts.transform(data.withColumn("terms", F.coalesce("terms", no_terms))))
-    support = used.groupBy("term").agg(F.count(F.lit(1)).alias("support"))
-    alone = model.transform(counts.transform(valence.withColumn("terms", F.array("term"))))
-    coefs = alone.select("term", (F.col("prediction") - F.lit(float(model.intercept))).alias("coef"))
-    top = coefs.join(support, "term").agg(F.max(F.abs("coef"))).first()[0] or 1.0
+    weights = regression.fit(data).coefficients.toArray().tolist()
+    top = max(map(abs, weights)) or 1.0
+    coefs = spark.createDataFrame(list(enumerate(weights)), "number int, coef double")
+    coefs = terms.join(coefs, "number").select("term", "support", "coef")
     limit = lexicon.where(F.col("kind") == "valence").agg(F.max(F.abs("weight"))).first()[0] or WEIGHT_LIMIT
     fitted = (
         lexicon.join(coefs, "term", "left")
-        .join(support, "term", "left")
         .select(
             "term",
             "kind",

@@ -57,6 +57,19 @@ def test_lexicon_refit_improves_held_out_agreement(spark):
     assert rescored.count() == PH.decode_raw_messages(spark, folder).count()
 
 
+def test_every_lexicon_term_gets_a_weight_of_its_own(spark):
+    # Made-up comments; the hashes of "benefit" and "broken" agree in their last 16 bits.
+    texts = [("benefit benefit", 1), ("broken", -1), ("plain", 0), ("", 0)] * 5
+    rows = [(f"l{i}", "t", rating, 5, text) for i, (text, rating) in enumerate(texts)]
+    records = spark.createDataFrame(rows, "line_id string, title string, rating int, field_count int, comment string")
+    terms = [("benefit", "valence", 3.0), ("broken", "valence", -2.8), ("unseen", "valence", 1.5), ("very", "booster", 0.3)]
+    fitted = L.fit_lexicon_weights(records, spark.createDataFrame(terms, "term string, kind string, weight double"))
+    found = {r["term"]: (r["fitted_weight"], r["support"]) for r in fitted.collect()}
+    assert found["benefit"][0] > 0 > found["broken"][0]
+    assert found["benefit"][1] == 10 and found["broken"][1] == 5
+    assert found["unseen"] == (1.5, 0) and found["very"] == (0.3, 0)
+
+
 def test_approx_titles_and_window_distincts(spark):
     folder = os.path.join(os.path.dirname(data_dir("sf0.01")), "odd")
     exact = dict(PC.comments_per_title(spark, folder).collect())
