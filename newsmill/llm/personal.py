@@ -155,23 +155,40 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     ),
     "card": (r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?!\d|[.-]\d)", _card),
 }
-_ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, (pattern, _) in KINDS.items()))
+_ANY = re.compile("|".join(pattern for pattern, _ in KINDS.values()))
+_EACH = [(re.compile(pattern), new_value) for pattern, new_value in KINDS.values()]
+_GAP = re.compile(r"[ .-]")
 _HINT = re.compile(r"[0-9@]|(?i:token|secret|password|key)\s?=")
 
 
+def _replaced_at(text: str, start: int, key: bytes) -> tuple[int, str] | None:
+    """The end and the pseudonym of the valid value that starts here. Groups that follow a value can look
+    like a part of it, so a match that is not valid is tried again without its last groups."""
+    for pattern, new_value in _EACH:
+        if match := pattern.match(text, start):
+            gaps = [gap.start() for gap in _GAP.finditer(text, start, match.end())]
+            for end in (match.end(), *reversed(gaps)):
+                if end == match.end() or pattern.fullmatch(text, start, end):
+                    new = new_value(text[start:end], key)
+                    if new is not None:
+                        return end, new
+    return None
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with every valid value replaced, and how many there were."""
     if not _HINT.search(text):
         return text, 0
-    n = 0
-
-    def replaced(match: re.Match) -> str:
-        nonlocal n
-        new = KINDS[match.lastgroup][1](match[0], key)
-        n += new is not None
-        return match[0] if new is None else new
-
-    return _ANY.sub(replaced, text), n
+    out, done, at, n = [], 0, 0, 0
+    while match := _ANY.search(text, at):
+        found = _replaced_at(text, match.start(), key)
+        if found is None:
+            at = match.start() + 1  # a valid value may begin inside
+            continue
+        out += text[done : match.start()], found[1]
+        done = at = found[0]
+        n += 1
+    return "".join(out) + text[done:], n
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:

@@ -121,6 +121,21 @@ def test_other_numbers_stay(value):
     assert personal.pseudonymise(f"x {value} y", KEY) == (f"x {value} y", 0)
 
 
+# Made-up values between other groups that look like a part of them.
+NEIGHBOURS = [
+    ("", "4111 1111 1111 1111", " 12/27"), ("", "4111 1111 1111 1111", " 123"), ("", "4111-1111-1111-1111", "-123"),
+    ("1234 ", "4111 1111 1111 1111", ""), ("", "ES91 2100 0418 4502 0005 1332", " BIC"), ("AB12 ", "4111 1111 1111 1111", " X"),
+    ("", "+49 30 12345678", " 2024"), ("", "ES9121000418450200051332", " SWIFT CODE"),
+]
+
+
+@pytest.mark.parametrize("before, value, after", NEIGHBOURS)
+def test_values_are_found_next_to_other_groups(before, value, after):
+    alone, _ = personal.pseudonymise(value, KEY)
+    assert alone != value
+    assert personal.pseudonymise(f"x {before}{value}{after}", KEY) == (f"x {before}{alone}{after}", 1)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutations_are_one_to_one(size):
     assert sorted(personal.permute(i, size, KEY, "t") for i in range(size)) == list(range(size))
