@@ -6,7 +6,7 @@ differ, so every item within the radius agrees on a block. The **exact weighted
 counts then decides.
 
 Only windows that can pass are opened: a window as similar as asked must hold enough shingles that occur in
-some item, which running sums over the document tell for every window at once.
+some item of its length, which running sums over the document tell for every window at once.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ class ItemIndex:
         edges = [round(64 * i / (radius + 1)) for i in range(radius + 2)]
         self.blocks = [(lo, (1 << hi - lo) - 1) for lo, hi in zip(edges, edges[1:])]
         self.tables: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        spots: dict[int, set[tuple[int, int]]] = defaultdict(set)
+        lengths: dict[int, set[int]] = defaultdict(set)
         self.short: dict[tuple[str, ...], list[int]] = defaultdict(list)
         self.longest = 0
         for i, (_, words) in enumerate(texts):
@@ -77,11 +77,11 @@ class ItemIndex:
             if len(words) < shingle_words:
                 self.short[tuple(words)].append(i)
             else:
-                for at, key in enumerate(self._keys(np.array(ids)).tolist()):
-                    spots[key].add((at, len(words)))
-        self.known = np.array(sorted(spots), np.uint64)
-        # Where in an item of which length each known shingle stands.
-        self.spots = [np.array(sorted(spots[int(k)])) for k in self.known]
+                for key in self._keys(np.array(ids)).tolist():
+                    lengths[key].add(len(words))
+        self.known = np.array(sorted(lengths), np.uint64)
+        # The lengths of the items that hold each known shingle.
+        self.lengths = [sorted(lengths[int(k)]) for k in self.known]
 
     def _keys(self, ids: np.ndarray) -> np.ndarray:
         key = np.zeros(max(0, len(ids) - self.size + 1), np.uint64)
@@ -105,13 +105,18 @@ class ItemIndex:
         keys = self._keys(ids)
         at = np.minimum(np.searchsorted(self.known, keys), len(self.known) - 1)
         hit = inside & (self.known[at] == keys)
-        sums = np.concatenate(([0], np.cumsum(hit)))
-        for p in np.flatnonzero(hit):
-            for offset, length in self.spots[at[p]]:
-                start = max(0, min(p - offset, len(words) - length))
-                end = min(start + length - self.size + 1, len(hit))
-                if sums[end] - sums[start] >= self.least * (length - self.size + 1):
-                    found.add((int(start), int(length)))
+        places: dict[int, list[int]] = defaultdict(list)
+        for p in np.flatnonzero(hit).tolist():
+            for length in self.lengths[at[p]]:
+                places[length].append(p)
+        for length, held in places.items():
+            size = length - self.size + 1
+            inner = min(size, len(hit))
+            # Shared shingles over joint ones reach ``least`` only from this number of shared ones on.
+            need = self.least * (size + inner) / (1 + self.least) - 1e-6
+            if len(held) >= need:
+                sums = np.concatenate(([0], np.cumsum(np.bincount(held, minlength=len(hit)))))
+                found |= {(start, length) for start in np.flatnonzero(sums[inner:] - sums[:-inner] >= need).tolist()}
         return found
 
     def within(self, length: int, fingerprint: int) -> set[int]:

@@ -87,6 +87,16 @@ def test_benchmark_passages(spark, docs):
     assert {r["doc_id"]: {m["item"] for m in r["m"]} for r in found} == {i: plain_matches(t, items) for i, t in rows}
 
 
+def test_the_best_window_may_lie_between_aligned_ones():
+    item = [f"w{i}" for i in range(59)]
+    text = ["before", "first", *item[1:29], "two", "more", *item[29:58], "last", "after"]
+    index = contamination.ItemIndex([(1, " ".join(item))], 5, 0.8)
+    want = contamination.shingles(item, 5)
+    alike = [contamination.similarity(contamination.shingles(text[i : i + 59], 5), want) for i in range(len(text) - 58)]
+    assert max(alike) >= 0.8 > max(alike[1], alike[3])
+    assert index.search(" ".join(text).encode()) == {0: (max(alike), alike.index(max(alike)))}
+
+
 def test_items_are_searched_in_groups_and_texts_in_blocks(spark, odd, none, monkeypatch):
     monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", 1)
     items = spark.createDataFrame([(1, "text of many words one very long"), (2, "the first line is here a second")], "item_id int, text string")
