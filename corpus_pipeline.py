@@ -33,12 +33,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest identifier. Documents without an
-    identifier stay; of several rows with one identifier, one stays."""
-    named = docs.where(F.col("doc_id").isNotNull())
-    first = near_duplicates(named).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+    """Of each group of near copies, the document with the smallest identifier; one without an identifier
+    only where none has any. Different texts that share an identifier are documents of their own."""
+    text = F.md5(F.col("text").cast("binary"))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text.alias("text"), F.xxhash64(*docs.columns).alias("row"))
+    keyed = docs.withColumn("_key", key)
+    first = near_duplicates(keyed, "_key").where(F.col("_key") == F.col("component_id")).select("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

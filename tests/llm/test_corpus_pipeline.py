@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import data_dir
 
@@ -21,6 +23,14 @@ def test_stages_on_odd_rows(spark, odd, none, tmp_folder):
         corpus_pipeline.STAGES[-1][1](spark, docs, tmp_folder).count()
 
 
+def test_one_document_stays_of_each_group_of_near_copies(spark, docs, tmp_folder):
+    # Made-up texts; some share an identifier or have none.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in ("sun", "rain", "wind"))
+    table = docs([(1, one), (1, two), (1, two), (2, one), (None, one), (None, three), (None, three.upper()), (None, None)])
+    kept = corpus_pipeline.without_near_copies(spark, table, tmp_folder).select("doc_id", F.lower("text")).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, one), (1, two), (None, three), (None, None)], key=repr)
+
+
 def test_pipeline_keeps_most_documents_and_no_copies(spark):
     folder = data_dir("sf0.001")
     mixed = corpus_pipeline.run(spark, folder)
