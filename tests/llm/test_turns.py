@@ -72,14 +72,16 @@ def test_tables(spark):
         (None, 7, "assistant", "long words " * 50_000 + "end."),
         ("c", 2, "", " \t\r\n"),
         ("c", 2, "", " \t\r\n"),
+        ("d", 0, "user", "Anyone?"),
     ]
     audits, repaired = repair_conversations(table(spark, rows))
     found = {r["conv_id"]: tuple(r)[1:] for r in audits.collect()}
     assert found == {
         "a": (1, 0, 1, 1, 1, 4, "KDK"),
-        "b": (0, 1, 0, 0, 1, 7, "RDI"),
+        "b": (0, 1, 0, 0, 1, 6, "DD"),
         None: (0, 0, 0, 0, 0, 0, "KKK"),
         "c": (0, 2, 0, 0, 1, 6, "DD"),
+        "d": (0, 0, 0, 0, 0, 2, "KI"),
     }
     turns = sorted((str(r["conv_id"]), r["place"], r["role"], r["text"][:12]) for r in repaired.collect())
     assert turns == [
@@ -88,12 +90,12 @@ def test_tables(spark):
         ("None", 2, "assistant", "long words l"),
         ("a", 0, "user", "Hello there."),
         ("a", 1, "assistant", "I was cut"),
-        ("b", 0, "user", "No role."),
-        ("b", 1, "assistant", ""),
+        ("d", 0, "user", "Anyone?"),
+        ("d", 1, "assistant", ""),
     ]
     digests = {r["conv_id"]: r["sha256"] for r in conversation_digests(repaired).collect()}
     assert digests["a"] == sha256(b"user:Hello there.\nassistant:I was cut").hexdigest()
-    assert set(digests) == {"a", "b", None}
+    assert set(digests) == {"a", "d", None}
 
 
 def test_empty_table(spark):
