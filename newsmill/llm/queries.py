@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsmill.llm.contamination import benchmark_matches
 from newsmill.llm.language import identify_language, learn_languages
 from newsmill.llm.lines import drop_repeated_lines
+from newsmill.llm.minhash import near_duplicate_sets
 from newsmill.llm.mixing import mix_sources, word_count
 from newsmill.llm.personal import pseudonymise_documents
 from newsmill.llm.quality import learn_quality, score_quality
@@ -24,6 +25,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of distinct shingles of four words, the smallest identifier of its group of
+    texts that share at least 80 % of them, and whether it is the one of its group that stays."""
+    groups = near_duplicate_sets(read(spark, folder, "documents"), shingle_words=4, percent=80)
+    return groups.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of lines, how many repeat elsewhere and go, and a digest of what stays."""
     kept = drop_repeated_lines(read(spark, folder, "documents"), min_chars=10)
