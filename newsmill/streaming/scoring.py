@@ -23,7 +23,7 @@ from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
 from newsmill.sources.schemas import SCORED_TABLE, SCORED_TABLE_DDL
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import OnceSink, SnapshotSink, StreamingJob, ensure_folder, is_complete, run_in_order, run_together
+from newsmill.streaming.sinks import OnceSink, SnapshotSink, StreamingJob, ensure_folder, run_in_order, run_together, write_once
 
 
 def ensure_scored_table(spark: SparkSession, location: str, table: str | None = None) -> None:
@@ -41,11 +41,9 @@ def read_scored_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def load_scored(scored: DataFrame, location: str, load_id: str) -> None:
-    """Add one batch load to the scored table. A load is one folder, written once: running it again adds
-    nothing, and one that broke off is written anew."""
-    target = os.path.join(location, f"load={load_id}")
-    if not is_complete(scored.sparkSession, target):
-        SC.to_scored_table(scored).write.mode("overwrite").parquet(target)
+    """Add one batch load to the scored table. A load is one folder, which appears when it is complete: running it
+    again adds nothing, and one that broke off is written anew."""
+    write_once(SC.to_scored_table(scored), os.path.join(location, f"load={load_id}"))
 
 
 def scored_stream(
@@ -142,18 +140,37 @@ def run_scoring_job(
         run_together(spark, plans)
 
 
+def history_of(history: DataFrame, handover: Column, record: str) -> Column:
+    """Which messages of a topic belong to its history: in every partition, those before the first message that came at
+    or after ``handover``, or else all that are there now.
+
+    The split is made once and kept at ``record``, one row per partition of the topic, so it stays where it is however
+    the topic grows. Messages without an offset (a topic folder may hold such) are split by their broker time."""
+    sent = F.col("timestamp")
+    splits = history.groupBy("partition").agg(
+        F.coalesce(F.min(F.when(sent >= handover, F.col("offset"))), F.max("offset") + 1).alias("next"),
+        F.max(F.when(sent < handover, sent)).alias("until"),
+    )
+    write_once(splits, record)
+    past = F.lit(False)
+    for split in history.sparkSession.read.schema(splits.schema).parquet(record).collect():
+        before = F.when(F.col("offset").isNull(), sent <= F.lit(split["until"])).otherwise(F.col("offset") < F.lit(split["next"]))
+        past |= F.col("partition").eqNullSafe(F.lit(split["partition"])) & F.coalesce(before, F.lit(False))
+    return past
+
+
 def run_with_history(
     spark: SparkSession, history: DataFrame, raw: DataFrame, handover: Column, lexicon: DataFrame, table_location: str, **job
 ) -> None:
-    """Fill one scored table from a topic's past and its future: messages with a broker time before ``handover``
-    are scored in one batch from ``history``, all later ones by the scoring job from ``raw``. ``job`` holds the other
-    arguments of ``run_scoring_job``.
+    """Fill one scored table from a topic's past and its future: messages before ``handover`` are scored in one batch
+    from ``history``, all others by the scoring job from ``raw``. ``job`` holds the other arguments of
+    ``run_scoring_job``.
 
-    The past is loaded once per table, so a restart goes on with the stream. Every message lies on one side of the
-    handover; its place never changes what the table holds in the end."""
+    The past is split off and loaded once per table, so a restart goes on with the stream, and messages that come
+    later are streamed whatever their time. Where the handover lies never changes what the table holds in the end."""
     ensure_scored_table(spark, table_location, job.get("table"))
-    past = M.articles(history.where(F.col("timestamp") < handover))
+    past = history_of(history, handover, os.path.join(table_location, "_handover"))
     terms = job.get("max_literal_terms", MAX_LITERAL_TERMS)
-    scored = SC.score(past, lexicon, key_cols=("partition", "offset"), max_literal_terms=terms)
+    scored = SC.score(M.articles(history.where(past)), lexicon, key_cols=("partition", "offset"), max_literal_terms=terms)
     load_scored(scored, table_location, "history")
-    run_scoring_job(spark, raw.where(F.col("timestamp") >= handover), lexicon, table_location, **job)
+    run_scoring_job(spark, raw.where(~past), lexicon, table_location, **job)

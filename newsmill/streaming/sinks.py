@@ -1,14 +1,15 @@
 """Idempotent ``foreachBatch`` sinks and helpers to run streaming queries to completion.
 
-Every sink writes one folder per micro-batch, named by batch id, with overwrite: when a batch is
-replayed after a failure it rewrites only its own folder, so output is exactly-once without any
-cross-batch transaction. Readers pick the newest folder (snapshots) or fold all folders
-(change logs).
+Every sink writes one folder per micro-batch, named by batch id, so output is exactly-once without any
+cross-batch transaction. Snapshots and change logs overwrite the folder when a batch is replayed after a
+failure; their readers pick the newest complete folder or fold all of them. Tables and topics, whose folders
+other streams follow file by file, get each folder once and with all its files at the same moment.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,18 +69,31 @@ class SnapshotSink:
         self.retention.wrote(batch_df.sparkSession, target)
 
 
+def write_once(df: DataFrame, target: str) -> None:
+    """Write ``df`` as the folder ``target``, unless it exists. The files are written beside it in a folder that
+    readers pass over, and appear all at once when that folder gets its name. A write that breaks off leaves nothing
+    that a reader sees, so it can be repeated. The file system must rename a folder in one step, as HDFS does."""
+    spark = df.sparkSession
+    fs, final = _fs_path(spark, target)
+    if fs.exists(final):
+        return
+    parent, name = os.path.split(target.rstrip("/"))
+    staged = os.path.join(parent, "_staged", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(staged)
+    if not fs.rename(_fs_path(spark, staged)[1], final):
+        raise OSError(f"cannot rename {staged} to {target}")
+
+
 class OnceSink:
     """Writes ``shape(batch_df)`` of every micro-batch into a folder of its own, once: a replayed batch whose
-    folder is complete is left as it is, so that streams which read the folders see no file twice."""
+    folder is there is left as it is, so that streams which read the folders see no row twice."""
 
     def __init__(self, path: str, shape: Callable[[DataFrame], DataFrame]):
         self.path = path
         self.shape = shape
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        target = batch_folder(self.path, batch_id)
-        if not is_complete(batch_df.sparkSession, target):
-            self.shape(batch_df).write.mode("overwrite").parquet(target)
+        write_once(self.shape(batch_df), batch_folder(self.path, batch_id))
 
 
 def snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -132,16 +146,19 @@ def compacted(path: str) -> str:
     return path.rstrip("/") + "-compacted"
 
 
-def folded_changes(spark: SparkSession, path: str, key: list[str], value: str, before: int | None = None) -> DataFrame:
-    """Current values of a change log whose values only grow (running counts): per key, the largest value
-    written by any batch. Compacted values stand for all batches up to theirs; with ``before`` only those
-    compacted before that batch are used."""
+def log_folders(spark: SparkSession, path: str, before: int | None = None) -> list[str]:
+    """The complete folders of a change log that stand for all its batches: the newest compacted one and those
+    written since. With ``before`` only values compacted before that batch are used."""
     base = latest_batch_id(spark, compacted(path), before)
     newer = [i for i in batch_ids(spark, path) if base is None or i > base]
     folders = [batch_folder(path, i) for i in newer if is_complete(spark, batch_folder(path, i))]
-    if base is not None:
-        folders.append(batch_folder(compacted(path), base))
-    return spark.read.parquet(*folders).groupBy(*key).agg(F.max(value).alias(value))
+    return folders if base is None else [*folders, batch_folder(compacted(path), base)]
+
+
+def folded_changes(spark: SparkSession, path: str, key: list[str], value: str, before: int | None = None) -> DataFrame:
+    """Current values of a change log whose values only grow (running counts): per key, the largest value
+    written by any batch."""
+    return spark.read.parquet(*log_folders(spark, path, before)).groupBy(*key).agg(F.max(value).alias(value))
 
 
 def _fs_path(spark: SparkSession, path: str):
