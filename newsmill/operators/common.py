@@ -1,4 +1,4 @@
-"""Small reusable DataFrame patterns: ranked top-k, top-k per group, exact rounded ratios."""
+"""Small reusable DataFrame patterns: ranked top-k, top-k per group, exact rounded ratios, landed tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsmill.session import run_folder
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank. ``order`` must be a total order.
@@ -44,3 +46,10 @@ def half_even_ratio(numerator: Column, denominator: Column, digits: int = 4) ->
     rounded = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
     signed = F.when(numerator < 0, -rounded).otherwise(rounded)
     return signed.cast("double") / F.lit(float(scale))
+
+
+def landed(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the session's shared work folder and read back, so that later steps reuse its rows."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.text import clean_text
 from newsmill.functions.time import utc_iso, utc_time
-from newsmill.operators.common import top_k_per_group
+from newsmill.operators.common import landed, top_k_per_group
 
 KEYWORD = "technology"
 LANGUAGE = "en"
 PAGE_SIZE = 20
 UNKNOWN_SOURCE = "unknown"
+BROADCAST_WINNERS = 500_000  # rows of a URL and a few numbers: some 60 MB
 
 # A response landed twice is an identical copy with the same poll_id. Where rows are reduced to a few
 # plain columns, ``distinct()`` removes the copies: a hash aggregation keyed by the whole row, so no poll is
@@ -176,9 +177,18 @@ def first_arrivals(rows: DataFrame, carry: list[str]) -> DataFrame:
     return first.select("key", "first.*", "times_seen")
 
 
-def first_seen_articles(flat: DataFrame) -> DataFrame:
-    first = first_arrivals(flat, ["title", "description", "source_name"])
-    return first.select(
+def first_seen_articles(flat: DataFrame, broadcast_rows: int = BROADCAST_WINNERS) -> DataFrame:
+    """Per URL, its first arrival among all returned articles, with ``times_seen``.
+
+    First arrivals are found on narrow rows and landed; only then are their texts fetched. Up to ``broadcast_rows``
+    of them are sent to the tasks that read the articles, so the texts of later copies are neither sorted nor
+    shuffled. More of them meet the articles in a hash join, which shuffles every text once and sorts none."""
+    first = landed(first_arrivals(flat, []), "first-arrivals").select(
+        "key", F.col("poll_id").alias("in_poll"), F.col("position").alias("at"), "times_seen"
+    )
+    first = F.broadcast(first) if first.count() <= broadcast_rows else first.hint("shuffle_hash")
+    own = (F.col("poll_id") == F.col("in_poll")) & (F.col("position") == F.col("at"))
+    return flat.join(first, own).select(
         F.col("key").alias("url"), "poll_id", "position", "fetched_at", "title", "description", "source_name", "times_seen"
     )
 

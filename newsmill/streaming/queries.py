@@ -28,9 +28,9 @@ WATERMARK_DELAY = "10 minutes"
 def trend_plan(scored: DataFrame, out: str, checkpoint: str, retain: int | None = None) -> StreamingJob:
     """The complete sliding trend after every micro-batch, no watermark: late rows always count. ``retain``
     bounds the number of snapshots of this run that stay; by default all do."""
-    agg = TR.sentiment_trend(scored)
-    writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return StreamingJob(writer.foreachBatch(SnapshotSink(out, retain=retain)), "sentiment_trend_stream")
+    writer = TR.sentiment_panes(scored).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    sink = SnapshotSink(out, lambda panes, _: TR.trend_of_panes(panes), retain=retain)
+    return StreamingJob(writer.foreachBatch(sink), "sentiment_trend_stream")
 
 
 def watermarked_trend_plan(scored: DataFrame, out: str, checkpoint: str, delay: str = WATERMARK_DELAY) -> StreamingJob:

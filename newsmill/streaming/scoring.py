@@ -86,10 +86,10 @@ def fanout_plans(
             "scored_topic",
         ),
         StreamingJob(
-            TR.sentiment_trend(scored)
+            TR.sentiment_panes(scored)
             .writeStream.outputMode("complete")
             .option("checkpointLocation", os.path.join(checkpoint_root, "trend"))
-            .foreachBatch(SnapshotSink(trend_path, retain=retain)),
+            .foreachBatch(SnapshotSink(trend_path, lambda panes, _: TR.trend_of_panes(panes), retain=retain)),
             "sentiment_trend",
         ),
     ]

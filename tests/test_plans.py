@@ -72,3 +72,25 @@ def test_poll_yield_reads_the_responses_twice_at_most(spark, sf0001):
 
     plan = feed.feed_poll_yield(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") <= 2
+
+
+def test_later_copies_of_an_article_are_neither_sorted_nor_shuffled(spark, sf001):
+    from newsmill.operators import feed as FD
+    from newsmill.sources.tables import read_table
+
+    once = read_table(spark, sf001, "feed_responses").dropDuplicates(["poll_id"])
+    flat = FD._exploded(FD.ok_responses(once))
+    found = FD.first_seen_articles(flat)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    other = FD.first_seen_articles(flat, broadcast_rows=0)
+    assert "ShuffledHashJoin" in other._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, other.collect()), key=repr)
+
+
+def test_trend_repeats_panes_and_not_rows(spark, sf001):
+    from newsmill.plans import headlines
+
+    plan = headlines.sentiment_trend(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Expand")
+    assert below.count("Aggregate") == 1 and above.count("Aggregate") == 1
