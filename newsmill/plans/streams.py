@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators import scoring as SC
+from newsmill.operators.gaps import scoring_gaps
+from newsmill.operators.messages import ARTICLE_FIELDS
 from newsmill.session import run_folder
 from newsmill.sources.tables import sentiment_lexicon, stream_table
 from newsmill.sources.topics import Topic
@@ -90,6 +92,14 @@ def rows_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return Q.read_report(spark, report)
 
 
+def scoring_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles lost, repeated or late between the raw and the scored topic, both followed as streams."""
+    run = run_folder(spark, "scoring_gap_report")
+    out, scored = os.path.join(run, "copies"), stream_table(spark, folder, "news_analyzed")
+    run_once(Q.article_copies_plan(_raw_stream(spark, folder), scored, out, Q.checkpoint_of(run, "copies")))
+    return scoring_gaps(folded_changes(spark, out, ARTICLE_FIELDS, "seen"))
+
+
 def headline_scoring_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring job over the raw topic table; returns the scored table's contents."""
     run = run_folder(spark, "headline_scoring")

@@ -90,7 +90,9 @@ LEXICON = T.StructType(
 
 TABLE_SCHEMAS = {
     "feed_responses": FEED_RESPONSE,
+    "syndicated_responses": FEED_RESPONSE,
     "news_raw": TOPIC_MESSAGE,
+    "news_analyzed": TOPIC_MESSAGE,
     "comment_lines": COMMENT_LINE,
     "sentiment_lexicon": LEXICON,
 }

@@ -16,11 +16,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators import comments as C
+from newsmill.operators import gaps as G
 from newsmill.operators import messages as M
+from newsmill.operators import moods as MO
+from newsmill.operators import outlets as OU
 from newsmill.operators import summaries as SU
 from newsmill.operators import trends as TR
 from newsmill.operators.common import top_k
-from newsmill.streaming.sinks import BATCH_COL, ChangeLogSink, Retention, SnapshotSink, StreamingJob, batch_folder, latest_batch_id
+from newsmill.streaming.sinks import (
+    BATCH_COL,
+    ChangeLogSink,
+    Retention,
+    SnapshotSink,
+    StreamingJob,
+    batch_folder,
+    batch_ids,
+    latest_batch_id,
+    write_once,
+)
 
 WATERMARK_DELAY = "10 minutes"
 
@@ -51,6 +64,42 @@ def watermarked_trend_plan(scored: DataFrame, out: str, checkpoint: str, delay:
     return StreamingJob(writer, "sentiment_trend_watermarked")
 
 
+def outlet_runs_plan(scored: DataFrame, out: str, checkpoint: str, retain: int | None = None) -> StreamingJob:
+    """Every outlet's runs of headlines after each micro-batch, late headlines included."""
+    writer = OU.run_panes(scored).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return StreamingJob(writer.foreachBatch(SnapshotSink(out, lambda panes, _: OU.runs_of_panes(panes), retain=retain)), "outlet_runs")
+
+
+class NewAlerts:
+    """Writes each hour's alert once, in the first micro-batch that has a headline of a later hour. An alert stays as it
+    was raised; what late headlines change shows in ``moods.mood_alerts`` over all hours."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, hours: DataFrame, batch_id: int) -> None:
+        spark = hours.sparkSession
+        newest = hours.agg(F.max("hour")).first()[0]
+        over = F.unix_micros("hour_start") < F.lit((newest or 0) * 60 * MO.MINUTE)
+        alerts = MO.mood_alerts(hours).where(over)
+        before = [batch_folder(self.path, i) for i in batch_ids(spark, self.path) if i < batch_id]
+        if before:
+            alerts = alerts.join(spark.read.parquet(*before).select("hour_start"), "hour_start", "left_anti")
+        write_once(alerts, batch_folder(self.path, batch_id))
+
+
+def mood_alerts_plan(scored: DataFrame, out: str, checkpoint: str) -> StreamingJob:
+    writer = MO.hourly_moods(scored).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return StreamingJob(writer.foreachBatch(NewAlerts(out)), "mood_alerts")
+
+
+def article_copies_plan(raw: DataFrame, scored: DataFrame, out: str, checkpoint: str) -> StreamingJob:
+    """Keeps count of every article on the raw and the scored topic. ``gaps.scoring_gaps`` over the folded log lists
+    the articles that have a problem at any time."""
+    writer = G.article_copies(raw, scored).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return StreamingJob(writer.foreachBatch(ChangeLogSink(out, M.ARTICLE_FIELDS, "seen")), "article_copies")
+
+
 def _three_labels(batch: DataFrame, batch_id: int) -> DataFrame:
     labels = batch.sparkSession.createDataFrame([(lab,) for lab in SU.LABELS], "sentiment string")
     return labels.join(batch, "sentiment", "left").select(
