@@ -139,15 +139,17 @@ def _confirmed(cells: DataFrame, percent: int) -> DataFrame:
 def _sets_of(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
     """``members`` with their shingles, made again from the text of the first document that has the set."""
 
-    @F.pandas_udf("set binary, shingles binary")
-    def udf(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for part in texts:
-            sets = [shingle_set(text, shingle_words).tobytes() for text in part]
-            yield pd.DataFrame({"set": map(xxhash.xxh3_128_digest, sets), "shingles": sets})
-
-    found = docs.join(members, F.col("id").eqNullSafe(F.col("first_id"))).withColumn("made", udf(F.col("text").cast("binary")))
-    # Another document may have the same identifier.
-    return found.where(F.col("made.set") == F.col("set")).select(*members.columns, "made.shingles")
+    # Another document may have the same identifier: its shingles are another set, and the row goes. The name of the
+    # set is an argument, or Spark would compute the sets of all documents before the join.
+    @F.pandas_udf("binary")
+    def udf(rows: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, names in rows:
+            sets = (shingle_set(text, shingle_words).tobytes() for text in texts)
+            yield pd.Series([s if xxhash.xxh3_128_digest(s) == name else None for s, name in zip(sets, names)], dtype=object)
+
+    found = docs.join(members, F.col("id").eqNullSafe(F.col("first_id")))
+    made = found.select(*members.columns, udf(F.col("text").cast("binary"), F.col("set")).alias("shingles"))
+    return made.where(F.col("shingles").isNotNull())
 
 
 def set_links(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
