@@ -20,6 +20,7 @@ KEYWORD = "technology"
 LANGUAGE = "en"
 PAGE_SIZE = 20
 UNKNOWN_SOURCE = "unknown"
+WITHDRAWN = "[Removed]"  # the title that the search service gives to a withdrawn article
 BROADCAST_WINNERS = 500_000  # rows of a URL and a few numbers: some 60 MB
 
 # A response landed twice is an identical copy with the same poll_id. Where rows are reduced to a few
@@ -193,6 +194,16 @@ def first_seen_articles(flat: DataFrame, broadcast_rows: int = BROADCAST_WINNERS
     )
 
 
+def withdrawn_articles(flat: DataFrame) -> DataFrame:
+    """``(id, withdrawn_at)`` of the URLs whose latest copy is marked as withdrawn, with the time of that copy. An
+    article that came back with another title is not withdrawn."""
+    gone = F.coalesce(F.col("title") == WITHDRAWN, F.lit(False))
+    last = flat.where(F.col("url") != "").groupBy("url").agg(
+        F.max(F.struct("fetched_at", "poll_id", "position", gone.alias("gone"))).alias("last")
+    )
+    return last.where("last.gone").select(F.col("url").alias("id"), F.col("last.fetched_at").alias("withdrawn_at"))
+
+
 def clean_articles(flat: DataFrame) -> DataFrame:
     return flat.select("poll_id", "position", clean_text("title").alias("title"), clean_text("description").alias("text"))
 

@@ -69,17 +69,20 @@ class SnapshotSink:
         self.retention.wrote(batch_df.sparkSession, target)
 
 
-def write_once(df: DataFrame, target: str) -> None:
+def write_once(df: DataFrame, target: str, partition_by: tuple[str, ...] = (), notes: dict[str, DataFrame] | None = None) -> None:
     """Write ``df`` as the folder ``target``, unless it exists. The files are written beside it in a folder that
     readers pass over, and appear all at once when that folder gets its name. A write that breaks off leaves nothing
-    that a reader sees, so it can be repeated. The file system must rename a folder in one step, as HDFS does."""
+    that a reader sees, so it can be repeated. The file system must rename a folder in one step, as HDFS does.
+    ``notes`` are small tables about ``df``, kept inside the folder under names that begin with ``_``."""
     spark = df.sparkSession
     fs, final = _fs_path(spark, target)
     if fs.exists(final):
         return
     parent, name = os.path.split(target.rstrip("/"))
     staged = os.path.join(parent, "_staged", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(staged)
+    df.write.partitionBy(*partition_by).parquet(staged)
+    for note, rows in (notes or {}).items():
+        rows.write.parquet(os.path.join(staged, note))
     if not fs.rename(_fs_path(spark, staged)[1], final):
         raise OSError(f"cannot rename {staged} to {target}")
 
@@ -100,6 +103,14 @@ def snapshots(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that readers see."""
+    fs, hpath = _fs_path(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    names = [status.getPath().getName() for status in found if status.isDirectory()]
+    return sorted(name for name in names if name[0] not in "_.")
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """The batch ids that have a folder under ``path``, newest first, whether or not their write has finished."""
     fs, hpath = _fs_path(spark, path)
