@@ -21,12 +21,13 @@ from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsmill.functions.text import keywords
 from newsmill.operators.comments import COMMENT_FIELDS
+from newsmill.operators.common import landed
 from newsmill.session import run_folder
 
 HOLDOUT_TENTHS = 2  # two tenths of the rows, by line-id hash, are held out
@@ -91,10 +92,9 @@ def fit_lexicon_weights(records: DataFrame, lexicon: DataFrame, reg: float = 0.1
     valence = lexicon.where(F.col("kind") == "valence").select("term").distinct()
     rated = rated_comments(records).select("line_id", F.col("rating").cast("double").alias("label"), "words")
     used = rated.select("line_id", F.explode("words").alias("term")).join(valence, "term")
-    support = used.groupBy("term").agg(F.count(F.lit(1)).alias("support")).orderBy("term")
-    numbered = support.rdd.zipWithIndex().map(lambda row: (*row[0], row[1]))
-    numbered.toDF("term string, support long, number int").write.parquet(f"{run}/terms")
-    terms = spark.read.parquet(f"{run}/terms")
+    support = used.groupBy("term").agg(F.count(F.lit(1)).alias("support"))
+    # One row per lexicon term, as many as the model has coefficients.
+    terms = landed(support.withColumn("number", F.row_number().over(Window.orderBy("term")) - 1), "lexicon-terms")
 
     counted = rated.select("line_id", F.explode("words").alias("term")).join(terms, "term")
     counted = counted.groupBy("line_id", "number").agg(F.count(F.lit(1)).cast("double").alias("n"))

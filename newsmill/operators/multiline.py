@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.csv import FIELD_PATTERN, csv_fields, field, last_field, rating_of, title_of, without_cr
 from newsmill.functions.time import utc_time
 from newsmill.operators.comments import HEADER_FIRST_FIELD, RATING_FIELDS, TITLE_FIELDS
+from newsmill.operators.common import landed
 from newsmill.session import work_root
 
 # A raw quoted field that is never closed: an opening quote, then only non-quotes and "" pairs.
@@ -164,7 +165,7 @@ def short_records(recs: DataFrame) -> DataFrame:
 def load_comment_table(lines: DataFrame, table: str, rejected: str) -> DataFrame:
     """Write the comment table to ``table`` and short records to ``rejected``, both new folders, and return the
     table as written."""
-    recs = records(lines)
+    recs = landed(records(lines), "comment-records")
     comments = typed_comments(recs)
     comments.write.parquet(table)
     short_records(recs).write.parquet(rejected)
