@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz0123456789"
+# The characters of a token are permuted within the first of these that holds them all.
+TOKEN_LETTERS = (DIGITS + "abcdef", DIGITS + "ABCDEF", LETTERS, LETTERS.upper(), LETTERS + LETTERS[:26].upper())
+PIECE = 512
 
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -39,7 +42,15 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
 
 
 def permute_text(text: str, alphabet: str, key: bytes, tweak: str) -> str:
-    """Permutes the characters of ``text`` that are in ``alphabet``, as one number; others stay."""
+    """Permutes the characters of ``text`` that are in ``alphabet``, as one number; others stay. A long text is
+    permuted in pieces, each depending on those before it, so that the work grows with the length alone."""
+    if len(text) > PIECE:
+        pieces, before = [], ""
+        for at in range(0, len(text), PIECE):
+            piece = text[at : at + PIECE]
+            pieces.append(permute_text(piece, alphabet, key, tweak + before))
+            before = shake_256((before + piece).encode()).hexdigest(16)
+        return "".join(pieces)
     base, number, n = len(alphabet), 0, 0
     for c in text:
         if c in alphabet:
@@ -55,6 +66,14 @@ def permute_text(text: str, alphabet: str, key: bytes, tweak: str) -> str:
     return "".join(reversed(out))
 
 
+def permute_within(text: str, permuted: Callable[[str], str], kind: Callable[[str], object]) -> str:
+    """Walks along a permutation to the next text of the same ``kind``; within a kind that is one-to-one too."""
+    new = permuted(text)
+    while kind(new) != kind(text):
+        new = permuted(new)
+    return new
+
+
 def luhn_sum(digits: str) -> int:
     doubled = (int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits)))
     return sum(d - 9 if d > 9 else d for d in doubled) % 10
@@ -85,8 +104,14 @@ def _iban(text: str, key: bytes) -> str | None:
 def _phone(text: str, key: bytes) -> str | None:
     if not 8 <= len(re.sub(r"\D", "", text)) <= 15:
         return None
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d\d|", text)[0]
-    return country + permute_text(text[len(country) :], DIGITS, key, "phone" + country)
+    country = re.match(r"\+\d{1,3}(?=\D)|\+\d\d|0|", text)[0]  # or the zero before an area code
+
+    def permuted(number: str) -> str:
+        return permute_text(number, DIGITS, key, "phone" + country)
+
+    if country:
+        return country + permuted(text[len(country) :])
+    return permute_within(text, permuted, lambda number: number[0] == "0")
 
 
 def _social(text: str, key: bytes) -> str | None:
@@ -95,10 +120,7 @@ def _social(text: str, key: bytes) -> str | None:
 
     if not valid(text):
         return None
-    text = permute_text(text, DIGITS, key, "social")
-    while not valid(text):
-        text = permute_text(text, DIGITS, key, "social")
-    return text
+    return permute_within(text, lambda t: permute_text(t, DIGITS, key, "social"), valid)
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -114,15 +136,27 @@ def _mail(text: str, key: bytes) -> str:
     return permute_text(name.lower(), LETTERS, key, "mail" + host.lower()) + "@" + host
 
 
-def _token(text: str, key: bytes) -> str:
-    upper = text.upper() == text
-    new = permute_text(text.lower(), LETTERS[26:] + "abcdef" if re.fullmatch(r"[0-9a-fA-F]+", text) else LETTERS, key, "token")
-    return new.upper() if upper else new
+def _token(text: str, key: bytes) -> str | None:
+    name = _NAMED.match(text)[0]
+    value = text[len(name) :]
+
+    def kind(t: str) -> tuple[str, bool]:
+        used = set(t) & set(TOKEN_LETTERS[-1])
+        return next(letters for letters in TOKEN_LETTERS if used <= set(letters)), not used.isdisjoint(DIGITS)
+
+    letters, has_digit = kind(value)
+    shortest = 8 if re.match("(?i)pass|pwd", name) else 16
+    # Without a digit, only an assigned run of letters is no prose or path.
+    if len(value) < shortest or not has_digit and (len(value) < 16 or "=" not in name or re.search(r"[^\w-]", value)):
+        return None
+    return name + permute_within(value, lambda t: permute_text(t, letters, key, "token"), kind)
 
 
 def _date(text: str, key: bytes) -> str | None:
     numbers = re.findall(r"\d+", text)
-    order = (0, 1, 2) if len(numbers[0]) == 4 else (2, 0, 1) if "/" in text else (2, 1, 0)
+    # With slashes the month comes first, unless the first number can only be a day.
+    late = "/" in text and 12 < int(numbers[0]) < 32
+    order = (0, 1, 2) if len(numbers[0]) == 4 else (2, 0, 1) if "/" in text and not late else (2, 1, 0)
     try:
         day = date(*(int(numbers[i]) for i in order)).toordinal() - FIRST_DAY
     except ValueError:
@@ -130,27 +164,30 @@ def _date(text: str, key: bytes) -> str | None:
     if not 0 <= day < DAYS:
         return None
     new = date.fromordinal(FIRST_DAY + permute(day, DAYS, key, "date"))
+    while late and new.day <= 12:
+        new = date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, DAYS, key, "date"))
     fields = dict(zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}")))
     parts = iter(fields[i] for i in range(3))
     return re.sub(r"\d+", lambda _: next(parts), text)
 
 
+# What stands before a token: its name and an equals sign or colon, or the word of an authorization header.
+_NAME = r"(?i:(?:token|secret|password|passwd|pwd|key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?|\bbearer\s{1,3})"
+_NAMED = re.compile(_NAME)
+
 # Tried in this order at every place of a text.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
-    "mail": (r"(?<![\w.+-])[A-Za-z0-9_.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
-    "token": (
-        r"(?i:(?<=token = \")|(?<=token=)|(?<=key = \")|(?<=key=)|(?<=secret = \")|(?<=secret=)|(?<=password = \"))"
-        r"[A-Za-z0-9_-]{16,512}(?![A-Za-z0-9_-])",
-        _token,
-    ),
+    "mail": (r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mail),
+    "token": (_NAME + r"[A-Za-z0-9_.~+/=!@#$%^*-]{7,}[A-Za-z0-9_+/=-]", _token),
     "iban": (r"\b[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
-    "date": (r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d|[.-]\d)", _date),
+    "date": (r"(?<![\d./-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d|[./-]\d)", _date),
     "address": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
     "social": (r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social),
     "phone": (
         r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
-        r"|(?<![\w+.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
+        r"|(?<![\w+.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])"
+        r"|(?<![\w+./,-])(?<!\d )0\d{2,4}[ /-]\d{3,4}[ -]?\d{2,5}(?:[ -]\d{2,4})?(?!\d)",
         _phone,
     ),
     "card": (r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?!\d|[.-]\d)", _card),
@@ -158,7 +195,8 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 _ANY = re.compile("|".join(pattern for pattern, _ in KINDS.values()))
 _EACH = [(re.compile(pattern), new_value) for pattern, new_value in KINDS.values()]
 _GAP = re.compile(r"[ .-]")
-_HINT = re.compile(r"[0-9@]|(?i:token|secret|password|key)\s?=")
+_GROUPED = 64  # no value written in groups is longer
+_HINT = re.compile(rf"[0-9@]|{_NAME}")
 
 
 def _replaced_at(text: str, start: int, key: bytes) -> tuple[int, str] | None:
@@ -166,7 +204,8 @@ def _replaced_at(text: str, start: int, key: bytes) -> tuple[int, str] | None:
     like a part of it, so a match that is not valid is tried again without its last groups."""
     for pattern, new_value in _EACH:
         if match := pattern.match(text, start):
-            gaps = [gap.start() for gap in _GAP.finditer(text, start, match.end())]
+            grouped = match.end() - start <= _GROUPED
+            gaps = [gap.start() for gap in _GAP.finditer(text, start, match.end())] if grouped else []
             for end in (match.end(), *reversed(gaps)):
                 if end == match.end() or pattern.fullmatch(text, start, end):
                     new = new_value(text[start:end], key)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_bytes
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,8 +103,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.col("match.item").alias("item_id"), "match.similarity", "match.start")
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str, key: bytes = b"replace-this-key") -> DataFrame:
-    """Every document with pseudonyms in place of personal data. Pass a secret ``key`` of your own."""
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data. Set ``spark.newsmill.pseudonyms.secret`` to get the
+    same pseudonyms in every run. Without it the key is random and kept nowhere, so nobody can undo the mapping."""
+    secret = spark.conf.get("spark.newsmill.pseudonyms.secret", None)
+    key = secret.encode() if secret else token_bytes(32)
     return pseudonymise_documents(read(spark, folder, "documents").select("doc_id", "text"), key)
 
 

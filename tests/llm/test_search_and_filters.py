@@ -111,9 +111,14 @@ KEY = b"a key for tests"
 # Made-up values of each kind, and look-alikes that are not valid.
 VALID = [
     "4111 1111 1111 1111", "DE89 3704 0044 0532 0130 00", "+1 (017) 555-7713", "97.51.17.173", "2020-02-29", "31.12.1999",
-    "12/31/1999", "123-45-6789", "some.name7@mail.example.com",
+    "12/31/1999", "123-45-6789", "some.name7@mail.example.com", "25/12/2024", "2024/12/25", "0171 555 7713",
+    "555-010-7713", "password=hunter2hunter2", "pwd: x1y2z3w4", 'api_key: "Ab3dEf6hIj9lMn0p"', 'token="0123456789ABCDEF"',
+    "Bearer eyJhbGciOiJI.eyJzdWIiOiIx.c2lnbmF0dXJl", "secret = abcdefghijklmnopqrst", "token=" + "aB3.x_9-" * 300,
+    "n" * 99 + "@example.com", "jürgen@example.com",
 ]
-INVALID = ["4111 1111 1111 1112", "DE88 3704 0044 0532 0130 00", "97.51.17.273", "2021-02-29", "31.13.1999", "000-45-6789", "12345"]
+INVALID = ["4111 1111 1111 1112", "DE88 3704 0044 0532 0130 00", "97.51.17.273", "2021-02-29", "31.13.1999", "000-45-6789", "12345",
+           "31/31/2024", "/2024/12/25/", "key: internationalization", "bearer responsibilities", "key=path/to/some/folder",
+           "key=" + "a." * 50_000]
 
 
 @pytest.mark.parametrize("value", VALID)
@@ -151,6 +156,27 @@ def test_permutations_are_one_to_one(size):
     assert sorted(personal.permute(i, size, KEY, "t") for i in range(size)) == list(range(size))
 
 
+@pytest.mark.parametrize("kind", ["{1:02d}/{2:02d}/{0}", "{2:02d}/{1:02d}/{0}", "{0}-{1:02d}-{2:02d}"])
+def test_different_dates_stay_different(kind):
+    dates = {kind.format(2000 + y, m, d) for y in range(10) for m in range(1, 13) for d in range(1, 29)}
+    assert len({personal.pseudonymise(d, KEY)[0] for d in dates}) == len(dates)
+
+
+def test_different_tokens_and_numbers_stay_different():
+    for values in (
+        [f"pwd={i:08d}" for i in range(3000)],
+        [f"0{i:03d}-010-7713" for i in range(100, 999)] + [f"{i:03d}-010-7713" for i in range(1000)],
+        ["token=" + "a1" * 256 + f"{i:04d}" for i in range(300)],
+    ):
+        assert len({personal.pseudonymise(v, KEY)[0] for v in values}) == len(values)
+
+
+def test_the_same_token_is_linked_whatever_stands_before_it():
+    texts = ("Bearer {}", "token={}", 'api_key: "{}"')
+    found = {re.search(r"\w{16}", personal.pseudonymise(t.format("Ab3dEf6hIj9lMn0p"), KEY)[0])[0] for t in texts}
+    assert len(found) == 1 and "Ab3dEf6hIj9lMn0p" not in found
+
+
 def test_pseudonyms_of_odd_rows(odd, none):
     table = odd.withColumn("text", F.concat("text", F.lit(" 97.51.17.173")))
     rows = personal.pseudonymise_documents(table, KEY).collect()
