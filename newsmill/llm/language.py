@@ -1,8 +1,8 @@
 """Language identification: known words first, character n-grams for the rest.
 
-Learning counts every word and every character n-gram of all labelled texts, per language. The most
-frequent ones form the model, whose size is a parameter. A known word scores by its log frequency in
-each language. An unseen word falls back to its longest n-grams that the model knows, then to shorter
+Learning counts every word and every character n-gram of all labelled texts, per language. Those that make
+up a given share of any language form the model, with their counts in all languages. The share also bounds
+the model's size, whatever the corpus's. A known word scores by its log frequency in each language. An unseen word falls back to its longest n-grams that the model knows, then to shorter
 ones. A text's language is the one with the highest sum over all its words.
 """
 
@@ -23,6 +23,7 @@ from newsmill.llm.text import blocks
 
 GRAMS = (4, 3, 2, 1)
 HELD_WORDS = 300_000
+PRIOR = 0.5
 UNKNOWN = "und"
 _LETTERS = regex.compile(r"\p{L}+")
 
@@ -76,22 +77,27 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LanguageModel:
-    """Log frequencies per language of known words and n-grams."""
+    """Log frequencies per language of known words and n-grams.
 
-    def __init__(self, rows: list[tuple[str, int, str, int]]):
+    ``rows`` are ``(lang, n, gram, seen)``, words marked n = 0; ``sizes`` has all occurrences per ``(lang, n)``
+    where ``rows`` leave some out. A frequency is drawn towards that in all languages together, as if
+    ``PRIOR`` occurrences had been seen at that rate: few occurrences tell little, also in small languages."""
+
+    def __init__(self, rows: list[tuple[str, int, str, int]], sizes: dict[tuple[str, int], int] | None = None):
         self.languages = sorted({lang for lang, *_ in rows})
         place = {lang: i for i, lang in enumerate(self.languages)}
         self.tables: dict[int, dict[str, int]] = {n: {} for n in (0, *GRAMS)}
         for _, n, gram, _ in rows:
             self.tables[n].setdefault(gram, len(self.tables[n]))
+        counts = {n: np.zeros((len(table), len(place))) for n, table in self.tables.items()}
+        for lang, n, gram, seen in rows:
+            counts[n][self.tables[n][gram], place[lang]] = seen
         self.scores = {}
-        for n, table in self.tables.items():
-            counts = np.zeros((len(table), len(place)))
-            for lang, m, gram, seen in rows:
-                if m == n:
-                    counts[table[gram], place[lang]] = seen
-            total = counts.sum(axis=0) + 0.5 * (len(table) + 1)
-            self.scores[n] = np.log((counts + 0.5) / total).astype(np.float32)
+        for n, seen in counts.items():
+            size = np.array([(sizes or {}).get((lang, n), 0) for lang in self.languages])
+            size = np.maximum(size, np.maximum(seen.sum(axis=0), 1))
+            rate = seen.sum(axis=1, keepdims=True) / size.sum()
+            self.scores[n] = np.log((seen + PRIOR) / (size + PRIOR / rate)).astype(np.float32)
 
     def unseen(self, some: list[str]) -> np.ndarray:
         """For each word, the mean score of its known n-grams of the longest length that has any."""
@@ -154,18 +160,22 @@ class LanguageScorer:
         return self.model.languages[best], float(odds[best] / odds.sum())
 
 
-def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, model_words: int = 20_000) -> LanguageModel:
-    """A model from every row with a text and a language. It keeps, per language, the ``model_words``
-    most frequent words and as many n-grams of each length; all rows are counted."""
+def learn_languages(labelled: DataFrame, text_col: str, lang_col: str, min_share: float = 1e-6) -> LanguageModel:
+    """A model from every row with a text and a language. It knows the words, and the n-grams of each length, that
+    make up at least ``min_share`` of those of any language: at most ``1 / min_share`` a language and length."""
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     counted = rows.select(F.col(text_col).cast("binary").alias("text"), F.col(lang_col).alias("lang"))
     kind, total = "lang string, n int, gram string, seen long", F.sum("seen").alias("seen")
     whole = landed(counted.mapInArrow(_count_words, kind).groupBy("lang", "n", "gram").agg(total), "word-counts")
     parts = whole.select("lang", "gram", "seen").mapInArrow(_count_grams, kind).groupBy("lang", "n", "gram").agg(total)
-    totals = whole.unionAll(parts)
-    first = Window.partitionBy("lang", "n").orderBy(F.desc("seen"), "gram")
-    kept = totals.withColumn("place", F.row_number().over(first)).where(F.col("place") <= model_words).drop("place")
-    return LanguageModel([tuple(r) for r in kept.toLocalIterator()])
+    totals = whole.unionAll(landed(parts, "gram-counts"))
+    sizes = landed(totals.groupBy("lang", "n").agg(F.sum("seen").alias("size")), "language-sizes")
+    frequent = totals.join(F.broadcast(sizes), ["lang", "n"]).where(F.col("seen") >= min_share * F.col("size"))
+    known = totals.join(frequent.select("n", "gram").distinct(), ["n", "gram"], "left_semi")
+    return LanguageModel(
+        [tuple(r) for r in known.select("lang", "n", "gram", "seen").toLocalIterator()],
+        {(lang, n): size for lang, n, size in sizes.collect()},
+    )
 
 
 def predicted_language(text: Column | str, model: LanguageModel) -> Column:

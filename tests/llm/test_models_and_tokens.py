@@ -74,6 +74,24 @@ def test_unseen_words_fall_back_to_shorter_grams():
     assert scorer.predict(b"Und fisch")[0] == "de" and scorer.predict(b"12 !")[0] == "und"
 
 
+def test_known_words_have_their_counts_in_all_languages(docs):
+    """Made-up languages: ``shared`` is frequent in one and rare in the other, ``once`` too rare in both."""
+    rows = [(1, "shared " * 60 + "left " * 40, "aa", "s"), (2, "right " * 998 + "shared once", "bb", "s")]
+    model = language.learn_languages(docs(rows), "text", "lang", min_share=0.01)
+    assert set(model.tables[0]) == {"shared", "left", "right"}
+    seen = np.array([[60, 1], [40, 0], [0, 998]])
+    rate = seen.sum(axis=1, keepdims=True) / 1100
+    want = np.log((seen + 0.5) / ([100, 1000] + 0.5 / rate))
+    assert np.allclose(model.scores[0][[model.tables[0][w] for w in ("shared", "left", "right")]], want)
+
+
+def test_a_single_occurrence_does_not_favour_small_languages():
+    rows = [("big", 0, "rare", 1), ("big", 0, "the", 10**6), ("small", 0, "the", 10**3)]
+    model = language.LanguageModel(rows)
+    big, small = model.scores[0][model.tables[0]["rare"]]
+    assert big > small
+
+
 def test_language_of_odd_rows(odd, none):
     model = language.learn_languages(odd, "text", "lang")
     rows = language.identify_language(odd, model).collect()
