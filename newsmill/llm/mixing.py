@@ -25,6 +25,7 @@ from newsmill.llm.tables import landed
 BLOCK_DOCS = 512
 MAX_BLOCKS = 50_000
 BROADCAST_ROWS = 200_000
+CHOICE = 10
 
 
 def word_count(text: Column | str) -> Column:
@@ -54,48 +55,56 @@ def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
     return levels.withColumn("target", F.least(cap.cast("double"), F.col("weight") * level)).drop("level")
 
 
-def _halves(level: int, seed: int) -> Column:
-    """For a tree node's quotas ``q`` (one ``n`` per source), how many draws of each go to the left half.
-    Each draw in turn goes left with the chance (places left) / (draws left)."""
-    chance = f"(xxhash64({seed}, {level}, node, s.place, i) & 9007199254740991) / 9007199254740992D"
-    one_source = f"""aggregate(
-        slice(sequence(0L, s.n), 2, cast(s.n as int)),
-        named_struct('places', a.places, 'draws', a.draws),
-        (b, i) -> if({chance} * b.draws < b.places,
-            named_struct('places', b.places - 1L, 'draws', b.draws - 1L),
-            named_struct('places', b.places, 'draws', b.draws - 1L)))"""
-    return F.expr(f"""aggregate(
-        q,
-        named_struct('places', aggregate(q, 0L, (t, s) -> t + s.n) div 2L,
-                     'draws', aggregate(q, 0L, (t, s) -> t + s.n), 'left', cast(array() as array<bigint>)),
-        (a, s) -> transform(array({one_source}), r -> named_struct(
-            'places', r.places, 'draws', r.draws, 'left', concat(a.left, array(a.places - r.places))))[0],
-        a -> a.left)""")
-
-
 def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
     """``quotas(place, n)`` (one row per source) dealt to ``2 ** levels`` shards: per ``place`` the running
-    totals ``upto`` of its draws, shard by shard."""
-    tree = quotas.groupBy().agg(F.array_sort(F.collect_list(F.struct("place", "n"))).alias("q"))
-    tree = tree.withColumn("node", F.lit(0).cast("long"))
+    totals ``upto`` of its draws, shard by shard.
+
+    Every node of the tree puts its draws in random order and sends the first half to the left. The quotas that
+    the sources get there are a multivariate-hypergeometric draw. There are at most ``max_repeats`` draws per block."""
+    draws = quotas.select("place", F.explode(F.expr("slice(sequence(0L, n), 2, cast(n as int))")).alias("draw"))
+    draws = draws.withColumn("node", F.lit(0).cast("long"))
     for level in range(levels):
-        tree = tree.withColumn("left", _halves(level, seed)).select(
-            F.explode(
-                F.expr("""array(
-                    named_struct('node', 2L * node, 'q',
-                        zip_with(q, left, (s, x) -> named_struct('place', s.place, 'n', x))),
-                    named_struct('node', 2L * node + 1L, 'q',
-                        zip_with(q, left, (s, x) -> named_struct('place', s.place, 'n', s.n - x))))""")
-            ).alias("half")
-        )
-        tree = tree.select("half.node", "half.q")
-    leaves = tree.select("node", F.explode("q").alias("s")).select("node", "s.place", "s.n")
-    upto = F.sum("n").over(Window.partitionBy("place").orderBy("node"))
-    return (
-        leaves.withColumn("upto", upto)
-        .groupBy("place")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("node", "upto"))), lambda x: x["upto"]).alias("upto"))
+        chance = F.xxhash64(F.lit(seed), F.lit(level), "place", "draw")
+        place = F.row_number().over(Window.partitionBy("node").orderBy(chance, "place", "draw"))
+        half = F.count(F.lit(1)).over(Window.partitionBy("node")) / 2
+        draws = draws.select("place", "draw", (2 * F.col("node") + (place > half).cast("long")).alias("node"))
+    leaves = quotas.select("place").join(draws.groupBy("place", "node").agg(F.count(F.lit(1)).alias("n")), "place", "left")
+    upto = F.expr(f"""transform(sequence(0L, {2**levels - 1}L),
+        shard -> aggregate(filter(leaves, x -> x.node <= shard), 0L, (total, x) -> total + x.n))""")
+    return leaves.groupBy("place").agg(F.collect_list(F.struct("node", "n")).alias("leaves")).select("place", upto.alias("upto"))
+
+
+def _best_choice(sizes: Column, wanted: Column) -> Column:
+    """The subset of ``sizes`` (a short array) whose sum is nearest to ``wanted``, as one bit per entry."""
+
+    def total(subset: Column) -> Column:
+        bits = F.transform(sizes, lambda size, i: size * F.getbit(subset, i))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda x, y: x + y)
+
+    subsets = F.sequence(F.lit(0), (F.pow(F.lit(2), F.size(sizes)) - 1).cast("int"))
+    return F.array_min(F.transform(subsets, lambda s: F.struct(F.abs(total(s) - wanted).alias("miss"), s.alias("subset"))))["subset"]
+
+
+def taken_from_last(docs: DataFrame) -> DataFrame:
+    """``docs(place, mark, words, rest)``, the last block of every source, with ``taken``: documents in permuted
+    order up to ``rest`` words. Of the ``CHOICE`` documents around the end, those are taken that come nearest to it."""
+    order, block = Window.partitionBy("place").orderBy("mark", "words"), Window.partitionBy("place")
+    ranked = docs.withColumns(
+        {
+            "rank": F.row_number().over(order),
+            "upto": F.sum("words").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+            "docs": F.count(F.lit(1)).over(block),
+        }
     )
+    end = F.count_if(F.col("upto") <= F.col("rest")).over(block)
+    ranked = ranked.withColumn("first", F.greatest(F.lit(1), F.least(end - CHOICE // 2, F.col("docs") - CHOICE) + 1))
+    open_ = F.col("rank").between(F.col("first"), F.col("first") + CHOICE - 1)
+    ahead = order.rowsBetween(0, CHOICE - 1)
+    choice = _best_choice(F.collect_list("words").over(ahead), F.col("rest") - F.col("upto") + F.col("words"))
+    ranked = ranked.withColumn("choice", F.max(F.when(F.col("rank") == F.col("first"), choice)).over(block))
+    chosen = F.getbit("choice", F.when(open_, F.col("rank") - F.col("first")).otherwise(0).cast("int")) == 1
+    taken = F.when(open_, chosen).otherwise(F.col("rank") < F.col("first"))
+    return ranked.withColumn("taken", taken).drop("rank", "upto", "docs", "first", "choice")
 
 
 def mix_sources(
@@ -113,7 +122,8 @@ def mix_sources(
     ``max_repeats`` times; empty where it is not taken. Existing columns of these names are replaced.
 
     ``weights`` holds ``source`` and a positive ``weight``; a source without one is not taken. Null is a
-    source like any other. A source's taken words miss its target by less than one document. The result
+    source like any other. A source's taken words miss its target by less than one document; a source of up to
+    ``CHOICE`` documents comes as near as whole documents allow. The result
     depends on identifiers, sizes and ``seed`` alone, so reruns agree. Rows that share an identifier fall
     into one block and are taken one by one. An empty table gives an empty result."""
     source, size = F.col(source_col), F.coalesce(F.col(size_col).cast("long"), F.lit(0))
@@ -172,15 +182,7 @@ def mix_sources(
     )
     dealt = dealt.join(_small(blocks), ["place", "block"], "left")
 
-    # Of a source's last block: documents in permuted order while they fit, then the one that fits best.
-    last = dealt.where(F.col("rest").isNotNull())
-    within, place = Window.partitionBy("place").orderBy("mark", "words"), Window.partitionBy("place")
-    fits = F.sum("words").over(within.rowsBetween(Window.unboundedPreceding, 0)) <= F.col("rest")
-    last = last.withColumn("taken", fits)
-    last = last.withColumn("gap", F.col("rest") - F.coalesce(F.sum(F.when(F.col("taken"), F.col("words"))).over(place), F.lit(0)))
-    miss = F.when(~F.col("taken"), F.abs(F.col("gap") - F.col("words")))
-    best = F.row_number().over(Window.partitionBy("place").orderBy(miss.asc_nulls_last(), "mark")) == 1
-    last = last.withColumn("taken", F.col("taken") | (best & F.coalesce(miss < F.col("gap"), F.lit(False))))
+    last = taken_from_last(dealt.where(F.col("rest").isNotNull()))
     spared = F.slice("shards", F.lit(1), F.size("shards") - 1)
     last = last.withColumn("shards", F.when(F.col("taken"), F.col("shards")).otherwise(spared))
 

@@ -68,10 +68,12 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's part in a mix whose sources, in order of their names, weigh 1, 2, 3, 1, 2, 3 ..."""
+    """Every document's part in a mix whose sources, in order of their names, weigh 1, 2, 3, 1, 2, 3 ..., and the
+    output shards that take it."""
     docs = landed(read(spark, folder, "documents").select("doc_id", "source", word_count("text").alias("size")), "sizes")
     mixed = mix_sources(docs, cyclic_weights(docs), "size")
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    taken = F.col("size") * F.size("shards")
+    return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "shards")
 
 
 def cyclic_weights(docs: DataFrame) -> DataFrame:
@@ -88,11 +90,16 @@ URL_RULES = [
 ]
 
 
+# Public suffixes of two labels under which many sites are registered; the last label is one anyway.
+URL_SUFFIXES = ["ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "co.za", "com.au", "com.br", "org.uk"]
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host and path, the URL rule that fits it, and whether to keep it. Outcomes that teach a
-    host's reputation come from the pages' own visible text."""
+    """Every page's host and path, the URL rule that fits it, and whether to keep it. Nobody has labelled these
+    pages, so the outcomes that teach a host's reputation are judged from their own visible text."""
     pages = read(spark, folder, "pages")
-    judged = judge_urls(pages, URL_RULES, bad_page("html"))
+    suffixes = spark.range(1).select(F.explode(F.array(*map(F.lit, URL_SUFFIXES))).alias("suffix"))
+    judged = judge_urls(pages, URL_RULES, pages.select("url", bad_page("html").alias("bad")), suffixes)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -1,6 +1,7 @@
 """URL filter: explicit rules first, then the reputation of a page's host.
 
-A host's reputation is the share of bad pages among its labelled ones, shrunk by beta-binomial priors:
+A host's reputation is the share of bad pages among its labelled ones, which come in as a table of outcomes
+(from raters, complaints or a classifier). The share is shrunk by beta-binomial priors:
 from the host to its registered domain, to its suffix, to all pages. How strongly each level pulls is
 estimated from how much the groups of that level differ. A host is blocked only when even the lower bound
 of its share is above a limit, so hosts with few pages follow their domain. All work is DataFrame and SQL
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 from newsmill.llm.tables import landed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Public suffixes of two labels; every other suffix is taken as the last label.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.in", "co.nz", "co.za")
 
 Rule = tuple[str, str, str]
 
@@ -78,20 +77,37 @@ def _pull(groups: DataFrame, parent: str) -> float:
     return min(1000.0, max(1.0, inside / between - 1)) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
-    """``outcomes(host, bad)``, one row per page, as one row per host: ``pages`` with an outcome, the
-    posterior share ``bad_share`` and its lower bound ``bad_at_least``, ``z`` deviations below."""
+def _last(labels: Column, count: Column) -> Column:
+    """The last ``count`` labels of a host, or all if there are fewer."""
+    return F.array_join(F.slice(labels, F.greatest(F.size(labels) - count + 1, F.lit(1)), count), ".")
+
+
+def with_domain(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``hosts`` (one row per ``host``) with ``suffix`` and the registered ``domain``, one label longer.
+
+    ``suffixes(suffix)`` holds rules as the Public Suffix List writes them: ``co.uk``; ``*.ck`` for any label
+    before ``ck``; ``!www.ck`` for an exception to that. The longest rule wins, an exception over all. Without a
+    rule the last label is the suffix."""
+    rules = suffixes.where(F.col("suffix").isNotNull()).select(F.lower("suffix").alias("wanted")).distinct()
     labels = F.split("host", r"\.")
-    two = F.array_join(F.slice(labels, F.greatest(F.size(labels) - 1, F.lit(1)), F.lit(2)), ".")
-    suffix = F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.element_at(labels, -1))
-    size = F.size(F.split(suffix, r"\.")) + 1
-    domain = F.array_join(F.slice(labels, F.greatest(F.size(labels) - size + 1, F.lit(1)), size), ".")
-    hosts = (
-        outcomes.groupBy("host")
-        .agg(F.count("bad").alias("n"), F.count_if("bad").alias("k"))
-        .select("host", domain.alias("domain"), suffix.alias("suffix"), "n", "k")
+    longest = rules.agg(F.max(F.size(F.split("wanted", r"\.")))).first()[0] or 1
+    ends = hosts.select("host", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest)))).alias("n"))
+    end = _last(labels, F.col("n"))
+    any_label = F.concat(F.lit("*."), _last(labels, F.col("n") - 1))
+    ends = ends.select("host", "n", F.explode(F.array(end, any_label, F.concat(F.lit("!"), end))).alias("wanted"))
+    exception = F.max(F.when(F.col("wanted").startswith("!"), F.col("n") - 1))
+    found = ends.join(rules, "wanted").groupBy("host").agg(F.coalesce(exception, F.max("n")).alias("suffix_labels"))
+    size = F.coalesce("suffix_labels", F.lit(1))
+    return hosts.join(found, "host", "left").select(
+        *hosts.columns, _last(labels, size).alias("suffix"), _last(labels, size + 1).alias("domain")
     )
-    hosts = landed(hosts, "hosts")
+
+
+def host_reputation(outcomes: DataFrame, suffixes: DataFrame, z: float = 1.64) -> DataFrame:
+    """``outcomes(host, bad)``, one row per page, as one row per host: ``pages`` with an outcome, the
+    posterior share ``bad_share`` and its lower bound ``bad_at_least``, ``z`` deviations below."""
+    hosts = landed(outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.count_if("bad").alias("k")), "host-outcomes")
+    hosts = landed(with_domain(hosts, suffixes), "hosts")
     total = hosts.agg(F.sum("k"), F.sum("n")).first()
     overall = ((total[0] or 0) + 1) / ((total[1] or 0) + 2)
 
@@ -115,17 +131,25 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], bad: Column, url_col: str = "url", max_bad: float = 0.3
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    outcomes: DataFrame,
+    suffixes: DataFrame,
+    url_col: str = "url",
+    max_bad: float = 0.3,
 ) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``); existing columns
     of those names are replaced. A rule's verdict stands; other pages are blocked where the lower bound
     of their host's share of bad pages exceeds ``max_bad``.
 
-    ``bad`` is a page's own labelled outcome, null where there is none. A url that is null or has no
-    ``://`` has an empty host and path, and such pages share one reputation. Repeated rows stay and count
-    as often as they come. An empty table gives an empty result."""
+    ``outcomes(url, bad)`` holds labelled pages, of these or other crawls; a null ``bad`` says nothing.
+    Hosts without outcomes are judged by their domain and suffix. ``suffixes`` is described at ``with_domain``. A url
+    that is null or has no ``://`` has an empty host and path, and such pages share one reputation. Repeated rows
+    stay, and repeated outcomes count as often as they come. An empty table gives an empty result."""
     host, path = url_host(url_col), url_path(url_col)
-    reputation = host_reputation(pages.select(host.alias("host"), bad.alias("bad")))
+    unlabelled = pages.select(host.alias("host"), F.lit(None).cast("boolean").alias("bad"))
+    labelled = outcomes.select(url_host("url").alias("host"), "bad")
+    reputation = host_reputation(labelled.unionByName(unlabelled), suffixes)
     rows = pages.select(F.struct(*[F.col(c) for c in pages.columns]).alias("row"), host.alias("host"), path.alias("path"))
     joined = rows.join(reputation.select("host", "bad_at_least"), "host", "left")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)

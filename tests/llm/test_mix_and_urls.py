@@ -61,6 +61,14 @@ def test_sources_come_near_their_targets(spark, corpus, monkeypatch):
     assert sorted(map(str, again)) == sorted(map(str, rows))
 
 
+def test_many_small_sources_come_near_their_targets(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "id % 300 AS source", "pmod(hash(id), 200) + 200L AS size")
+    weights = docs.select("source").distinct().withColumn("weight", F.col("source") % 2 + 1)
+    mixed = mixing.mix_sources(docs, weights, "size")
+    taken = mixed.groupBy("source").agg(F.sum(F.col("size") * F.size("shards")).alias("taken"), F.max("target").alias("target"))
+    assert taken.where("abs(taken - target) > 0.05 * target").collect() == []
+
+
 def test_quota_splits_keep_every_draw(spark):
     quotas = spark.createDataFrame([(1, 1000), (2, 10), (3, 0)], "place int, n long")
     rows = {r["place"]: r["upto"] for r in mixing.split_quotas(quotas, 2, seed=1).collect()}
@@ -105,12 +113,45 @@ def test_url_parts(spark, url, host, path):
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow")]
 
 
-def test_rules_come_first_and_reputation_decides_the_rest(spark):
+@pytest.fixture()
+def suffixes(spark):
+    return spark.createDataFrame([("co.uk",), ("*.ck",), ("!www.ck",), (None,)], "suffix string")
+
+
+def test_registered_domains(spark, suffixes):
+    hosts = {
+        "a.b.example.co.uk": ("co.uk", "example.co.uk"),
+        "co.uk": ("co.uk", "co.uk"),
+        "x.y.shop.ck": ("shop.ck", "y.shop.ck"),
+        "x.www.ck": ("ck", "www.ck"),
+        "a.b.org": ("org", "b.org"),
+        "localhost": ("localhost", "localhost"),
+        "": ("", ""),
+    }
+    for rules, expected in ((suffixes, hosts), (suffixes.limit(0), {"a.example.co.uk": ("uk", "co.uk"), "": ("", "")})):
+        found = urls.with_domain(spark.createDataFrame([(h,) for h in expected], "host string"), rules).collect()
+        assert {r["host"]: (r["suffix"], r["domain"]) for r in found} == expected
+
+
+def test_verdicts_follow_the_labels(spark, suffixes):
+    pages = spark.createDataFrame([(f"http://{h}/new",) for h in ("a.one.co.uk", "b.one.co.uk", "a.two.co.uk")], "url string")
+    verdicts = []
+    for bad_domain in ("one", "two"):
+        labels = [(f"http://{h}.{d}.co.uk/{i}", d == bad_domain) for d in ("one", "two") for h in "ac" for i in range(200)]
+        labels = spark.createDataFrame(labels, "url string, bad boolean")
+        judged = urls.judge_urls(pages, [], labels, suffixes).collect()
+        verdicts.append({r["host"]: r["verdict"] for r in judged})
+    # The second host has no labels of its own: it follows its domain.
+    assert verdicts[0] == {"a.one.co.uk": "block", "b.one.co.uk": "block", "a.two.co.uk": "allow"}
+    assert verdicts[1] == {"a.one.co.uk": "allow", "b.one.co.uk": "allow", "a.two.co.uk": "block"}
+
+
+def test_rules_come_first_and_reputation_decides_the_rest(spark, suffixes):
     rows = [(f"http://www.example.net/en/{i}", True) for i in range(3)] + [("http://notexample.net/en/", None)]
     rows += [(f"http://bad.farm.org/{i}", i % 10 > 0) for i in range(60)] + [("http://new.farm.org/", None)]
     rows += [(f"http://good{i}.site.com/", i == 0) for i in range(80)] + [("http://net/", False), (None, None)]
     pages = spark.createDataFrame([(*r, "kept") for r in rows], "url string, bad boolean, domain string")
-    found = {r["url"]: r for r in urls.judge_urls(pages, RULES, F.col("bad")).collect()}
+    found = {r["url"]: r for r in urls.judge_urls(pages, RULES, pages, suffixes).collect()}
     assert found["http://www.example.net/en/1"][-2:] == ("example.net/en/", "allow")
     assert found["http://notexample.net/en/"][-2:] == found["http://net/"][-2:] == ("net/", "block")
     assert found["http://bad.farm.org/0"][-2:] == (None, "block")
@@ -118,9 +159,9 @@ def test_rules_come_first_and_reputation_decides_the_rest(spark):
     assert found[None]["verdict"] == "allow" and found[None]["domain"] == "kept"
 
 
-def test_hosts_shrink_towards_their_domain(spark):
+def test_hosts_shrink_towards_their_domain(spark, suffixes):
     rows = [("a.one.org", True)] * 50 + [("b.one.org", True)] + [("c.two.org", False)] * 50 + [("d.two.org", True)]
-    found = {r["host"]: r for r in urls.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+    found = {r["host"]: r for r in urls.host_reputation(spark.createDataFrame(rows, "host string, bad boolean"), suffixes).collect()}
     assert found["b.one.org"]["bad_share"] > found["d.two.org"]["bad_share"]
     assert all(0 <= r["bad_at_least"] <= r["bad_share"] <= 1 for r in found.values())
 
@@ -131,5 +172,6 @@ def test_page_outcomes(spark):
     assert [r[0] for r in rows.orderBy("i").select(urls.bad_page("html")).collect()] == [False, True, True, False, None, None]
 
 
-def test_no_pages(spark):
-    assert urls.judge_urls(spark.createDataFrame([], "url string, bad boolean"), RULES, F.col("bad")).collect() == []
+def test_no_pages(spark, suffixes):
+    none = spark.createDataFrame([], "url string, bad boolean")
+    assert urls.judge_urls(none, RULES, none, suffixes).collect() == []
