@@ -180,7 +180,8 @@ def learn_quality(
 ) -> QualityModel:
     """Word vectors from all ``docs``, and a network from at most ``max_labelled`` labelled ones, picked by
     a hash of the identifier. Rows of ``labels`` without identifier or label are ignored; of several
-    labels for one document the highest counts."""
+    labels for one document the highest counts. Of several texts with one identifier the network learns from the one
+    whose features come first in order, so at most ``max_labelled`` rows reach the driver."""
     vectors = learn_word_vectors(docs, text_col)
 
     @F.pandas_udf("array<double>")
@@ -193,8 +194,9 @@ def learn_quality(
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
     picked = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(max_labelled))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).join(picked, "id")
-    rows = texts.select("id", "label", features("text").alias("x")).limit(2 * max_labelled).collect()
-    rows.sort(key=lambda r: (r["id"], r["x"]))
+    found = texts.select("id", "label", features("text").alias("x"))
+    rows = found.groupBy("id").agg(F.max("label").alias("label"), F.min("x").alias("x")).collect()
+    rows.sort(key=lambda r: r["id"])
     x = np.array([r["x"] for r in rows]).reshape(len(rows), vectors.shape[1])
     return fit_network(vectors, x, np.array([r["label"] for r in rows], float))
 

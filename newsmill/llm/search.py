@@ -218,11 +218,14 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc
 
     A query is a whole text; a word that it repeats counts as often. Documents score above 0 or are not
     returned, so a null, empty or unmatched query has no rows. Equal scores (to nine decimals) rank by the
-    smaller identifier. Queries without an identifier are ignored; repeated query rows are answered once.
+    smaller identifier. Queries without an identifier are ignored. Repeated query rows are answered once; of different
+    texts with one identifier, the one whose words come first in order. Documents that share an identifier are ranked
+    one by one.
     An empty index or an empty set of queries gives an empty result."""
     spark = index.sparkSession
     texts = queries.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
-    asked = landed(texts.mapInArrow(_query_terms, "id long, terms binary, counts binary").dropDuplicates(["id"]), "queries")
+    asked = texts.mapInArrow(_query_terms, "id long, terms binary, counts binary")
+    asked = landed(asked.groupBy("id").agg(F.min(F.struct("terms", "counts")).alias("q")).select("id", "q.*"), "queries")
     total = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
     kind = "query_id long, doc_id long, score double"
     answers = spark.createDataFrame([], kind)
@@ -243,11 +246,11 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc
         return landed(index.mapInArrow(lambda batches: _best(block, k, batches), kind), "answers")
 
     group: list[tuple[int, bytes, bytes]] = []
-    for row in asked.where(F.length("terms") > 0).toLocalIterator():
+    for row in asked.where((F.length("terms") > 0) & F.lit(bool(total[1]))).toLocalIterator():
         group.append((row[0], bytes(row[1]), bytes(row[2])))
         if len(group) == QUERIES_AT_ONCE:
             answers, group = answers.unionAll(answered(group)), []
-    if group and total[1]:
+    if group:
         answers = answers.unionAll(answered(group))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")

@@ -55,6 +55,11 @@ def test_search_over_odd_rows(odd, none):
     assert search.search(search.build_index(odd), none).collect() == []
 
 
+def test_groups_of_queries_over_an_empty_index(odd, none, monkeypatch):
+    monkeypatch.setattr(search, "QUERIES_AT_ONCE", 2)
+    assert search.search(search.build_index(none), odd).collect() == []
+
+
 def plain_matches(text, items, least=0.8):
     words, found = contamination.normal_words(text or ""), set()
     for name, item in items:
