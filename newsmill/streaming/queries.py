@@ -101,10 +101,11 @@ def article_copies_plan(raw: DataFrame, scored: DataFrame, out: str, checkpoint:
 
 
 def _three_labels(batch: DataFrame, batch_id: int) -> DataFrame:
-    labels = batch.sparkSession.createDataFrame([(lab,) for lab in SU.LABELS], "sentiment string")
-    return labels.join(batch, "sentiment", "left").select(
-        "sentiment", F.coalesce(F.col("article_count"), F.lit(0)).cast("long").alias("article_count")
-    )
+    """The counts with a zero for every label that has none. The zeros are added up with the counts, not joined: a join
+    may pass over partitions that have no match, and a stream fails when part of its state was never read."""
+    zeros = batch.sparkSession.createDataFrame([(lab, 0) for lab in SU.LABELS], "sentiment string, article_count long")
+    counts = batch.where(F.col("sentiment").isin(*SU.LABELS)).select(*zeros.columns)
+    return zeros.unionAll(counts).groupBy("sentiment").agg(F.sum("article_count").alias("article_count"))
 
 
 def label_counts_plan(scored_rows: DataFrame, out: str, checkpoint: str, retain: int | None = None) -> StreamingJob:

@@ -286,3 +286,21 @@ def test_change_log_is_compacted(spark, tmp_folder):
     assert batch_ids(spark, compacted(log)) == [5, 2]
     os.mkdir(os.path.join(log, "batch_id=7"))  # a write that broke off
     assert dict(folded_changes(spark, log, ["word"], "word_count").collect()) == now
+
+
+@pytest.fixture()
+def without_broadcasts(spark):
+    """Joins as they are made with large tables."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_label_counts_read_all_of_their_state(spark, tmp_folder, without_broadcasts):
+    labels, out = os.path.join(tmp_folder, "in"), os.path.join(tmp_folder, "out")
+    for part in (["positive", "neutral", None], ["positive", "unknown"]):
+        spark.createDataFrame([(x,) for x in part], "sentiment string").write.mode("append").parquet(labels)
+        run_once(Q.label_counts_plan(spark.readStream.schema("sentiment string").parquet(labels), out, tmp_folder + "/ck"))
+    assert rows(latest_snapshot(spark, out)) == [("negative", 0), ("neutral", 2), ("positive", 2)]
