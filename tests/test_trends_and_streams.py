@@ -304,3 +304,17 @@ def test_label_counts_read_all_of_their_state(spark, tmp_folder, without_broadca
         spark.createDataFrame([(x,) for x in part], "sentiment string").write.mode("append").parquet(labels)
         run_once(Q.label_counts_plan(spark.readStream.schema("sentiment string").parquet(labels), out, tmp_folder + "/ck"))
     assert rows(latest_snapshot(spark, out)) == [("negative", 0), ("neutral", 2), ("positive", 2)]
+
+
+def test_dashboard_job_goes_on_after_a_restart_without_broadcasts(spark, tmp_folder, without_broadcasts):
+    from newsmill.streaming.dashboard import run_dashboard_job
+
+    topic, out = os.path.join(tmp_folder, "topic"), os.path.join(tmp_folder, "out")
+    # Made-up messages; the last one of the first run has no label.
+    for offset, labels in ((0, ["positive", "positive", None]), (3, ["neutral"])):
+        sent = [(0, offset + i, f'{{"id": "a{offset + i}"' + (f', "sentiment": "{x}"}}' if x else "}")) for i, x in enumerate(labels)]
+        spark.createDataFrame(sent, "partition int, offset long, value string").write.mode("append").parquet(topic)
+        stream = spark.readStream.schema("partition int, offset long, value string").parquet(topic)
+        run_dashboard_job(spark, stream, out, tmp_folder + "/ck")
+    assert rows(latest_snapshot(spark, out + "/labels")) == [("negative", 0), ("neutral", 2), ("positive", 2)]
+    assert [r["id"] for r in latest_snapshot(spark, out + "/recent").orderBy("rank").collect()] == ["a3", "a2", "a1", "a0"]
