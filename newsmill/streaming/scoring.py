@@ -23,7 +23,7 @@ from newsmill.operators import scoring as SC
 from newsmill.operators import trends as TR
 from newsmill.sources.schemas import SCORED_TABLE, SCORED_TABLE_DDL
 from newsmill.sources.topics import Topic
-from newsmill.streaming.sinks import OnceSink, SnapshotSink, StreamingJob, ensure_folder, run_in_order, run_together, write_once
+from newsmill.streaming.sinks import OnceSink, Preview, SnapshotSink, StreamingJob, ensure_folder, run_in_order, run_together, write_once
 
 
 def ensure_scored_table(spark: SparkSession, location: str, table: str | None = None) -> None:
@@ -77,7 +77,8 @@ def fanout_plans(
     spark: SparkSession, location: str, scored_topic: Topic, trend_path: str, checkpoint_root: str, preview: bool = False, retain: int | None = None
 ) -> list[StreamingJob]:
     """Queries that stream from the scored table: JSON messages to the scored topic, the complete
-    sliding trend after every micro-batch, and console previews of both the scored rows and the trend."""
+    sliding trend after every micro-batch, and printed previews of both the scored rows and the trend, newest windows
+    first."""
     table = spark.readStream.schema(SCORED_TABLE).option("recursiveFileLookup", "true").parquet(location)
     scored = SC.from_scored_table(table)
     plans = [
@@ -94,20 +95,18 @@ def fanout_plans(
         ),
     ]
     if preview:
-        preview_writer = (
-            scored.writeStream.format("console")
-            .option("truncate", False)
-            .option("checkpointLocation", os.path.join(checkpoint_root, "preview"))
-            .outputMode("append")
-        )
-        trend_writer = (
-            TR.sentiment_trend(scored)
-            .writeStream.format("console")
-            .option("truncate", False)
-            .option("checkpointLocation", os.path.join(checkpoint_root, "trend_preview"))
-            .outputMode("complete")
-        )
-        plans += [StreamingJob(preview_writer, "preview"), StreamingJob(trend_writer, "trend_preview")]
+        trend = TR.sentiment_trend(scored).writeStream.outputMode("complete")
+        plans += [
+            StreamingJob(
+                scored.writeStream.option("checkpointLocation", os.path.join(checkpoint_root, "preview")).foreachBatch(Preview()), "preview"
+            ),
+            StreamingJob(
+                trend.option("checkpointLocation", os.path.join(checkpoint_root, "trend_preview")).foreachBatch(
+                    Preview(F.desc("window_start"), F.asc("sentiment"))
+                ),
+                "trend_preview",
+            ),
+        ]
     return plans
 
 

@@ -318,3 +318,24 @@ def test_dashboard_job_goes_on_after_a_restart_without_broadcasts(spark, tmp_fol
         run_dashboard_job(spark, stream, out, tmp_folder + "/ck")
     assert rows(latest_snapshot(spark, out + "/labels")) == [("negative", 0), ("neutral", 2), ("positive", 2)]
     assert [r["id"] for r in latest_snapshot(spark, out + "/recent").orderBy("rank").collect()] == ["a3", "a2", "a1", "a0"]
+
+
+def test_previews_bring_only_the_printed_rows_to_the_driver(spark, tmp_folder, capsys):
+    from newsmill.sources.schemas import SCORED_TABLE
+    from newsmill.sources.topics import Topic
+    from newsmill.streaming.scoring import fanout_plans
+
+    table, title = os.path.join(tmp_folder, "table"), "Made-up headline " * 10
+    made = [F.col("id").cast("string"), F.lit(title).alias("title"), F.lit("").alias("text"), F.lit("Outlet").alias("source"),
+            F.date_format(F.timestamp_seconds(F.col("id") * 60), "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"),
+            F.lit("neutral").alias("sentiment"), F.lit(0.0).cast("float").alias("sentiment_score")]
+    spark.range(3000, numPartitions=6).select(*made).write.parquet(table)
+    assert spark.read.parquet(table).columns == SCORED_TABLE.fieldNames()
+    topic = Topic("news-analyzed", path=os.path.join(tmp_folder, "topic"))
+    plans = fanout_plans(spark, table, topic, os.path.join(tmp_folder, "trend"), os.path.join(tmp_folder, "ck"), preview=True)
+    capsys.readouterr()
+    for plan in plans[2:]:
+        run_once(plan)
+        printed = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+        assert len(printed) == 21  # with the names of the columns
+        assert (title in printed[1]) if plan.name == "preview" else ("1970-01-03 01:59:00" in printed[1])
