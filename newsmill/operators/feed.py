@@ -22,6 +22,7 @@ PAGE_SIZE = 20
 UNKNOWN_SOURCE = "unknown"
 WITHDRAWN = "[Removed]"  # the title that the search service gives to a withdrawn article
 BROADCAST_WINNERS = 500_000  # rows of a URL and a few numbers: some 60 MB
+BROADCAST_POLLS = 1_000_000  # rows of one number: some 30 MB
 
 # A response landed twice is an identical copy with the same poll_id. Where rows are reduced to a few
 # plain columns, ``distinct()`` removes the copies: a hash aggregation keyed by the whole row, so no poll is
@@ -49,10 +50,13 @@ def error_responses(responses: DataFrame) -> DataFrame:
     return poll_summaries(responses.where(~F.col("status").eqNullSafe("ok")))
 
 
-def flatten_articles(ok: DataFrame) -> DataFrame:
+def flatten_articles(ok: DataFrame, broadcast_polls: int = BROADCAST_POLLS) -> DataFrame:
     """One row per array element of ok responses, in array order; null or empty arrays give none.
-    Rows of a response landed twice are kept once; only such responses are shuffled."""
-    again = ok.groupBy(F.col("poll_id").alias("again")).count().where(F.col("count") > 1)
+    Rows of a response landed twice are kept once. Up to ``broadcast_polls`` polls that came more than once are sent
+    to the tasks that read the responses, so that only the articles of such polls are shuffled."""
+    again = ok.groupBy(F.col("poll_id").alias("again")).count().where(F.col("count") > 1).select("again")
+    if again.count() <= broadcast_polls:
+        again = F.broadcast(again)
     same = F.col("poll_id").eqNullSafe(F.col("again"))
     once, repeated = ok.join(again, same, "left_anti"), ok.join(again, same, "left_semi")
     return _exploded(once).unionAll(_exploded(repeated).distinct())

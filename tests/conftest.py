@@ -71,6 +71,16 @@ def tmp_folder():
     return tempfile.mkdtemp(prefix="newsmill-case-")
 
 
+@pytest.fixture()
+def without_broadcasts(spark):
+    """Joins as they are made with large tables."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
 def rows(df, cols=None):
     """Rows of a DataFrame as sorted tuples (order-insensitive comparison)."""
     cols = cols or df.columns

@@ -189,3 +189,17 @@ def test_only_a_single_json_object_is_decoded(spark):
     assert [found[i] for i in range(len(values))] == [(False, None)] * len(NOT_ONE_OBJECT) + [(True, None), (True, "a")]
     reasons = {r["offset"]: r["reason"] for r in M.undecodable(messages).collect()}
     assert all(reasons[i] == "not_json" for i in range(len(NOT_ONE_OBJECT)))
+
+
+def test_texts_of_polls_that_came_once_are_not_shuffled(spark, tmp_folder, without_broadcasts):
+    from newsmill.sources.schemas import FEED_RESPONSE
+
+    # Made-up responses: poll 1 was landed twice, poll 2 once, and poll 3 has no articles.
+    article = {"url": "u", "title": "t", "description": "d", "source": {"name": "S"}, "publishedAt": None, "language": "en"}
+    polls = [(1, None, "ok", None, [article, article])] * 2 + [(2, None, "ok", None, [article]), (3, None, "ok", None, None)]
+    spark.createDataFrame(polls, FEED_RESPONSE).write.parquet(tmp_folder + "/responses")
+    responses = spark.read.schema(FEED_RESPONSE).parquet(tmp_folder + "/responses")
+    flat = FD.flatten_articles(responses)
+    assert "SortMergeJoin" not in flat._jdf.queryExecution().toString()
+    for df in (flat, FD.flatten_articles(responses, broadcast_polls=0)):
+        assert sorted((r["poll_id"], r["position"]) for r in df.collect()) == [(1, 0), (1, 1), (2, 0)]

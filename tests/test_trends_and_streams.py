@@ -288,16 +288,6 @@ def test_change_log_is_compacted(spark, tmp_folder):
     assert dict(folded_changes(spark, log, ["word"], "word_count").collect()) == now
 
 
-@pytest.fixture()
-def without_broadcasts(spark):
-    """Joins as they are made with large tables."""
-    key = "spark.sql.autoBroadcastJoinThreshold"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "-1")
-    yield
-    spark.conf.set(key, before)
-
-
 def test_label_counts_read_all_of_their_state(spark, tmp_folder, without_broadcasts):
     labels, out = os.path.join(tmp_folder, "in"), os.path.join(tmp_folder, "out")
     for part in (["positive", "neutral", None], ["positive", "unknown"]):
